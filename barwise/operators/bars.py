@@ -256,3 +256,30 @@ def bar_quality_report(records: DataFrame, formats=ALL_FORMATS) -> DataFrame:
             "negative_volume", "null_open", "repeated", "revised_bars",
         )
     )
+
+
+def newest_request(records: DataFrame, bar_size: str = INTRADAY) -> DataFrame:
+    """Rows of each symbol's newest request (largest ``fetched_at``) of one bar size.
+
+    The newest fetch time per symbol is a small aggregate (one row per
+    symbol); rows are matched back to it with a semi-join on
+    (symbol, fetched_at), so no task ever holds a symbol's whole raw history.
+    """
+    rows = records.filter(F.col("bar_size") == bar_size)
+    newest = rows.groupBy("symbol").agg(F.max("fetched_at").alias("fetched_at"))
+    return rows.join(newest, ["symbol", "fetched_at"], "left_semi")
+
+
+def snapshot_bars(request_rows: DataFrame, formats=ALL_FORMATS) -> tuple[DataFrame, DataFrame]:
+    """(bars, quarantine) of request rows.
+
+    bars: one row per (symbol, ts) of rows whose time parses and whose
+    volume is not 0 (null and negative stay); identical repeats count once
+    and the still-forming last bar stays.  quarantine: (symbol, fetched_at,
+    date) of rows whose time does not parse.
+    """
+    parsed = request_rows.withColumn("ts", parse_bar_time("date", formats))
+    quarantine = parsed.filter(F.col("ts").isNull()).select("symbol", "fetched_at", "date")
+    good = drop_zero_volume(parsed.filter(F.col("ts").isNotNull()))
+    bars = _newest(good, ["symbol", "ts"], OHLCV).select("symbol", "ts", *OHLCV, "fetched_at")
+    return bars, quarantine
