@@ -14,16 +14,34 @@ DATE_FORMATS = ("yyyyMMdd", "yyyy-MM-dd")
 ALL_FORMATS = ("yyyyMMdd HH:mm:ss", "yyyyMMdd", "yyyy-MM-dd HH:mm:ss", "yyyy-MM-dd", "dd-MM-yyyy HH:mm")
 
 
+# How each supported layout is rewritten to ISO text (yyyy-MM-dd HH:mm:ss),
+# which a cast then reads; text matching none of them gives null.
+_ISO_REWRITES = {
+    "yyyyMMdd HH:mm:ss": (r"^(\d{4})(\d{2})(\d{2}) (\d{2}:\d{2}:\d{2})$", "$1-$2-$3 $4"),
+    "yyyyMMdd": (r"^(\d{4})(\d{2})(\d{2})$", "$1-$2-$3 00:00:00"),
+    "yyyy-MM-dd HH:mm:ss": (r"^(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2})$", "$1"),
+    "yyyy-MM-dd": (r"^(\d{4}-\d{2}-\d{2})$", "$1 00:00:00"),
+    "dd-MM-yyyy HH:mm": (r"^(\d{2})-(\d{2})-(\d{4}) (\d{2}):(\d{2})$", "$3-$2-$1 $4:$5:00"),
+}
+
+
 def parse_bar_time(text: Column | str, formats=ALL_FORMATS) -> Column:
     """Zone-less timestamp from bar time text; null when no layout fits.
 
-    Impossible dates (31 February), empty text and junk give null.  A date
-    alone means midnight.
+    A comma or any run of spaces is collapsed to one space, the first layout
+    of ``formats`` whose exact digit pattern matches is rewritten to ISO text,
+    and a cast reads it.  Impossible dates (31 February), empty text and junk
+    give null; a date alone means midnight.  Pattern tests and the cast run
+    in generated code, without a date formatter per row.
     """
     col = F.col(text) if isinstance(text, str) else text
     squeezed = F.regexp_replace(col, "[ ,]+", " ")
-    parsed = F.coalesce(*[F.try_to_timestamp(squeezed, F.lit(fmt)) for fmt in formats])
-    return parsed.cast("timestamp_ntz")
+    iso = None
+    for fmt in formats:
+        pattern, replacement = _ISO_REWRITES[fmt]
+        branch = F.regexp_replace(squeezed, pattern, replacement)
+        iso = F.when(squeezed.rlike(pattern), branch) if iso is None else iso.when(squeezed.rlike(pattern), branch)
+    return iso.try_cast("timestamp_ntz")
 
 
 def seconds_of_day(ts: Column | str) -> Column:

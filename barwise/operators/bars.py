@@ -28,11 +28,20 @@ OHLCV = ("open", "high", "low", "close", "volume")
 INTRADAY = "5 mins"
 
 
+def with_ts(records: DataFrame, column: str = "date", formats=ALL_FORMATS, name: str = "ts") -> DataFrame:
+    """Add ``name``: the mixed-format time text of ``column`` parsed once per row.
+
+    The value is produced by a one-element generator, so filters on it that
+    Catalyst pushes towards the scan (a look-back window, time of day) refer
+    to the computed column instead of repeating the parse expression in
+    every predicate.
+    """
+    return records.select("*", F.explode(F.array(parse_bar_time(column, formats))).alias(name))
+
+
 def parse_times(records: DataFrame, column: str = "date", formats=ALL_FORMATS) -> DataFrame:
     """Add ``ts`` parsed from the mixed-format ``column`` and ``ts_ok`` (parse succeeded)."""
-    return records.withColumn("ts", parse_bar_time(column, formats)).withColumn(
-        "ts_ok", F.col("ts").isNotNull()
-    )
+    return with_ts(records, column, formats).withColumn("ts_ok", F.col("ts").isNotNull())
 
 
 def _newest(df: DataFrame, keys: list[str], values: tuple[str, ...]) -> DataFrame:
@@ -56,7 +65,7 @@ def bars_from_records(records: DataFrame, formats=ALL_FORMATS) -> DataFrame:
     Rows whose time text does not parse are dropped.  Values stay as stored:
     zero, null or negative volume, null open and a still-forming bar included.
     """
-    parsed = records.withColumn("ts", parse_bar_time("date", formats)).filter(F.col("ts").isNotNull())
+    parsed = with_ts(records, "date", formats).filter(F.col("ts").isNotNull())
     return _newest(parsed, ["symbol", "bar_size", "ts"], OHLCV).select(
         "symbol", "bar_size", "ts", *OHLCV, "fetched_at"
     )
@@ -223,7 +232,7 @@ def bar_quality_report(records: DataFrame, formats=ALL_FORMATS) -> DataFrame:
     """
     cols = records.columns
     copies = records.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    copies = copies.withColumn("ts", parse_bar_time("date", formats))
+    copies = with_ts(copies, "date", formats)
 
     def n(cond: Column) -> Column:
         return F.sum(F.when(cond, F.col("_copies")).otherwise(0)).cast("bigint")
@@ -278,7 +287,7 @@ def snapshot_bars(request_rows: DataFrame, formats=ALL_FORMATS) -> tuple[DataFra
     and the still-forming last bar stays.  quarantine: (symbol, fetched_at,
     date) of rows whose time does not parse.
     """
-    parsed = request_rows.withColumn("ts", parse_bar_time("date", formats))
+    parsed = with_ts(request_rows, "date", formats)
     quarantine = parsed.filter(F.col("ts").isNull()).select("symbol", "fetched_at", "date")
     good = drop_zero_volume(parsed.filter(F.col("ts").isNotNull()))
     bars = _newest(good, ["symbol", "ts"], OHLCV).select("symbol", "ts", *OHLCV, "fetched_at")

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barwise.functions.times import parse_bar_time
+from barwise.operators.bars import with_ts
 from barwise.operators.records import latest
 
 TABLE = r"(?is)<table\b.*?</table>"
@@ -278,9 +278,8 @@ def rank_by_trade_count(ticks: DataFrame, screened: DataFrame, k: int = 50) -> D
 
 def daily_futures_bars(records: DataFrame, bar_size: str = "1 day") -> DataFrame:
     """Newest daily bar per (symbol, session) from dates written as yyyyMMdd."""
-    daily = records.filter(F.col("bar_size") == bar_size).withColumn(
-        "session", F.to_date(parse_bar_time("date", ("yyyyMMdd",)))
-    ).filter(F.col("session").isNotNull())
+    daily = with_ts(records.filter(F.col("bar_size") == bar_size), "date", ("yyyyMMdd",), "_day")
+    daily = daily.withColumn("session", F.to_date("_day")).filter(F.col("session").isNotNull())
     return latest(daily, ["symbol", "session"], ["open", "high", "low", "close", "volume"], order=("fetched_at",))
 
 

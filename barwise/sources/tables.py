@@ -17,12 +17,33 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+# Tables that grow with trading activity; the others are small reference tables.
+EVENT_TABLES = ("bar_records", "ticks", "quote_ticks", "order_status", "executions", "positions", "account_values", "messages")
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one stored table with its declared column order."""
+    """Read one stored table with its declared column order.
+
+    An event table stored in fewer splits than the session has cores (a
+    single small file is one split) is spread round-robin, so parsing and
+    map-side aggregation are not confined to one task.  Large inputs already
+    have many splits and are left as they are; filters and column pruning
+    still reach the scan below the spread.
+    """
     df = spark.read.parquet(table_path(root, name))
     if name in TABLES:
         cols = [f.name for f in _parse_datatype_string(TABLES[name]).fields]
         df = df.select(*cols)
+    if name in EVENT_TABLES:
+        df = spread(df)
+    return df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the session's cores when it has fewer partitions than that."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
     return df
 
 
