@@ -14,33 +14,68 @@ DATE_FORMATS = ("yyyyMMdd", "yyyy-MM-dd")
 ALL_FORMATS = ("yyyyMMdd HH:mm:ss", "yyyyMMdd", "yyyy-MM-dd HH:mm:ss", "yyyy-MM-dd", "dd-MM-yyyy HH:mm")
 
 
-# How each supported layout is rewritten to ISO text (yyyy-MM-dd HH:mm:ss),
-# which a cast then reads; text matching none of them gives null.
-_ISO_REWRITES = {
-    "yyyyMMdd HH:mm:ss": (r"^(\d{4})(\d{2})(\d{2}) (\d{2}:\d{2}:\d{2})$", "$1-$2-$3 $4"),
-    "yyyyMMdd": (r"^(\d{4})(\d{2})(\d{2})$", "$1-$2-$3 00:00:00"),
-    "yyyy-MM-dd HH:mm:ss": (r"^(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2})$", "$1"),
-    "yyyy-MM-dd": (r"^(\d{4}-\d{2}-\d{2})$", "$1 00:00:00"),
-    "dd-MM-yyyy HH:mm": (r"^(\d{2})-(\d{2})-(\d{4}) (\d{2}):(\d{2})$", "$3-$2-$1 $4:$5:00"),
+def _sub(col: Column, start: int, length: int) -> Column:
+    return F.substring(col, start, length)
+
+
+# Each layout as (shape before the separator, shape after it, ISO builder).
+# A shape writes every ASCII digit as "d"; the separator between date and
+# time is any run of spaces or commas.  Date-only layouts have no separator.
+_LAYOUTS = {
+    "yyyyMMdd HH:mm:ss": ("dddddddd", "dd:dd:dd", lambda x: F.concat(
+        _sub(x, 1, 4), F.lit("-"), _sub(x, 5, 2), F.lit("-"), _sub(x, 7, 2), F.lit(" "), _sub(x, -8, 8))),
+    "yyyyMMdd": ("dddddddd", None, lambda x: F.concat(
+        _sub(x, 1, 4), F.lit("-"), _sub(x, 5, 2), F.lit("-"), _sub(x, 7, 2), F.lit(" 00:00:00"))),
+    "yyyy-MM-dd HH:mm:ss": ("dddd-dd-dd", "dd:dd:dd", lambda x: F.concat(
+        _sub(x, 1, 10), F.lit(" "), _sub(x, -8, 8))),
+    "yyyy-MM-dd": ("dddd-dd-dd", None, lambda x: F.concat(_sub(x, 1, 10), F.lit(" 00:00:00"))),
+    "dd-MM-yyyy HH:mm": ("dd-dd-dddd", "dd:dd", lambda x: F.concat(
+        _sub(x, 7, 4), F.lit("-"), _sub(x, 4, 2), F.lit("-"), _sub(x, 1, 2), F.lit(" "), _sub(x, -5, 5), F.lit(":00"))),
 }
 
 
-def parse_bar_time(text: Column | str, formats=ALL_FORMATS) -> Column:
+def _fits(shape: Column, before: str, after: str | None) -> Column:
+    if after is None:
+        return shape == F.lit(before)
+    gap = F.length(shape) - F.lit(len(before) + len(after))
+    middle = F.substring(shape, len(before) + 1, F.greatest(gap, F.lit(0)))
+    return (
+        (gap >= 1)
+        & shape.startswith(before)
+        & shape.endswith(after)
+        & (F.replace(middle, F.lit(" "), F.lit("")) == F.lit(""))
+    )
+
+
+def time_shape(text: Column | str) -> Column:
+    """The shape of time text: every ASCII digit written as ``d`` and every comma as a space."""
+    col = F.col(text) if isinstance(text, str) else text
+    return F.translate(col, "0123456789,", "dddddddddd ")
+
+
+def parse_bar_time(text: Column | str, formats=ALL_FORMATS, shape: Column | str | None = None) -> Column:
     """Zone-less timestamp from bar time text; null when no layout fits.
 
-    A comma or any run of spaces is collapsed to one space, the first layout
-    of ``formats`` whose exact digit pattern matches is rewritten to ISO text,
-    and a cast reads it.  Impossible dates (31 February), empty text and junk
-    give null; a date alone means midnight.  Pattern tests and the cast run
-    in generated code, without a date formatter per row.
+    Layouts are tried in the order of ``formats``; any run of spaces or
+    commas may separate date and time.  Each layout is recognised from the
+    text's shape (digits written as ``d``, commas as spaces), the fitting one
+    is rearranged to ISO text, and a cast reads it, so impossible dates
+    (31 February), empty text and junk give null.  A date alone means
+    midnight.  Only ``translate``, prefix/suffix tests and substrings run per
+    row: no date formatter and no regular expression.  ``shape`` may name a
+    column already holding :func:`time_shape` of the text, so it is computed
+    once per row.
     """
     col = F.col(text) if isinstance(text, str) else text
-    squeezed = F.regexp_replace(col, "[ ,]+", " ")
+    if shape is None:
+        shape = time_shape(col)
+    elif isinstance(shape, str):
+        shape = F.col(shape)
     iso = None
     for fmt in formats:
-        pattern, replacement = _ISO_REWRITES[fmt]
-        branch = F.regexp_replace(squeezed, pattern, replacement)
-        iso = F.when(squeezed.rlike(pattern), branch) if iso is None else iso.when(squeezed.rlike(pattern), branch)
+        before, after, build = _LAYOUTS[fmt]
+        hit = _fits(shape, before, after)
+        iso = F.when(hit, build(col)) if iso is None else iso.when(hit, build(col))
     return iso.try_cast("timestamp_ntz")
 
 

@@ -20,6 +20,7 @@ from barwise.functions.times import (
     clock,
     interval,
     parse_bar_time,
+    time_shape,
     seconds_of_day,
 )
 
@@ -36,7 +37,9 @@ def with_ts(records: DataFrame, column: str = "date", formats=ALL_FORMATS, name:
     to the computed column instead of repeating the parse expression in
     every predicate.
     """
-    return records.select("*", F.explode(F.array(parse_bar_time(column, formats))).alias(name))
+    shaped = records.select("*", time_shape(column).alias("_shape"))
+    parsed = shaped.select("*", F.explode(F.array(parse_bar_time(column, formats, "_shape"))).alias(name))
+    return parsed.drop("_shape")
 
 
 def parse_times(records: DataFrame, column: str = "date", formats=ALL_FORMATS) -> DataFrame:
