@@ -203,3 +203,32 @@ class ProvisionalTrend:
         step = trend_step(self.committed, self.run_high, self.run_low, close, self.period, self.multiplier)
         self.pending = step.state
         return step
+
+
+def state_to_list(s: TrendState) -> list:
+    return [s.count, s.tr_sum, s.atr, s.prev_close, s.upper, s.lower, s.line]
+
+
+def state_from_list(v: list) -> TrendState:
+    return TrendState(int(v[0]), v[1], v[2], v[3], v[4], v[5], v[6])
+
+
+def tracker_to_dict(t: ProvisionalTrend) -> dict:
+    """Plain-data form of a tracker, for streaming state."""
+    return {
+        "committed": state_to_list(t.committed),
+        "bucket": t.bucket,
+        "run_high": t.run_high,
+        "run_low": t.run_low,
+        "pending": None if t.pending is None else state_to_list(t.pending),
+    }
+
+
+def tracker_from_dict(d: dict, period: int, multiplier: float) -> ProvisionalTrend:
+    t = ProvisionalTrend(period, multiplier)
+    t.committed = state_from_list(d["committed"])
+    t.bucket = d["bucket"]
+    t.run_high = d["run_high"]
+    t.run_low = d["run_low"]
+    t.pending = None if d["pending"] is None else state_from_list(d["pending"])
+    return t

@@ -24,3 +24,8 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
         cols = [f.name for f in _parse_datatype_string(TABLES[name]).fields]
         df = df.select(*cols)
     return df
+
+
+def table_schema(name: str):
+    """Declared schema of a stored table."""
+    return _parse_datatype_string(TABLES[name])
