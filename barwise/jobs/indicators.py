@@ -8,6 +8,7 @@ from barwise.operators import bars as B
 from barwise.operators import context as C
 from barwise.operators import indicators as I
 from barwise.operators import trend as TR
+from barwise.session import materialize
 from barwise.sources.tables import read_table
 
 
@@ -64,7 +65,7 @@ def prior_day_context(spark: SparkSession, root: str, period: int = 14) -> DataF
 
 def session_true_range(spark: SparkSession, root: str) -> DataFrame:
     """Session high, low and true range so far at each bar."""
-    bars = clean(spark, root)
+    bars = materialize(clean(spark, root), "clean_bars")
     ctx = C.prior_day_context(bars)
     return C.session_true_range(bars, ctx).select(
         "symbol", "ts", "session", "session_high", "session_low", "prior_close", "session_tr"
@@ -73,7 +74,7 @@ def session_true_range(spark: SparkSession, root: str) -> DataFrame:
 
 def atr_consumed_gate(spark: SparkSession, root: str, fraction: float = 0.75) -> DataFrame:
     """Whether each bar's session true range is still within 75% of the prior ATR."""
-    bars = clean(spark, root)
+    bars = materialize(clean(spark, root), "clean_bars")
     ctx = C.prior_day_context(bars)
     gated = C.atr_consumed_gate(C.session_true_range(bars, ctx), fraction)
     return gated.select("symbol", "ts", "session_tr", "prior_atr", "allowed")

@@ -20,7 +20,7 @@ from barwise.operators import instruments as U
 from barwise.operators import orders as O
 from barwise.operators import records as R
 from barwise.operators import signals as S
-from barwise.session import run_dir
+from barwise.session import materialize, run_dir
 from barwise.sources import files
 from barwise.sources.tables import read_table
 
@@ -141,17 +141,17 @@ PLAIN_COLUMNS = (
 
 def orb_plain_signals_run(spark: SparkSession, root: str) -> DataFrame:
     """Plain breakout entries with ATR stops and exits; writes entry and exit order tables."""
-    bars = B.clean_bars(read_table(spark, root, "bar_records"))
+    bars = materialize(B.clean_bars(read_table(spark, root, "bar_records")), "clean_bars")
     signals = S.with_stops(S.orb_signals(bars), C.prior_day_context(bars)).select(*PLAIN_COLUMNS)
     return _signal_run(spark, signals, "orb_plain_signals_run")
 
 
 def orb_trend_signals_run(spark: SparkSession, root: str) -> DataFrame:
     """Trend-filtered, ATR-gated breakout entries with stops and exits; writes entry and exit order tables."""
-    from barwise.jobs.signals import gated_trend_bars
+    from barwise.jobs.signals import trend_signal_table
 
-    bars = B.clean_bars(read_table(spark, root, "bar_records"))
-    signals = S.with_stops(S.trend_signals(gated_trend_bars(bars)), C.prior_day_context(bars)).select(*PLAIN_COLUMNS)
+    bars = materialize(B.clean_bars(read_table(spark, root, "bar_records")), "clean_bars")
+    signals = trend_signal_table(bars).select(*PLAIN_COLUMNS)
     return _signal_run(spark, signals, "orb_trend_signals_run")
 
 

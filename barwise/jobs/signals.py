@@ -11,6 +11,7 @@ from barwise.operators import bars as B
 from barwise.operators import context as C
 from barwise.operators import signals as S
 from barwise.operators import trend as TR
+from barwise.session import materialize
 from barwise.sources.tables import read_table
 
 TREND_MINUTES = (5, 15, 30)
@@ -30,9 +31,14 @@ def orb_breakouts(spark: SparkSession, root: str) -> DataFrame:
     return S.orb_breakouts(clean(spark, root))
 
 
+def shared_clean(spark: SparkSession, root: str) -> DataFrame:
+    """Clean bars computed once and stored, for jobs that use them in more than one branch."""
+    return materialize(clean(spark, root), "clean_bars")
+
+
 def plain_signals(spark: SparkSession, root: str) -> DataFrame:
     """Plain breakout entries with stops and their exits (entries need a seeded prior ATR)."""
-    bars = clean(spark, root)
+    bars = shared_clean(spark, root)
     return S.with_stops(S.orb_signals(bars), C.prior_day_context(bars))
 
 
@@ -51,17 +57,21 @@ def orb_exits(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def gated_trend_bars(bars: DataFrame, minutes=TREND_MINUTES, fraction: float = 0.75) -> DataFrame:
+def gated_trend_bars(bars: DataFrame, context: DataFrame, minutes=TREND_MINUTES, fraction: float = 0.75) -> DataFrame:
     """Bars with provisional multi-timeframe trends, session true range, prior ATR and the gate."""
     trend = TR.multi_timeframe_trend(bars, minutes)
-    return C.atr_consumed_gate(C.session_true_range(trend, C.prior_day_context(bars)), fraction)
+    return C.atr_consumed_gate(C.session_true_range(trend, context), fraction)
+
+
+def trend_signal_table(bars: DataFrame) -> DataFrame:
+    """Trend-filtered, ATR-gated entries with stops and exits from clean bars."""
+    context = materialize(C.prior_day_context(bars), "prior_day_context")
+    return S.with_stops(S.trend_signals(gated_trend_bars(bars, context), TREND_MINUTES), context)
 
 
 def trend_signals(spark: SparkSession, root: str) -> DataFrame:
     """Trend-filtered, ATR-gated breakout entries with stops and their exits."""
-    bars = clean(spark, root)
-    signals = S.trend_signals(gated_trend_bars(bars), TREND_MINUTES)
-    return S.with_stops(signals, C.prior_day_context(bars))
+    return trend_signal_table(shared_clean(spark, root))
 
 
 def orb_trend_entries(spark: SparkSession, root: str) -> DataFrame:

@@ -73,3 +73,15 @@ def local_path(uri: str) -> str:
         return path
     return uri
 
+
+
+def materialize(df, job: str):
+    """Write ``df`` once as Parquet under a new run folder and return it read back.
+
+    Used where a plan forks on the same input (for example clean bars feeding
+    both the session pipeline and the prior-day context): the input is
+    computed once, and the lineage is cut at a file every executor can read.
+    """
+    path = f"{run_dir(df.sparkSession, job)}/data"
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
