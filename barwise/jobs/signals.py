@@ -99,3 +99,10 @@ def round_to_tick(spark: SparkSession, root: str, tick: float = 0.05) -> DataFra
     """Every order request's limit price snapped to the tick grid, halves to even."""
     intents = read_table(spark, root, "intents")
     return intents.select("parent_id", "limit_price", tick_round("limit_price", tick).alias("limit_tick"))
+
+
+def orb_exits_with_positions(spark: SparkSession, root: str) -> DataFrame:
+    """Exits of plain breakout entries where a later flat position report also ends the entry."""
+    bars = shared_clean(spark, root)
+    signals = S.with_flat_exits(S.orb_signals(bars), bars, read_table(spark, root, "positions"))
+    return signals.select("symbol", "session", "side", "entry_ts", "exit_ts", "exit_reason", "exit_close")

@@ -252,3 +252,49 @@ def exit_orders(signals: DataFrame) -> DataFrame:
         F.col("quantity").cast("double").alias("quantity"),
         "exit_reason",
     )
+
+
+def with_flat_exits(
+    signals: DataFrame,
+    bars: DataFrame,
+    positions: DataFrame,
+    account: str | None = None,
+    bar_size: str = INTRADAY,
+) -> DataFrame:
+    """Let a reported flat position end an entry before its bar-based exit.
+
+    A position report for the entry's symbol (and ``account`` when given)
+    saying 0, made after the entry was judged and on the same day, ends the
+    entry at the first later bar judged at or after the report: reason
+    ``flat``, which takes precedence over ``reversal`` and ``time`` on the
+    same bar.  No closing order is needed for it.  Reports are matched on
+    (symbol, session) and bars on (symbol, session), so both joins stay keyed
+    by session.
+    """
+    flat = positions.filter(F.col("position") == 0)
+    if account is not None:
+        flat = flat.filter(F.col("account") == account)
+    flat = flat.select("symbol", F.to_date("ts").alias("session"), F.col("ts").alias("report_ts"))
+    entries = signals.select(*SESSION, "entry_ts", F.col("decision_ts").alias("_entry_decision"))
+    first_flat = (
+        entries.join(flat, list(SESSION), "inner")
+        .filter(F.col("report_ts") > F.col("_entry_decision"))
+        .groupBy(*SESSION)
+        .agg(F.min("report_ts").alias("flat_ts"), F.first("entry_ts").alias("entry_ts"))
+    )
+    judged = bars.select(*SESSION, "ts", "close").withColumn("decision_ts", decision_time(bar_size))
+    flat_bar = (
+        judged.join(first_flat, list(SESSION), "inner")
+        .filter((F.col("ts") > F.col("entry_ts")) & (F.col("decision_ts") >= F.col("flat_ts")))
+        .groupBy(*SESSION)
+        .agg(F.min_by(F.struct(F.col("ts").alias("flat_exit_ts"), F.col("close").alias("flat_close")), "ts").alias("_f"))
+        .select(*SESSION, "_f.flat_exit_ts", "_f.flat_close")
+    )
+    use_flat = F.col("flat_exit_ts").isNotNull() & (F.col("exit_ts").isNull() | (F.col("flat_exit_ts") <= F.col("exit_ts")))
+    out = signals.join(flat_bar, list(SESSION), "left")
+    return (
+        out.withColumn("exit_reason", F.when(use_flat, F.lit("flat")).otherwise(F.col("exit_reason")))
+        .withColumn("exit_close", F.when(use_flat, F.col("flat_close")).otherwise(F.col("exit_close")))
+        .withColumn("exit_ts", F.when(use_flat, F.col("flat_exit_ts")).otherwise(F.col("exit_ts")))
+        .drop("flat_exit_ts", "flat_close")
+    )
