@@ -69,30 +69,47 @@ def _per_symbol(df: DataFrame, key: str, order: str, new_fields: list[T.StructFi
     return df.groupBy(key).applyInPandas(run, schema)
 
 
-def _seeded(df: DataFrame, base: str, target: str, period: int, alpha: float, key: str, order: str) -> DataFrame:
+def _seeded(df: DataFrame, base: str, target: str, period: int, alpha: float, key: str, order: str, method: str = "sequential") -> DataFrame:
+    if method == "blocks":
+        from barwise.operators.linear import seeded_average_blocks
+
+        return seeded_average_blocks(df, base, target, period, alpha, key, order)
+
     def compute(pdf):
         return {target: R.seeded_average(pdf[base].to_numpy(dtype="float64", na_value=np.nan), period, alpha)}
 
     return _per_symbol(df, key, order, [T.StructField(target, T.DoubleType())], compute)
 
 
-def ema(df: DataFrame, base: str = "close", target: str = "ema", period: int = 14, key: str = "symbol", order: str = "ts") -> DataFrame:
-    """Mean-seeded exponential average, alpha = 2 / (period + 1)."""
-    return _seeded(df, base, target, period, R.ema_alpha(period), key, order)
+def ema(df: DataFrame, base: str = "close", target: str = "ema", period: int = 14, key: str = "symbol", order: str = "ts", method: str = "sequential") -> DataFrame:
+    """Mean-seeded exponential average, alpha = 2 / (period + 1).
+
+    ``method="sequential"`` runs one ordered pass per symbol (one shuffle);
+    ``method="blocks"`` splits each symbol into 64-row blocks and scans only
+    block summaries per symbol, for series too long or too hot for one task.
+    """
+    return _seeded(df, base, target, period, R.ema_alpha(period), key, order, method)
 
 
-def wilder_average(df: DataFrame, base: str = "close", target: str = "wilder", period: int = 14, key: str = "symbol", order: str = "ts") -> DataFrame:
-    """Mean-seeded Wilder average, alpha = 1 / period."""
-    return _seeded(df, base, target, period, R.wilder_alpha(period), key, order)
+def wilder_average(df: DataFrame, base: str = "close", target: str = "wilder", period: int = 14, key: str = "symbol", order: str = "ts", method: str = "sequential") -> DataFrame:
+    """Mean-seeded Wilder average, alpha = 1 / period (``method`` as for :func:`ema`)."""
+    return _seeded(df, base, target, period, R.wilder_alpha(period), key, order, method)
 
 
 def _floats(pdf: pd.DataFrame, col: str) -> np.ndarray:
     return pdf[col].to_numpy(dtype="float64", na_value=np.nan)
 
 
-def atr(bars: DataFrame, period: int = 14, key: str = "symbol", order: str = "ts") -> DataFrame:
-    """True range ``tr`` and its Wilder average ``atr``; an existing ``tr`` column is reused."""
+def atr(bars: DataFrame, period: int = 14, key: str = "symbol", order: str = "ts", method: str = "sequential") -> DataFrame:
+    """True range ``tr`` and its Wilder average ``atr``; an existing ``tr`` column is reused.
+
+    With ``method="blocks"`` the true range comes from a window and the
+    average from the block evaluation (see :func:`ema`).
+    """
     has_tr = "tr" in bars.columns
+    if method == "blocks":
+        with_tr = bars if has_tr else true_range(bars, "tr", key, order)
+        return _seeded(with_tr, "tr", "atr", period, R.wilder_alpha(period), key, order, "blocks")
     fields = [T.StructField("atr", T.DoubleType())] if has_tr else [
         T.StructField("tr", T.DoubleType()), T.StructField("atr", T.DoubleType())
     ]

@@ -246,3 +246,25 @@ def test_odd_tables_run_through_every_job(spark):
 
 def test_data_root_from_environment():
     assert os.path.isdir(data_root("sf0.001"))
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_block_evaluation_equals_sequential(spark, dataset):
+    bars = B.clean_bars(read_table(spark, data_root(dataset), "bar_records")).select("symbol", "ts", "high", "low", "close")
+    # Blank out some closes so skipped rows are covered too.
+    holes = bars.withColumn("close", F.when(F.abs(F.xxhash64("ts", "symbol")) % 13 == 0, F.lit(None)).otherwise(F.col("close")))
+    for fn in (I.ema, I.wilder_average):
+        a = fn(holes.select("symbol", "ts", "close"))
+        b = fn(holes.select("symbol", "ts", "close"), method="blocks")
+        col = a.columns[-1]
+        j = a.alias("a").join(b.alias("b"), ["symbol", "ts"], "full")
+        close = (F.col(f"a.{col}").isNull() & F.col(f"b.{col}").isNull()) | (
+            F.abs(F.col(f"a.{col}") - F.col(f"b.{col}")) <= F.abs(F.col(f"a.{col}")) * 1e-9 + 1e-9
+        )
+        assert j.filter(~close).count() == 0
+        assert a.count() == b.count() == holes.count()
+    sa = I.atr(bars).select("symbol", "ts", "tr", F.col("atr").alias("a1"))
+    sb = I.atr(bars, method="blocks").select("symbol", "ts", F.col("atr").alias("a2"))
+    j = sa.join(sb, ["symbol", "ts"])
+    assert j.count() == bars.count()
+    assert j.filter(F.abs(F.col("a1") - F.col("a2")) > F.abs(F.col("a1")) * 1e-9 + 1e-9).count() == 0
