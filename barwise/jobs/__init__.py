@@ -31,7 +31,6 @@ JOB_MODULES = (
     "barwise.jobs.instruments",
     "barwise.jobs.orders",
     "barwise.jobs.runs",
-    "barwise.jobs.streams",
 )
 
 
