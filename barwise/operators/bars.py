@@ -207,9 +207,10 @@ def latest_bars(bars: DataFrame, n: int = 5, skip: int = 0) -> DataFrame:
     """
     w = Window.partitionBy("symbol").orderBy(F.col("ts").desc())
     return (
-        bars.withColumn("_rn", F.row_number().over(w) - 1)
-        .filter((F.col("_rn") >= skip) & (F.col("_rn") < skip + n))
-        .withColumn("rank", (F.col("_rn") - skip).cast("int"))
+        bars.withColumn("_rn", F.row_number().over(w))
+        .filter(F.col("_rn") <= skip + n)
+        .filter(F.col("_rn") > skip)
+        .withColumn("rank", (F.col("_rn") - 1 - skip).cast("int"))
         .drop("_rn")
     )
 

@@ -45,3 +45,8 @@ def test_bar_size_filter_reaches_scan(spark, name):
 def test_breakouts_shuffle_once_after_dedup(spark):
     df = signals.orb_breakouts(spark, data_root("sf0.001"))
     assert P.shuffles(df) <= 2
+
+
+def test_latest_bars_limit_per_symbol_before_shuffle(spark):
+    df = bars.latest_bars(spark, data_root("sf0.001"))
+    assert "WindowGroupLimit" in P.physical_plan(df)
