@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barwise.operators import bars as B
 from barwise.operators import ticks as T
+from barwise.session import materialize
 from barwise.sources.tables import read_table
 
 
@@ -70,8 +71,8 @@ def watchlist_bars(spark: SparkSession, root: str) -> DataFrame:
 
 
 def bar_quality_report(spark: SparkSession, root: str) -> DataFrame:
-    """Counts of raw-bar problems per symbol and bar size."""
-    return B.bar_quality_report(_records(spark, root))
+    """Counts of raw-bar problems per symbol and bar size, written as a Parquet table and read back."""
+    return materialize(B.bar_quality_report(_records(spark, root)), "bar_quality_report")
 
 
 def ticks_to_bars(spark: SparkSession, root: str) -> DataFrame:

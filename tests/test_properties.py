@@ -268,3 +268,24 @@ def test_block_evaluation_equals_sequential(spark, dataset):
     j = sa.join(sb, ["symbol", "ts"])
     assert j.count() == bars.count()
     assert j.filter(F.abs(F.col("a1") - F.col("a2")) > F.abs(F.col("a1")) * 1e-9 + 1e-9).count() == 0
+
+
+def test_store_refresh_resumes_without_loss_or_repeats(spark):
+    from barwise import jobs
+    from barwise.jobs.runs import refresh_store
+    from tests.helpers import assert_same_rows, duck
+
+    root = data_root("odd")
+    records = read_table(spark, root, "bar_records")
+    watch = read_table(spark, root, "watchlist")
+    store = run_dir(spark, "test-refresh")
+    # A first run sees only the older half of the requests, as if stopped early.
+    cut = records.agg(F.expr("percentile_approx(unix_micros(cast(fetched_at as timestamp)), 0.5)")).first()[0]
+    older = records.filter(F.unix_micros(F.col("fetched_at").cast("timestamp")) <= F.lit(cut))
+    refresh_store(older, watch, store)
+    refresh_store(records, watch, store)
+    refresh_store(records, watch, store)
+    expected = duck(root).execute(jobs.reference_sql("bar_collection_run")).fetchdf()
+    assert_same_rows(files.read_store(spark, f"{store}/bars"), expected)
+    manifest = spark.read.parquet(f"{store}/_manifest")
+    assert manifest.count() == manifest.distinct().count()
