@@ -144,6 +144,9 @@ def stream_orb_signals(
 ) -> StreamingQuery:
     """Entry and exit events per (symbol, session) as bars stream in: waiting, in position, done.
 
+    State is kept per symbol; bars are applied in time order, and the first
+    bar of a new session resets the session's range, phase and position.
+
     ``context`` is a static table of (symbol, session, prior_close,
     prior_atr), joined to the stream.  ``rules`` is ``plain`` (close through
     the opening range) or ``trend`` (the bars also carry ``trend_5``,
@@ -161,23 +164,28 @@ def stream_orb_signals(
 
     def step(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         blob = json.loads(state.get[0]) if state.exists else {
-            "phase": "waiting", "last": None, "pending": [], "or": None, "hi": None, "lo": None, "entry": None,
+            "session": None, "phase": "waiting", "last": None, "pending": [], "or": None, "hi": None, "lo": None,
+            "entry": None,
         }
         for pdf in frames:
-            cols = [pdf["ts"], pdf["high"], pdf["low"], pdf["close"], pdf["prior_close"], pdf["prior_atr"]]
+            cols = [pdf["ts"], pdf["session"], pdf["high"], pdf["low"], pdf["close"], pdf["prior_close"], pdf["prior_atr"]]
             cols += [pdf[f"trend_{m}"] for m in TREND_MINUTES] if trend else [[None] * len(pdf)] * 3
-            for ts, h, lo, c, pc, pa, t5, t15, t30 in zip(*cols):
+            for ts, sess, h, lo, c, pc, pa, t5, t15, t30 in zip(*cols):
                 pc = None if pd.isna(pc) else float(pc)
                 pa = None if pd.isna(pa) else float(pa)
-                blob["pending"].append([_ms(ts), float(h), float(lo), float(c), pc, pa, t5, t15, t30])
+                blob["pending"].append([_ms(ts), str(sess), float(h), float(lo), float(c), pc, pa, t5, t15, t30])
         wm = state.getCurrentWatermarkMs()
         ready, rest = _ready(blob["pending"], wm)
         out = []
-        symbol, session = key[0], key[1]
-        for ms, h, lo, c, pc, pa, t5, t15, t30 in ready:
+        symbol = key[0]
+        for ms, sess, h, lo, c, pc, pa, t5, t15, t30 in ready:
             if blob["last"] is not None and ms <= blob["last"]:
                 continue
             blob["last"] = ms
+            if sess != blob["session"]:
+                # A new session starts from scratch: no range, no position.
+                blob.update({"session": sess, "phase": "waiting", "or": None, "hi": None, "lo": None, "entry": None})
+            session = pd.Timestamp(sess).date()
             if blob["or"] is None:
                 blob["or"] = [h * (1.0 + buffer), lo * (1.0 - buffer)]
             blob["hi"] = h if blob["hi"] is None else max(blob["hi"], h)
@@ -227,7 +235,7 @@ def stream_orb_signals(
     keep = ["symbol", "ts", "session", "high", "low", "close"] + ([f"trend_{m}" for m in TREND_MINUTES] if trend else [])
     ctx = context.select("symbol", "session", "prior_close", "prior_atr")
     joined = _timed(bars.select(*keep), lateness).join(ctx, ["symbol", "session"], "left")
-    out = joined.groupBy("symbol", "session").applyInPandasWithState(
+    out = joined.groupBy("symbol").applyInPandasWithState(
         step, SIGNAL_OUTPUT, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
     )
     writer = out.writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint)
