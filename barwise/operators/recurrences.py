@@ -19,7 +19,6 @@ Conventions (rows numbered from 0 within a symbol, ``n`` the period):
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass, field
 
 import numpy as np
 
@@ -55,31 +54,37 @@ def wilder_alpha(period: int) -> float:
     return 1 / period
 
 
-@dataclass
 class TrendState:
     """State of ATR plus SuperTrend for one series after some number of bars."""
 
-    count: int = 0
-    tr_sum: float = 0.0
-    atr: float = 0.0
-    prev_close: float | None = None
-    upper: float = 0.0
-    lower: float = 0.0
-    line: float = 0.0
+    __slots__ = ("count", "tr_sum", "atr", "prev_close", "upper", "lower", "line")
+
+    def __init__(self, count=0, tr_sum=0.0, atr=0.0, prev_close=None, upper=0.0, lower=0.0, line=0.0):
+        self.count = count
+        self.tr_sum = tr_sum
+        self.atr = atr
+        self.prev_close = prev_close
+        self.upper = upper
+        self.lower = lower
+        self.line = line
 
     def copy(self) -> "TrendState":
         return TrendState(self.count, self.tr_sum, self.atr, self.prev_close, self.upper, self.lower, self.line)
 
 
-@dataclass
 class TrendStep:
-    tr: float
-    atr: float
-    upper: float
-    lower: float
-    line: float
-    direction: str | None
-    state: TrendState = field(repr=False)
+    """Outputs of one bar and the state after it."""
+
+    __slots__ = ("tr", "atr", "upper", "lower", "line", "direction", "state")
+
+    def __init__(self, tr, atr, upper, lower, line, direction, state):
+        self.tr = tr
+        self.atr = atr
+        self.upper = upper
+        self.lower = lower
+        self.line = line
+        self.direction = direction
+        self.state = state
 
 
 def true_range(high: float, low: float, prev_close: float | None) -> float:
@@ -100,37 +105,36 @@ def trend_step(state: TrendState, high: float, low: float, close: float, period:
     ``state`` is not modified, so a provisional step can be taken and thrown
     away.
     """
-    s = state.copy()
-    tr = true_range(high, low, s.prev_close)
-    alpha = wilder_alpha(period)
-    i = s.count
+    pc = state.prev_close
+    tr = high - low if pc is None else max(high - low, abs(high - pc), abs(low - pc))
+    alpha = 1 / period
+    i = state.count
+    tr_sum = state.tr_sum
     if i < period - 1:
-        s.tr_sum += tr
+        tr_sum += tr
         atr = 0.0
     elif i == period - 1:
-        s.tr_sum += tr
-        atr = s.tr_sum / period
+        tr_sum += tr
+        atr = tr_sum / period
     else:
-        atr = (1 - alpha) * s.atr + alpha * tr
+        atr = (1 - alpha) * state.atr + alpha * tr
     upper = lower = line = 0.0
     if i >= period:
         mid = (high + low) / 2
         basic_upper = mid + multiplier * atr
         basic_lower = mid - multiplier * atr
-        pc = s.prev_close
-        upper = basic_upper if (basic_upper < s.upper or pc > s.upper) else s.upper
-        lower = basic_lower if (basic_lower > s.lower or pc < s.lower) else s.lower
-        if s.line == s.upper:
+        prev_upper, prev_lower, prev_line = state.upper, state.lower, state.line
+        upper = basic_upper if (basic_upper < prev_upper or pc > prev_upper) else prev_upper
+        lower = basic_lower if (basic_lower > prev_lower or pc < prev_lower) else prev_lower
+        if prev_line == prev_upper:
             line = upper if close <= upper else lower
-        elif s.line == s.lower:
+        elif prev_line == prev_lower:
             line = lower if close >= lower else upper
         else:
             line = 0.0
-    s.atr = atr
-    s.upper, s.lower, s.line = upper, lower, line
-    s.prev_close = close
-    s.count = i + 1
-    return TrendStep(tr, atr, upper, lower, line, direction_of(close, line), s)
+    new = TrendState(i + 1, tr_sum, atr, close, upper, lower, line)
+    direction = None if line <= 0 else ("down" if close < line else "up")
+    return TrendStep(tr, atr, upper, lower, line, direction, new)
 
 
 def _missing(*xs) -> bool:
