@@ -174,17 +174,42 @@ def prepare_watchlist(watchlist: DataFrame) -> DataFrame:
 def resolve_contracts(watchlist: DataFrame, contracts: DataFrame) -> DataFrame:
     """Every watchlist request expanded into its matching stock contracts, or one row of nulls.
 
-    A match has sec_type STK, the same symbol and the same currency;
-    ``match_count`` is the request's number of matches.
+    A match has sec_type STK, the same symbol and the same currency, and the
+    same exchange when the requests carry an ``exchange`` column with a
+    value; ``match_count`` is the request's number of matches.
     """
+    with_exchange = "exchange" in watchlist.columns
     requests = watchlist.filter(F.col("broker_symbol").isNotNull()).select(
-        "broker_symbol", F.col("currency").alias("_currency"), F.col("con_id").alias("request_con_id")
+        "broker_symbol", F.col("currency").alias("_currency"), F.col("con_id").alias("request_con_id"),
+        *([F.col("exchange").alias("_exchange")] if with_exchange else []),
     )
     stk = contracts.filter(F.col("sec_type") == "STK").select(
         F.col("symbol").alias("_symbol"), "currency", "con_id", "exchange", "local_symbol", "long_name", "industry", "time_zone"
     )
-    stk = stk.withColumn("match_count", F.count(F.lit(1)).over(Window.partitionBy("_symbol", "currency")))
     cond = (requests["broker_symbol"] == stk["_symbol"]) & (requests["_currency"] == stk["currency"])
+    if with_exchange:
+        # An exchange given in the request must match; a missing one matches any.
+        # Match counts come from the contracts side, per (symbol, currency) and
+        # per (symbol, currency, exchange), so repeated requests do not inflate them.
+        cond = cond & (requests["_exchange"].isNull() | (requests["_exchange"] == stk["exchange"]))
+        counts = stk.select(
+            "_symbol", "currency", "exchange",
+            F.count(F.lit(1)).over(Window.partitionBy("_symbol", "currency")).alias("_n_any"),
+            F.count(F.lit(1)).over(Window.partitionBy("_symbol", "currency", "exchange")).alias("_n_exchange"),
+        )
+        matched = requests.join(stk, cond, "left").join(
+            counts.select("_symbol", "currency", "exchange", "_n_any", "_n_exchange").distinct(),
+            ["_symbol", "currency", "exchange"],
+            "left",
+        )
+        match_count = F.coalesce(
+            F.when(F.col("_exchange").isNull(), F.col("_n_any")).otherwise(F.col("_n_exchange")), F.lit(0)
+        )
+        return matched.select(
+            "broker_symbol", "request_con_id", match_count.cast("bigint").alias("match_count"),
+            "con_id", "exchange", "local_symbol", "long_name", "industry", "time_zone",
+        )
+    stk = stk.withColumn("match_count", F.count(F.lit(1)).over(Window.partitionBy("_symbol", "currency")))
     return requests.join(stk, cond, "left").select(
         "broker_symbol",
         "request_con_id",

@@ -146,9 +146,17 @@ def order_legs(intents: DataFrame) -> DataFrame:
     )
 
 
-def flatten_orders(latest_positions: DataFrame) -> DataFrame:
-    """Opposite market order for every non-flat latest position, for its whole-unit size."""
+def flatten_orders(latest_positions: DataFrame, exits: DataFrame | None = None) -> DataFrame:
+    """Opposite market order for every non-flat latest position, for its whole-unit size.
+
+    With ``exits`` (rows carrying ``symbol``, and ``account`` when known),
+    only positions being exited are flattened, through a semi-join that never
+    multiplies positions.
+    """
     open_pos = latest_positions.filter(F.col("position") != 0)
+    if exits is not None:
+        keys = [c for c in ("account", "symbol") if c in exits.columns]
+        open_pos = open_pos.join(exits.select(*keys).distinct(), keys, "left_semi")
     return open_pos.select(
         "account",
         "symbol",

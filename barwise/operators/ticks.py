@@ -116,3 +116,37 @@ def midpoint_bars(quote_ticks: DataFrame, seconds: int = 60, bid_field: int = 1,
         )
         .select("symbol", F.col("_bucket").alias("ts"), "open", "high", "low", "close")
     )
+
+
+QUOTE_BASIS = {"bid": 1, "ask": 2}
+
+
+def quote_bars(quote_ticks: DataFrame, seconds: int = 60, basis: str = "bid") -> DataFrame:
+    """Bars of one quoted price (``bid`` or ``ask``) from quote ticks; no volume.
+
+    Copies of a tick count once; ticks without a positive price are ignored
+    (-1 means no data).  open/close are the first/last price by (ts, seq).
+    """
+    field = QUOTE_BASIS[basis]
+    quotes = quote_ticks.filter((F.col("field") == field) & (F.col("price") > 0))
+    order = F.struct("ts", "seq")
+    return (
+        _by_bucket(quotes, seconds)
+        .groupBy("symbol", "_bucket")
+        .agg(
+            F.min_by("price", order).alias("open"),
+            F.max("price").alias("high"),
+            F.min("price").alias("low"),
+            F.max_by("price", order).alias("close"),
+        )
+        .select("symbol", F.col("_bucket").alias("ts"), "open", "high", "low", "close")
+    )
+
+
+def bars_by_basis(ticks: DataFrame | None, quote_ticks: DataFrame | None, seconds: int, basis: str = "trades") -> DataFrame:
+    """Bars of ``seconds`` length on a basis: ``trades`` (trade ticks), ``bid``, ``ask`` or ``midpoint`` (quote ticks)."""
+    if basis == "trades":
+        return ticks_to_bars(ticks, seconds)
+    if basis == "midpoint":
+        return midpoint_bars(quote_ticks, seconds)
+    return quote_bars(quote_ticks, seconds, basis)

@@ -289,3 +289,41 @@ def test_store_refresh_resumes_without_loss_or_repeats(spark):
     assert_same_rows(files.read_store(spark, f"{store}/bars"), expected)
     manifest = spark.read.parquet(f"{store}/_manifest")
     assert manifest.count() == manifest.distinct().count()
+
+
+def test_bid_and_ask_bars(spark):
+    from barwise.operators import ticks as TK
+
+    # Quote ticks made up for the test: a redelivered bid, a no-data bid (-1) and an ask.
+    t = dt.datetime(2024, 1, 2, 9, 15, 1)
+    quotes = spark.createDataFrame(
+        [(1, "AAA", t, 1, 10.0, None), (1, "AAA", t, 1, 10.0, None), (2, "AAA", t + dt.timedelta(seconds=20), 1, -1.0, None),
+         (3, "AAA", t + dt.timedelta(seconds=30), 1, 9.5, None), (4, "AAA", t + dt.timedelta(seconds=40), 2, 11.0, None)],
+        "seq bigint, symbol string, ts timestamp_ntz, field int, price double, size bigint",
+    )
+    bid = [tuple(r) for r in TK.bars_by_basis(None, quotes, 60, "bid").collect()]
+    assert bid == [("AAA", dt.datetime(2024, 1, 2, 9, 15), 10.0, 10.0, 9.5, 9.5)]
+    ask = [tuple(r) for r in TK.bars_by_basis(None, quotes, 60, "ask").collect()]
+    assert ask == [("AAA", dt.datetime(2024, 1, 2, 9, 15), 11.0, 11.0, 11.0, 11.0)]
+
+
+def test_flatten_only_exiting_positions(spark):
+    from barwise.operators import records as R
+
+    positions = read_table(spark, data_root("odd"), "positions")
+    latest = R.latest_positions(positions)
+    some = latest.filter(F.col("position") != 0).select("account", "symbol").limit(3)
+    orders = O.flatten_orders(latest, some)
+    assert orders.count() == 3
+    assert O.flatten_orders(latest).count() >= orders.count()
+
+
+def test_resolve_with_exchange(spark):
+    contracts = read_table(spark, data_root("odd"), "contracts")
+    watch = read_table(spark, data_root("odd"), "watchlist")
+    plain = U.resolve_contracts(watch, contracts)
+    any_exchange = U.resolve_contracts(watch.withColumn("exchange", F.lit(None).cast("string")), contracts)
+    assert plain.exceptAll(any_exchange).count() == 0 and any_exchange.exceptAll(plain).count() == 0
+    nse = U.resolve_contracts(watch.withColumn("exchange", F.lit("NSE")), contracts)
+    assert nse.filter(F.col("exchange").isNotNull() & (F.col("exchange") != "NSE")).count() == 0
+    assert nse.filter(F.col("match_count") > 1).count() <= plain.filter(F.col("match_count") > 1).count()
