@@ -107,9 +107,9 @@ def stock_universe_build(spark: SparkSession, root: str) -> DataFrame:
     built = _stage(universe(pages, read_table(spark, root, "contracts")), f"{out}/universe.parquet")
     bad = built.filter(~F.col("header_ok")).select("page_id").distinct()
     bad.write.mode("overwrite").parquet(f"{out}/header_warnings")
-    bad_pages = [r["page_id"] for r in spark.read.parquet(f"{out}/header_warnings").limit(20).collect()]
-    if bad_pages:
-        log.warning("listing pages with an unexpected header: %s", bad_pages)
+    bad_count = spark.read.parquet(f"{out}/header_warnings").count()
+    if bad_count:
+        log.warning("%d listing pages have an unexpected header; their ids are in %s/header_warnings", bad_count, out)
     files.write_universe_csv(
         built.select("broker_symbol", "description", "symbol", "currency", "con_id"), f"{out}/universe.csv"
     )

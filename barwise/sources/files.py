@@ -127,20 +127,15 @@ def publish_store(bars: DataFrame, path: str) -> None:
     present in this refresh are rewritten.  Rewriting the same refresh gives
     the same store, so a rerun after a failure neither loses nor repeats it.
     """
-    spark = bars.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        (
-            bars.select("ts", "open", "high", "low", "close", "volume", "fetched_at", "symbol")
-            .repartition("symbol")
-            .sortWithinPartitions("symbol", "ts")
-            .write.mode("overwrite")
-            .partitionBy("symbol")
-            .parquet(path)
-        )
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    (
+        bars.select("ts", "open", "high", "low", "close", "volume", "fetched_at", "symbol")
+        .repartition("symbol")
+        .sortWithinPartitions("symbol", "ts")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("symbol")
+        .parquet(path)
+    )
 
 
 def read_store(spark: SparkSession, path: str) -> DataFrame:
