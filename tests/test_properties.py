@@ -327,3 +327,67 @@ def test_resolve_with_exchange(spark):
     nse = U.resolve_contracts(watch.withColumn("exchange", F.lit("NSE")), contracts)
     assert nse.filter(F.col("exchange").isNotNull() & (F.col("exchange") != "NSE")).count() == 0
     assert nse.filter(F.col("match_count") > 1).count() <= plain.filter(F.col("match_count") > 1).count()
+
+
+def _python_parse(text):
+    """Bar time parsing written plainly in Python, for comparison."""
+    import re
+
+    if text is None:
+        return None
+    squeezed = re.sub(r"[ ,]+", " ", text)
+    layouts = (
+        (r"(\d{4})(\d{2})(\d{2}) (\d{2}):(\d{2}):(\d{2})", (0, 1, 2, 3, 4, 5)),
+        (r"(\d{4})(\d{2})(\d{2})", (0, 1, 2)),
+        (r"(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})", (0, 1, 2, 3, 4, 5)),
+        (r"(\d{4})-(\d{2})-(\d{2})", (0, 1, 2)),
+        (r"(\d{2})-(\d{2})-(\d{4}) (\d{2}):(\d{2})", (2, 1, 0, 3, 4)),
+    )
+    for pattern, order in layouts:
+        m = re.fullmatch(pattern, squeezed, flags=re.ASCII)
+        if m:
+            parts = [int(m.group(i + 1)) for i in order]
+            try:
+                return dt.datetime(*parts)
+            except ValueError:
+                return None
+    return None
+
+
+def test_parse_bar_time_matches_plain_python(spark):
+    rnd = random.Random(7)
+    alphabet = "0123456789-: ,"
+    texts = []
+    for _ in range(1500):
+        texts.append("".join(rnd.choice(alphabet) for _ in range(rnd.randint(0, 22))))
+    for _ in range(1500):
+        d = dt.datetime(2024, 1, 1) + dt.timedelta(minutes=rnd.randint(-10**6, 10**6))
+        fmt = rnd.choice(["%Y%m%d  %H:%M:%S", "%Y%m%d %H:%M:%S", "%Y%m%d,%H:%M:%S", "%d-%m-%Y %H:%M", "%Y-%m-%d %H:%M:%S", "%Y%m%d", "%Y-%m-%d"])
+        t = d.strftime(fmt)
+        if rnd.random() < 0.3:
+            i = rnd.randrange(len(t))
+            t = t[:i] + rnd.choice("0123456789 ,-:") + t[i + 1:]
+        texts.append(t)
+    texts += ["20240230  09:15:00", "20241301", "29-02-2023 10:00", "29-02-2024 10:00", "2024-02-29", "20240101 24:00:00"]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, d string")
+    got = {r["i"]: r["ts"] for r in df.select("i", parse_bar_time("d").alias("ts")).collect()}
+    bad = [(t, got[i], _python_parse(t)) for i, t in enumerate(texts) if got[i] != _python_parse(t)]
+    assert bad == []
+
+
+def test_round_to_tick_matches_python(spark):
+    rnd = random.Random(11)
+    prices = [round(rnd.uniform(1, 5000), rnd.choice([2, 3, 4])) for _ in range(5000)]
+    prices += [k * 0.025 for k in range(1, 4001)]
+    df = spark.createDataFrame([(i, p) for i, p in enumerate(prices)], "i int, p double")
+    got = {r["i"]: r["t"] for r in df.select("i", round_to_tick("p", 0.05).alias("t")).collect()}
+    bad = [(p, got[i], round(round(p / 0.05) * 0.05, 2)) for i, p in enumerate(prices) if got[i] != round(round(p / 0.05) * 0.05, 2)]
+    assert bad == []
+
+
+def test_signals_of_a_symbol_ignore_other_symbols(spark):
+    bars = B.clean_bars(read_table(spark, data_root("odd"), "bar_records"))
+    alone = S.orb_signals(bars.filter(F.col("symbol") == "ORVANTA"))
+    together = S.orb_signals(bars).filter(F.col("symbol") == "ORVANTA")
+    assert alone.count() > 0
+    assert alone.exceptAll(together).count() == 0 and together.exceptAll(alone).count() == 0
