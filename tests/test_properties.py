@@ -391,3 +391,19 @@ def test_signals_of_a_symbol_ignore_other_symbols(spark):
     together = S.orb_signals(bars).filter(F.col("symbol") == "ORVANTA")
     assert alone.count() > 0
     assert alone.exceptAll(together).count() == 0 and together.exceptAll(alone).count() == 0
+
+
+@pytest.mark.parametrize("name", ["resample_bars", "ticks_to_bars", "label_session_phase", "parse_bar_times"])
+def test_results_do_not_depend_on_session_zone(spark, name):
+    from barwise import jobs
+    from tests.helpers import assert_same_rows, duck
+
+    root = data_root("sf0.01")
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        got = jobs.find(name)(spark, root).toPandas()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    expected = duck(root).execute(jobs.reference_sql(name)).fetchdf()
+    assert_same_rows(spark.createDataFrame(got) if len(got) else jobs.find(name)(spark, root), expected)
