@@ -58,14 +58,15 @@ def _rows(pdf: pd.DataFrame) -> list[tuple]:
 
 
 def _key(row):
+    """Sort key that orders numbers by value (ints and floats alike), then text, with nulls first."""
     out = []
     for v in row:
         if v is None:
-            out.append((0, ""))
-        elif isinstance(v, float):
-            out.append((1, f"{v:.6e}"))
+            out.append((0, 0, 0.0, ""))
+        elif isinstance(v, (bool, int, float)):
+            out.append((1, 0, float(v), ""))
         else:
-            out.append((1, str(v)))
+            out.append((1, 1, 0.0, str(v)))
     return out
 
 
