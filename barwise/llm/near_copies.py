@@ -90,6 +90,11 @@ def cell_masks(max_bits: int) -> list[int]:
     return [m - (1 << 64) if m >> 63 else m for m in masks]
 
 
+def bits_apart(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Number of differing bits of signed 64-bit numbers."""
+    return np.bitwise_count((a ^ b).view(np.uint64))
+
+
 def stars(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Links (node, root) that join the same nodes as the links a-b, at most one for each node."""
     nodes, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
@@ -117,8 +122,8 @@ def close_pairs(cell: np.ndarray, fp: np.ndarray, point: np.ndarray, max_bits: i
         shift += 1
         at = at[at + shift < len(cell)]
         at = at[cell[at] == cell[at + shift]]
-        near = at[np.bitwise_count(point[at] ^ point[at + shift]) <= max_bits]
-        near = near[np.bitwise_count(fp[near] ^ fp[near + shift]) <= max_bits]
+        near = at[bits_apart(point[at], point[at + shift]) <= max_bits]
+        near = near[bits_apart(fp[near], fp[near + shift]) <= max_bits]
         left.append(fp[near])
         right.append(fp[near + shift])
         held += len(near)

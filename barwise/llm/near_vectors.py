@@ -70,7 +70,7 @@ def near_vectors(
     ``is_query`` is a condition on the column ``id``.  ``sample_rows`` bounds the
     sample that pivots are fitted on; every usable row is indexed.  Of each
     block of candidates, the share ``rerank`` that is closest by footrule
-    distance (``4 * k`` rows at least) is compared exactly, so recall doesn't
+    distance (``20 * k`` rows at least) is compared exactly, so recall doesn't
     fall as the table grows.
 
     Scores are exact, in double precision; ties go to the smaller id.  Rows
@@ -85,7 +85,7 @@ def near_vectors(
     def search(asked: Block, there: Block) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         ids, matrix = there
         files = inverted_files(nearest_pivots(matrix, pivots, places), len(pivots))
-        most = max(4 * k, int(rerank * len(ids)))
+        most = max(20 * k, int(rerank * len(ids)))
         width = min(matrix.shape[1], asked[1].shape[1])
         for q, order in enumerate(nearest_pivots(asked[1], pivots, places)):
             gains = footrule_gains(order, files, len(ids))

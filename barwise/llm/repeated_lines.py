@@ -139,7 +139,7 @@ def keep_bitmaps(
     def bitmap(positions: pa.Array) -> pa.Array:
         out = []
         for at in positions.to_pylist():
-            bits = np.ones(max(at) + 1, np.uint8)
+            bits = np.ones(8 * (max(at) // 8 + 1), np.uint8)
             bits[at] = 0
             out.append(zlib.compress(np.packbits(bits).tobytes()))
         return pa.array(out, pa.binary())

@@ -40,18 +40,26 @@ def best_fit_decreasing(sizes: list[int], capacity: int) -> list[int]:
 
 
 def pack_shards(sizes: list[int], n_shards: int) -> list[int]:
-    """Shards of the items, given largest first, under the smallest capacity found to need ``n_shards`` at most."""
-    low = max([-(-sum(sizes) // n_shards), *sizes[:1]])
-    high = max(low, 2 * low)
-    placed = best_fit_decreasing(sizes, high)
+    """Shards of the items, given largest first, under the smallest capacity found to need ``n_shards`` at most.
+
+    An item larger than an even share of what is left gets a shard to itself.
+    """
+    alone, rest = 0, sum(sizes)
+    while alone < min(n_shards - 1, len(sizes)) and sizes[alone] * (n_shards - alone) > rest:
+        rest -= sizes[alone]
+        alone += 1
+    shared, n = sizes[alone:], n_shards - alone
+    low = max([-(-rest // n), *shared[:1]])
+    high = 2 * low
+    placed = best_fit_decreasing(shared, high)
     while low < high:
         capacity = (low + high) // 2
-        trial = best_fit_decreasing(sizes, capacity)
-        if max(trial, default=0) < n_shards:
+        trial = best_fit_decreasing(shared, capacity)
+        if max(trial, default=0) < n:
             placed, high = trial, capacity
         else:
             low = capacity + 1
-    return placed
+    return [*range(alone), *(alone + shard for shard in placed)]
 
 
 def assign_shards(docs: DataFrame, n_shards: int = 8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -59,8 +67,7 @@ def assign_shards(docs: DataFrame, n_shards: int = 8, id_col: str = "doc_id", te
 
     ``size`` is the text's UTF-8 length plus one; ``slot`` numbers a shard's rows
     from 0 without gaps, in no meaningful order.  Equal texts share a shard, null
-    texts too.  A group larger than an even share makes its shard larger than
-    the others.  Rows without an id and repeated rows are placed like others;
+    texts too.  A group larger than an even share has a shard to itself.  Rows without an id and repeated rows are placed like others;
     other columns are ignored.
     """
     text = F.col(text_col)

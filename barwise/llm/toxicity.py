@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 TABLE_BITS = 20
-SIZES = (3, 4, 5)
+SIZES = (3, 5, 7)
 
 
 class Ngrams:
