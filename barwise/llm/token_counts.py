@@ -23,7 +23,7 @@ from barwise.llm.common import small_batches
 #: The split pattern that belongs to the vocabulary files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: A task starts a new trie when the current one has this many nodes.
-TRIE_NODES = 400_000
+TRIE_NODES = 1_000_000
 
 
 def piece_scores(vocabulary: str) -> dict[bytes, float]:
@@ -45,12 +45,13 @@ class PieceCounts(dict):
     """
 
     def __init__(self, scores: dict[bytes, float]) -> None:
-        self.scores, self.longest = scores, max(map(len, scores))
+        # the ends of pieces too, without a score, to tell when no longer piece can match
+        self.scores = dict.fromkeys((p[i:] for p in scores for i in range(1, len(p))), -math.inf) | scores
         self.reset()
 
     def reset(self) -> None:
         self.clear()
-        self.children: dict[tuple[int, int], int] = {}
+        self.children: dict[int, int] = {}  # by node and byte
         self.best, self.pieces = [0.0], [0]
 
     def __missing__(self, token: str) -> int:
@@ -59,14 +60,17 @@ class PieceCounts(dict):
         scores, best, pieces, children = self.scores, self.best, self.pieces, self.children
         word, path = token.encode("utf-8", "surrogatepass"), [0]
         for end in range(1, len(word) + 1):
-            edge = (path[-1], word[end - 1])
+            edge = path[-1] << 8 | word[end - 1]
             node = children.get(edge)
             if node is None:
                 top, count = -math.inf, 0
-                for start in range(max(0, end - self.longest), end):
+                for start in range(end - 1, -1, -1):
                     score = scores.get(word[start:end])
-                    if score is not None and best[path[start]] + score > top:
-                        top, count = best[path[start]] + score, pieces[path[start]] + 1
+                    if score is None:
+                        break
+                    score += best[path[start]]
+                    if score >= top:
+                        top, count = score, pieces[path[start]] + 1
                 node = children[edge] = len(best)
                 best.append(top)
                 pieces.append(count)

@@ -28,6 +28,8 @@ RECORD_SCHEMA = (
 ARCHIVE_BYTES = 1 << 30
 #: Records at most this far apart are fetched together, up to this much at a time.
 GAP_BYTES, READ_BYTES = 1 << 16, 1 << 23
+#: Archive bytes that a task reads, about.
+TASK_BYTES = 1 << 25
 
 
 def store(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
@@ -162,10 +164,10 @@ def read_records(index: DataFrame) -> DataFrame:
                 )
                 at = stop
 
+    spans = index.select("file", "offset", "length").where("file is not null")
+    tasks = 1 + (spans.agg(F.sum("length")).first()[0] or 0) // TASK_BYTES
     return (
-        index.select("file", "offset", "length")
-        .where("file is not null")
-        .repartitionByRange("file", "offset")
+        spans.repartitionByRange(tasks, "file", "offset")
         .sortWithinPartitions("file", "offset")
         .mapInArrow(run, RECORD_SCHEMA)
     )
