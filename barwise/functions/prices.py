@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
-import math
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def tick_decimals(tick: float) -> int:
+    """Number of decimals a tick is written with: 2 for 0.05 and 0.25, none for 1."""
+    return max(0, -Decimal(repr(tick)).normalize().as_tuple().exponent)
+
+
 def round_to_tick(price: Column | str, tick: float = 0.05) -> Column:
     """Snap a price to the tick grid, halves to even.
 
@@ -16,5 +21,4 @@ def round_to_tick(price: Column | str, tick: float = 0.05) -> Column:
     Python's ``round(x / tick) * tick`` on doubles.
     """
     col = F.col(price) if isinstance(price, str) else price
-    decimals = max(0, -math.floor(math.log10(tick)))
-    return F.bround(F.rint(col / F.lit(tick)) * F.lit(tick), decimals)
+    return F.bround(F.rint(col / F.lit(tick)) * F.lit(tick), tick_decimals(tick))

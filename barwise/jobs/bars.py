@@ -83,3 +83,8 @@ def ticks_to_bars(spark: SparkSession, root: str) -> DataFrame:
 def midpoint_bars(spark: SparkSession, root: str) -> DataFrame:
     """One-minute midpoint bars from the latest bid and ask."""
     return T.midpoint_bars(read_table(spark, root, "quote_ticks"), 60)
+
+
+def bid_bars(spark: SparkSession, root: str) -> DataFrame:
+    """Fifteen-minute bars of the bid price."""
+    return T.quote_bars(read_table(spark, root, "quote_ticks"), 900, "bid")

@@ -56,7 +56,8 @@ def refresh_store(records: DataFrame, watchlist: DataFrame, store: str, bar_size
     """Refresh the bar store of every watchlist symbol from its newest history request.
 
     Only symbols whose newest request is newer than the one recorded in the
-    store's manifest are rewritten (dynamic partition overwrite), rows whose
+    store's manifest are rewritten (dynamic partition overwrite; read the store
+    with :func:`barwise.sources.files.current_store`), rows whose
     time does not parse go to ``<store>/_quarantine``, and the manifest is
     appended after the store is written.  A run stopped part-way is simply
     run again: rewriting a symbol with the same request gives the same data,
@@ -78,7 +79,10 @@ def refresh_store(records: DataFrame, watchlist: DataFrame, store: str, bar_size
     todo = _stage(todo, f"{store}/_pending")
     rows = request.join(todo, ["symbol", "fetched_at"], "left_semi")
     bars, quarantine = B.snapshot_bars(rows)
-    quarantine.write.mode("append").parquet(f"{store}/_quarantine")
+    # one folder for each request, so a rerun replaces its own rows
+    quarantine.withColumn("request", F.date_format("fetched_at", "yyyyMMdd-HHmmss.SSSSSS")).write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic"
+    ).partitionBy("symbol", "request").parquet(f"{store}/_quarantine")
     files.publish_store(bars, f"{store}/bars")
     todo.write.mode("append").parquet(manifest_path)
 
@@ -87,7 +91,12 @@ def bar_collection_run(spark: SparkSession, root: str) -> DataFrame:
     """Refresh the published five-minute store of every watchlist symbol; return the store."""
     store = run_dir(spark, "bar_collection_run")
     refresh_store(read_table(spark, root, "bar_records"), read_table(spark, root, "watchlist"), store)
-    return files.read_store(spark, f"{store}/bars")
+    return files.current_store(spark, store)
+
+
+def read_bars_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Bars of the stored bar files, symbol and grain taken from each file's name."""
+    return files.bars_from_files(read_table(spark, root, "bar_files"))
 
 
 def universe(pages: DataFrame, contracts: DataFrame) -> DataFrame:

@@ -89,6 +89,13 @@ def orb_trend_exits(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def orb_trend_exits_with_positions(spark: SparkSession, root: str) -> DataFrame:
+    """Exits of trend entries where a later flat position report also ends the entry."""
+    bars = shared_clean(spark, root)
+    signals = S.with_flat_exits(trend_signal_table(bars), bars, read_table(spark, root, "positions"))
+    return signals.select("symbol", "session", "side", "entry_ts", "exit_ts", "exit_reason", "exit_close")
+
+
 def label_session_phase(spark: SparkSession, root: str) -> DataFrame:
     """Trading phase of every clean bar's decision time."""
     bars = clean(spark, root).withColumn("decision_ts", S.decision_time())

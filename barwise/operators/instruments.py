@@ -218,19 +218,17 @@ def resolve_contracts(watchlist: DataFrame, contracts: DataFrame) -> DataFrame:
     )
 
 
-def search_symbols(patterns: DataFrame, contracts: DataFrame, max_prefix: int | None = None) -> DataFrame:
+def search_symbols(patterns: DataFrame, contracts: DataFrame) -> DataFrame:
     """Case-insensitive prefix search of contract symbols for each pattern.
 
-    Each contract symbol is exploded into its lower-cased prefixes, so the
-    search is an equi-join on the prefix; the exploded side grows with the
+    Each contract symbol is exploded into its lower-cased prefixes, the empty
+    one included, which an empty pattern matches.  So the search is an equi-join on the prefix; the exploded side grows with the
     number of contracts times symbol length, never with patterns x contracts.
     Returns pattern, match_count and the first match by (symbol, con_id).
     """
     pats = patterns.filter(F.col("pattern").isNotNull()).distinct()
-    lengths = F.sequence(F.lit(1), F.length("symbol"))
-    if max_prefix is not None:
-        lengths = F.sequence(F.lit(1), F.least(F.length("symbol"), F.lit(int(max_prefix))))
-    prefixes = contracts.filter(F.length("symbol") > 0).select(
+    lengths = F.sequence(F.lit(0), F.length("symbol"))
+    prefixes = contracts.filter(F.col("symbol").isNotNull()).select(
         "symbol", "con_id", "sec_type", F.explode(lengths).alias("_n")
     ).select(F.substring(F.lower("symbol"), 1, F.col("_n")).alias("_prefix"), "symbol", "con_id", "sec_type")
     hits = prefixes.groupBy("_prefix").agg(

@@ -10,6 +10,8 @@ side, the full quantity and the parent's id, and only the last leg has
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -127,25 +129,25 @@ def scale_bracket_orders(intents: DataFrame, first_size: int = 40, next_size: in
     )
 
 
-def order_legs(intents: DataFrame) -> DataFrame:
-    """Every request turned into its legs, by shape: single, with stop, bracket or scale bracket.
-
-    The four shapes partition the requests, so each request appears once.
-    """
-    def full(df: DataFrame) -> DataFrame:
-        for name in SCALE_COLUMNS:
-            if name not in df.columns:
-                df = df.withColumn(name, F.lit(None).cast(LEG_TYPES[name]))
-        return df.select(*LEG_COLUMNS, *SCALE_COLUMNS)
-
+def order_shape() -> Column:
+    """The one shape a request is sent in: the richest for which it gives the prices."""
     return (
-        full(single_orders(intents))
-        .unionByName(full(orders_with_stop(intents)))
-        .unionByName(full(bracket_orders(intents)))
-        .unionByName(full(scale_bracket_orders(intents)))
+        F.when(F.col("target2").isNotNull(), "scale")
+        .when(F.col("target1").isNotNull(), "bracket")
+        .when(F.col("stop_price").isNotNull(), "stop")
+        .otherwise("single")
     )
 
 
+def order_legs(intents: DataFrame) -> DataFrame:
+    """Every request turned into the legs of its shape (:func:`order_shape`), so no order id repeats."""
+    shapes = {
+        "single": single_orders, "stop": orders_with_stop, "bracket": bracket_orders, "scale": scale_bracket_orders,
+    }
+    parts = [build(intents.filter(order_shape() == shape)) for shape, build in shapes.items()]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts).select(*LEG_COLUMNS, *SCALE_COLUMNS)
+
+
 def flatten_orders(latest_positions: DataFrame, exits: DataFrame | None = None) -> DataFrame:
     """Opposite market order for every non-flat latest position, for its whole-unit size.
 

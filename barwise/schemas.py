@@ -38,6 +38,7 @@ EXECUTIONS = (
 POSITIONS = "seq bigint, account string, symbol string, ts timestamp_ntz, position double, avg_cost double"
 ACCOUNT_VALUES = "seq bigint, account string, ts timestamp_ntz, tag string, value string, currency string"
 MESSAGES = "seq bigint, ts timestamp_ntz, req_id bigint, code int, message string"
+BAR_FILES = "file_name string, content string"
 ORDER_LEGS = (
     "account string, order_id bigint, parent_id bigint, symbol string, action string, order_type string, "
     "quantity double, limit_price double, aux_price double, transmit boolean, scale_first_size int, "
@@ -57,4 +58,5 @@ TABLES = {
     "positions": POSITIONS,
     "account_values": ACCOUNT_VALUES,
     "messages": MESSAGES,
+    "bar_files": BAR_FILES,
 }

@@ -8,7 +8,7 @@ inferring one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwise.functions.times import parse_bar_time
@@ -21,9 +21,7 @@ STORE_SCHEMA = (
     "ts timestamp_ntz, open double, high double, low double, close double, volume bigint, "
     "fetched_at timestamp_ntz, symbol string"
 )
-# File-name suffixes of per-symbol bar files and the grain each stands for.
-GRAIN_SUFFIXES = {"_Minute": "1 min", "_Daily": "1 day"}
-PLAIN_GRAIN = "5 mins"
+MINUTE_GRAIN, DAILY_GRAIN = "5 mins", "1 day"
 
 
 def bar_csv_frame(bars: DataFrame, grain: str) -> DataFrame:
@@ -73,51 +71,66 @@ def read_bar_csv_store(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def read_bars_csv(spark: SparkSession, path: str, pattern: str = "*.csv") -> DataFrame:
-    """Read per-symbol bar files named ``X_Minute.csv``, ``X_Daily.csv`` or ``X.csv``.
+def bars_from_files(files: DataFrame) -> DataFrame:
+    """Bars of per-symbol files, one ``file_name`` and ``content`` a row.
 
-    The symbol and grain come from each file's name (``_metadata.file_name``,
-    percent-decoded); ``Date`` is parsed with the mixed-format parser and
-    ``ts_ok`` flags rows that fail.  Columns: symbol, grain, ts, ts_ok, date,
-    open, high, low, close, volume.
+    Files are named ``X_Minute.csv`` (five-minute bars), ``X_Daily.csv`` (daily)
+    or ``X.csv`` (daily if no line has a time of day), X being the symbol.  The
+    header names the columns: ``Date`` or ``DateTime``, prices, and ``Volume``
+    if there is one.  Lines may end in CRLF or LF.  ``ts_ok`` flags rows whose
+    time doesn't parse.  Columns: symbol, grain, ts, ts_ok, date, open, high,
+    low, close, volume.
     """
-    raw = (
-        spark.read.schema(BAR_CSV_SCHEMA)
-        .option("header", True)
-        .option("pathGlobFilter", pattern)
-        .csv(path)
-        .withColumn("_file", F.url_decode(F.col("_metadata.file_name")))
+    stem = F.regexp_replace("file_name", r"\.csv$", "")
+    lines = files.select(
+        F.regexp_replace(stem, r"_(Minute|Daily)$", "").alias("symbol"),
+        F.regexp_extract(stem, r"_(Minute|Daily)$", 0).alias("suffix"),
+        F.contains("content", F.lit(":")).alias("timed"),
+        F.split("content", r"\r?\n").alias("lines"),
+    )
+    header = F.split(F.get("lines", F.lit(0)), ",")
+    cells = lines.select(
+        "symbol", "suffix", "timed", header.alias("header"), F.explode(F.slice("lines", 2, F.greatest(F.size("lines") - 1, F.lit(0)))).alias("line")
+    ).filter(F.length("line") > 0).withColumn("cells", F.split("line", ","))
+
+    def cell(*names: str) -> Column:
+        # a column that the header lacks has position 0, and so no value
+        found = [F.try_element_at("cells", F.nullif(F.array_position("header", F.lit(n)), F.lit(0)).cast("int")) for n in names]
+        return F.coalesce(*found)
+
+    ts = parse_bar_time("date")
+    grain = F.coalesce(
+        F.when(F.col("suffix") == "_Minute", MINUTE_GRAIN).when(F.col("suffix") == "_Daily", DAILY_GRAIN),
+        F.when(F.col("timed"), MINUTE_GRAIN).otherwise(DAILY_GRAIN),
     )
-    stem = F.regexp_extract("_file", r"^(.*)\.csv$", 1)
-    suffix = F.regexp_extract(stem, r"(_Minute|_Daily)$", 1)
-    grain = F.lit(PLAIN_GRAIN)
-    for sfx, g in GRAIN_SUFFIXES.items():
-        grain = F.when(suffix == sfx, F.lit(g)).otherwise(grain)
-    symbol = F.when(suffix == "", stem).otherwise(F.expr("substring(_stem, 1, length(_stem) - length(_suffix))"))
-    ts = parse_bar_time("Date")
-    return (
-        raw.withColumn("_stem", stem)
-        .withColumn("_suffix", suffix)
-        .select(
-            symbol.alias("symbol"),
-            grain.alias("grain"),
-            ts.alias("ts"),
-            ts.isNotNull().alias("ts_ok"),
-            F.col("Date").alias("date"),
-            F.col("Open").alias("open"), F.col("High").alias("high"), F.col("Low").alias("low"),
-            F.col("Close").alias("close"), F.col("Volume").alias("volume"),
-        )
+    return cells.withColumn("date", cell("Date", "DateTime")).select(
+        "symbol", grain.alias("grain"), ts.alias("ts"), ts.isNotNull().alias("ts_ok"), "date",
+        *[cell(n).try_cast("double").alias(n.lower()) for n in ("Open", "High", "Low", "Close")],
+        cell("Volume").try_cast("double").cast("bigint").alias("volume"),
     )
 
 
+def read_bars_csv(spark: SparkSession, path: str, pattern: str = "*.csv") -> DataFrame:
+    """Bars of the per-symbol files in a folder (see :func:`bars_from_files`), each read by one task."""
+    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    files = spark.read.option("pathGlobFilter", pattern).text(path, wholetext=True)
+    return bars_from_files(files.select(name.alias("file_name"), F.col("value").alias("content")))
+
+
+#: Values are written as they are: spaces kept, quotes doubled, line ends inside quotes.
+PLAIN_CSV = {
+    "header": True, "multiLine": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+}
+
+
 def write_universe_csv(universe: DataFrame, path: str) -> None:
-    """Instrument list as CSV with a header and no index column (one file: the list is small)."""
-    universe.coalesce(1).write.mode("overwrite").option("header", True).option("multiLine", True).csv(path)
+    """Instrument list as CSV with a header and no index column."""
+    universe.write.mode("overwrite").options(**PLAIN_CSV).csv(path)
 
 
 def read_universe_csv(spark: SparkSession, path: str, schema: str = UNIVERSE_SCHEMA) -> DataFrame:
     """Read an instrument list written with a header; values may span lines."""
-    return spark.read.schema(schema).option("header", True).option("multiLine", True).csv(path)
+    return spark.read.schema(schema).options(**PLAIN_CSV).csv(path)
 
 
 def publish_store(bars: DataFrame, path: str) -> None:
@@ -142,3 +155,14 @@ def read_store(spark: SparkSession, path: str) -> DataFrame:
     """The published store as (symbol, ts, open, high, low, close, volume, fetched_at)."""
     df = spark.read.schema(STORE_SCHEMA).option("basePath", path).parquet(path)
     return df.select("symbol", "ts", "open", "high", "low", "close", "volume", "fetched_at")
+
+
+def current_store(spark: SparkSession, store: str) -> DataFrame:
+    """Published bars that belong to each symbol's latest request in the store's manifest.
+
+    A request none of whose rows survive leaves the symbol's older partition in
+    place; its rows are not part of the store any more.
+    """
+    done = spark.read.parquet(f"{store}/_manifest").groupBy("symbol").agg(F.max("fetched_at").alias("fetched_at"))
+    bars = read_store(spark, f"{store}/bars")
+    return bars.join(done, ["symbol", "fetched_at"], "left_semi").select(*bars.columns)

@@ -21,6 +21,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from barwise.functions.phases import DEFAULT_CUTOFFS, Cutoffs
 from barwise.functions.times import bar_seconds, clock
+from barwise.functions.prices import tick_decimals
 from barwise.operators import recurrences as R
 
 STATE_SCHEMA = "blob string"
@@ -123,8 +124,7 @@ SIGNAL_OUTPUT = (
 
 
 def _round_tick(x: float, tick: float) -> float:
-    decimals = max(0, len(f"{tick:.10f}".rstrip("0").split(".")[1]))
-    return round(round(x / tick) * tick, decimals)
+    return round(round(x / tick) * tick, tick_decimals(tick))
 
 
 def stream_orb_signals(

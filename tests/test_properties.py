@@ -219,7 +219,7 @@ def test_bar_files_give_symbol_and_grain_from_names(spark, tmp_path):
     (tmp_path / "M&M.csv").write_text(header + "2024-01-05 09:20:00,1,2,0.5,1.5,7\nbad,1,1,1,1,1\n")
     got = {(r["symbol"], r["grain"], r["ts_ok"]) for r in files.read_bars_csv(spark, str(tmp_path)).collect()}
     assert got == {
-        ("SBIN", "1 min", True), ("NIFTY24JANFUT", "1 day", True), ("M&M", "5 mins", True), ("M&M", "5 mins", False)
+        ("SBIN", "5 mins", True), ("NIFTY24JANFUT", "1 day", True), ("M&M", "5 mins", True), ("M&M", "5 mins", False)
     }
 
 
@@ -286,7 +286,7 @@ def test_store_refresh_resumes_without_loss_or_repeats(spark):
     refresh_store(records, watch, store)
     refresh_store(records, watch, store)
     expected = duck(root).execute(jobs.reference_sql("bar_collection_run")).fetchdf()
-    assert_same_rows(files.read_store(spark, f"{store}/bars"), expected)
+    assert_same_rows(files.current_store(spark, store), expected)
     manifest = spark.read.parquet(f"{store}/_manifest")
     assert manifest.count() == manifest.distinct().count()
 
