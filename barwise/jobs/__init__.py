@@ -31,6 +31,7 @@ JOB_MODULES = (
     "barwise.jobs.instruments",
     "barwise.jobs.orders",
     "barwise.jobs.runs",
+    "barwise.jobs.reports",
 )
 
 
