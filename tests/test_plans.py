@@ -18,7 +18,7 @@ JOBS = {
 # Jobs whose results need an ordered per-symbol recurrence in Python.
 RECURRENCES = {
     "ema", "wilder_average", "atr", "supertrend", "prior_day_context", "session_true_range", "atr_consumed_gate",
-    "multi_timeframe_trend", "orb_entries", "plain_signals", "trend_signals", "orb_trend_entries", "orb_trend_exits",
+    "multi_timeframe_trend", "orb_entries", "plain_signals", "trend_signals", "orb_trend_entries", "orb_trend_exits", "orb_trend_exits_with_positions",
 }
 BAR_JOBS = {"drop_zero_volume", "closed_bars", "session_bars", "bar_history", "resample_bars", "latest_bars", "daily_bars",
             "sma", "rolling_stddev", "true_range", "opening_range", "orb_breakouts", "orb_exits", "label_session_phase"}
