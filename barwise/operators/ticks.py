@@ -10,7 +10,7 @@ not by tick count.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barwise.functions.times import bucket_start
@@ -51,9 +51,61 @@ def ticks_to_bars(ticks: DataFrame, seconds: int = 5) -> DataFrame:
     )
 
 
-def _last_price(field: int):
-    """Latest (ts, seq, price) of one field within an aggregate group."""
-    return F.max(F.when(F.col("field") == field, F.struct("ts", "seq", "price")))
+def _bar(value: str) -> list[Column]:
+    """First, highest, lowest and last non-null ``value`` of a group by (ts, seq)."""
+    at = F.when(F.col(value).isNotNull(), F.struct("ts", "seq"))
+    return [
+        F.min_by(value, at).alias(f"{value}_open"),
+        F.max(value).alias(f"{value}_high"),
+        F.min(value).alias(f"{value}_low"),
+        F.max_by(value, at).alias(f"{value}_close"),
+    ]
+
+
+def midpoint_buckets(quote_ticks: DataFrame, seconds: int, bid_field: int = 1, ask_field: int = 2) -> DataFrame:
+    """Summary of each (symbol, bucket) of quote ticks, which :func:`complete_midpoints` turns into a bar.
+
+    ``mid_*`` describe the mids once the bucket has seen both sides.  Ticks
+    before that have one side only; ``lone_*`` describe their prices.  ``bid``
+    and ``ask`` are the last ones of the bucket.
+    """
+    quotes = quote_ticks.filter(F.col("field").isin(bid_field, ask_field) & (F.col("price") > 0))
+    upto = Window.partitionBy("symbol", "_bucket").orderBy("ts", "seq").rowsBetween(Window.unboundedPreceding, 0)
+    side = lambda field: F.last(F.when(F.col("field") == field, F.col("price")), ignorenulls=True).over(upto)
+    quotes = _by_bucket(quotes, seconds).select(
+        "symbol", "_bucket", "ts", "seq", side(bid_field).alias("bid"), side(ask_field).alias("ask")
+    )
+    quotes = quotes.withColumn("mid", (F.col("bid") + F.col("ask")) / 2)
+    quotes = quotes.withColumn("lone", F.when(F.col("mid").isNull(), F.coalesce("bid", "ask")))
+    order = F.struct("ts", "seq")
+    return quotes.groupBy("symbol", "_bucket").agg(
+        *_bar("mid"),
+        *_bar("lone"),
+        F.bool_or(F.col("lone").isNotNull() & F.col("bid").isNotNull()).alias("lone_is_bid"),
+        F.max_by("bid", order).alias("bid"),
+        F.max_by("ask", order).alias("ask"),
+    ).withColumnRenamed("_bucket", "ts")
+
+
+def complete_midpoints(buckets: DataFrame) -> DataFrame:
+    """Midpoint bars from bucket summaries, with the latest bid and ask carried over from earlier buckets.
+
+    The mids of lone prices take the other side from before the bucket.
+    Rounding keeps order, so the mid of the highest lone price is the highest
+    of their mids.
+    """
+    before = Window.partitionBy("symbol").orderBy("ts").rowsBetween(Window.unboundedPreceding, -1)
+    carried = buckets.withColumns({f"before_{c}": F.last(c, ignorenulls=True).over(before) for c in ("bid", "ask")})
+    other = F.when(F.col("lone_is_bid"), F.col("before_ask")).otherwise(F.col("before_bid"))
+    lone = {part: (F.col(f"lone_{part}") + other) / 2 for part in ("open", "high", "low", "close")}
+    return carried.select(
+        "symbol",
+        "ts",
+        F.coalesce(lone["open"], "mid_open").alias("open"),
+        F.greatest(lone["high"], "mid_high").alias("high"),
+        F.least(lone["low"], "mid_low").alias("low"),
+        F.coalesce("mid_close", lone["close"]).alias("close"),
+    ).filter(F.col("open").isNotNull())
 
 
 def midpoint_bars(quote_ticks: DataFrame, seconds: int = 60, bid_field: int = 1, ask_field: int = 2) -> DataFrame:
@@ -63,59 +115,11 @@ def midpoint_bars(quote_ticks: DataFrame, seconds: int = 60, bid_field: int = 1,
     such prices up to and including it (across buckets and sessions), and the
     mid is their mean once both exist.  Bars hold the first, highest, lowest
     and last mid by (ts, seq) of each bucket; there is no volume.
-    """
-    quotes = quote_ticks.filter(F.col("field").isin(bid_field, ask_field) & (F.col("price") > 0))
-    quotes = _by_bucket(quotes, seconds)
 
-    # Latest bid and ask of each bucket, then the latest of all earlier
-    # buckets, carried forward over the per-bucket summary.
-    per_bucket = quotes.groupBy("symbol", "_bucket").agg(
-        _last_price(bid_field).price.alias("_bucket_bid"),
-        _last_price(ask_field).price.alias("_bucket_ask"),
-    )
-    before = Window.partitionBy("symbol").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    carry = per_bucket.select(
-        "symbol",
-        "_bucket",
-        F.last("_bucket_bid", ignorenulls=True).over(before).alias("_carry_bid"),
-        F.last("_bucket_ask", ignorenulls=True).over(before).alias("_carry_ask"),
-    )
-
-    within = (
-        Window.partitionBy("symbol", "_bucket").orderBy("ts", "seq").rowsBetween(Window.unboundedPreceding, 0)
-    )
-    local = quotes.select(
-        "symbol",
-        "_bucket",
-        "ts",
-        "seq",
-        F.last(F.when(F.col("field") == bid_field, F.col("price")), ignorenulls=True).over(within).alias("_bid"),
-        F.last(F.when(F.col("field") == ask_field, F.col("price")), ignorenulls=True).over(within).alias("_ask"),
-    )
-    mids = (
-        local.join(carry, ["symbol", "_bucket"], "left")
-        .select(
-            "symbol",
-            "_bucket",
-            "ts",
-            "seq",
-            (
-                (F.coalesce("_bid", "_carry_bid") + F.coalesce("_ask", "_carry_ask")) / 2
-            ).alias("mid"),
-        )
-        .filter(F.col("mid").isNotNull())
-    )
-    order = F.struct("ts", "seq")
-    return (
-        mids.groupBy("symbol", "_bucket")
-        .agg(
-            F.min_by("mid", order).alias("open"),
-            F.max("mid").alias("high"),
-            F.min("mid").alias("low"),
-            F.max_by("mid", order).alias("close"),
-        )
-        .select("symbol", F.col("_bucket").alias("ts"), "open", "high", "low", "close")
-    )
+    Ticks are read and shuffled once; only the bucket summaries are scanned
+    per symbol.
+    """
+    return complete_midpoints(midpoint_buckets(quote_ticks, seconds, bid_field, ask_field))
 
 
 QUOTE_BASIS = {"bid": 1, "ask": 2}
