@@ -232,43 +232,31 @@ def bar_quality_report(records: DataFrame, formats=ALL_FORMATS) -> DataFrame:
     rows, requests (distinct fetch times), bad_dates, zero/null/negative
     volume, null_open, repeated (rows minus distinct rows) and revised_bars
     (parsed bar starts with more than one distinct OHLCV across requests).
-    Everything derives from one shuffle that groups identical rows.
+    Rows are read once and meet by request, which tells repeats and requests;
+    counts are then added up by bar, which tells revisions, and by symbol.
     """
-    cols = records.columns
-    copies = records.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    copies = with_ts(copies, "date", formats)
+    request = ["symbol", "bar_size", "fetched_at"]
+    copies = records.repartition(*request).groupBy(*records.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    first = F.row_number().over(Window.partitionBy(*request).orderBy("date")) == 1
+    copies = with_ts(copies.withColumn("_first", first), "date", formats)
 
     def n(cond: Column) -> Column:
-        return F.sum(F.when(cond, F.col("_copies")).otherwise(0)).cast("bigint")
-
-    counts = copies.groupBy("symbol", "bar_size").agg(
-        F.sum("_copies").cast("bigint").alias("rows"),
-        F.count_distinct("fetched_at").alias("requests"),
-        n(F.col("ts").isNull()).alias("bad_dates"),
-        n(F.col("volume") == 0).alias("zero_volume"),
-        n(F.col("volume").isNull()).alias("null_volume"),
-        n(F.col("volume") < 0).alias("negative_volume"),
-        n(F.col("open").isNull()).alias("null_open"),
-        (F.sum("_copies") - F.count(F.lit(1))).cast("bigint").alias("repeated"),
-    )
-    versions = (
-        copies.filter(F.col("ts").isNotNull())
-        .select("symbol", "bar_size", "ts", *OHLCV)
-        .distinct()
-        .groupBy("symbol", "bar_size", "ts")
-        .count()
-        .filter(F.col("count") > 1)
-        .groupBy("symbol", "bar_size")
-        .agg(F.count(F.lit(1)).alias("revised_bars"))
-    )
-    return (
-        counts.join(versions, ["symbol", "bar_size"], "left")
-        .withColumn("revised_bars", F.coalesce(F.col("revised_bars"), F.lit(0)).cast("bigint"))
-        .select(
-            "symbol", "bar_size", "rows", "requests", "bad_dates", "zero_volume", "null_volume",
-            "negative_volume", "null_open", "repeated", "revised_bars",
-        )
-    )
+        return F.sum(F.when(cond, F.col("_copies")).otherwise(0))
+
+    values = F.struct(*OHLCV)
+    counts = {
+        "rows": F.sum("_copies"),
+        "requests": F.count_if("_first"),
+        "bad_dates": n(F.col("ts").isNull()),
+        "zero_volume": n(F.col("volume") == 0),
+        "null_volume": n(F.col("volume").isNull()),
+        "negative_volume": n(F.col("volume") < 0),
+        "null_open": n(F.col("open").isNull()),
+        "repeated": F.sum(F.col("_copies") - 1),
+        "revised_bars": (F.col("ts").isNotNull() & ~F.min(values).eqNullSafe(F.max(values))).cast("int"),
+    }
+    by_bar = copies.groupBy("symbol", "bar_size", "ts").agg(*[count.alias(name) for name, count in counts.items()])
+    return by_bar.groupBy("symbol", "bar_size").agg(*[F.sum(name).cast("bigint").alias(name) for name in counts])
 
 
 def newest_request(records: DataFrame, bar_size: str = INTRADAY) -> DataFrame:

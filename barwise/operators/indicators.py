@@ -2,17 +2,19 @@
 
 Frames count rows, not time.  Rolling statistics and true range are window
 functions evaluated in the JVM.  The path-dependent ones (exponential
-averages, ATR, SuperTrend) run the shared step functions of
-``barwise.operators.recurrences`` once per symbol in a grouped pandas stage.
+averages, ATR, SuperTrend) read each symbol's rows in order, batch by batch,
+through the classes of ``barwise.operators.recurrences``.
 
-A symbol's group is its de-duplicated bar history, which grows with calendar
-time (75 five-minute bars a day), not with the size of the raw tables: ten
-years is about 190,000 rows.  Select only the needed columns before these
+One task reads a symbol's de-duplicated bar history, which grows with calendar
+time (75 five-minute bars a day), not with the size of the raw tables, and it
+holds one batch at a time.  Select only the needed columns before these
 operators; filter dates *after* them, since the seed depends on the start.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -54,19 +56,24 @@ def true_range(bars: DataFrame, target: str = "tr", key: str = "symbol", order:
     return bars.withColumn(target, tr)
 
 
-def _per_symbol(df: DataFrame, key: str, order: str, new_fields: list[T.StructField], compute) -> DataFrame:
-    """Run ``compute(pdf) -> dict of new columns`` on each symbol's rows sorted by ``order``."""
-    schema = T.StructType(list(df.schema.fields) + new_fields)
-    names = [f.name for f in new_fields]
+def per_symbol(
+    df: DataFrame, key: str, order: str, new_fields: list[T.StructField], start: Callable[[], Callable[[pd.DataFrame], dict]]
+) -> DataFrame:
+    """Adds columns that depend on a symbol's earlier rows, read in ``order`` one Arrow batch at a time.
 
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(order, kind="mergesort").reset_index(drop=True)
-        cols = compute(pdf)
-        for name in names:
-            pdf[name] = cols[name]
-        return pdf
+    ``start()`` gives a fresh function for each symbol.  It takes the next rows,
+    returns the new columns and remembers what later rows need, so memory
+    doesn't grow with a symbol's history.
+    """
 
-    return df.groupBy(key).applyInPandas(run, schema)
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        step = start()
+        for pdf in batches:
+            yield pdf.assign(**step(pdf))
+
+    schema = T.StructType(list(df.schema.fields) + new_fields)
+    # Spark keeps this order, as it begins with the grouping key.
+    return df.repartition(key).sortWithinPartitions(key, order).groupBy(key).applyInPandas(run, schema)
 
 
 def _seeded(df: DataFrame, base: str, target: str, period: int, alpha: float, key: str, order: str, method: str = "sequential") -> DataFrame:
@@ -75,10 +82,11 @@ def _seeded(df: DataFrame, base: str, target: str, period: int, alpha: float, ke
 
         return seeded_average_blocks(df, base, target, period, alpha, key, order)
 
-    def compute(pdf):
-        return {target: R.seeded_average(pdf[base].to_numpy(dtype="float64", na_value=np.nan), period, alpha)}
+    def start():
+        average = R.SeededAverage(period, alpha)
+        return lambda pdf: {target: average(_floats(pdf, base))}
 
-    return _per_symbol(df, key, order, [T.StructField(target, T.DoubleType())], compute)
+    return per_symbol(df, key, order, [T.StructField(target, T.DoubleType())], start)
 
 
 def ema(df: DataFrame, base: str = "close", target: str = "ema", period: int = 14, key: str = "symbol", order: str = "ts", method: str = "sequential") -> DataFrame:
@@ -114,12 +122,16 @@ def atr(bars: DataFrame, period: int = 14, key: str = "symbol", order: str = "ts
         T.StructField("tr", T.DoubleType()), T.StructField("atr", T.DoubleType())
     ]
 
-    def compute(pdf):
-        given = _floats(pdf, "tr") if has_tr else None
-        tr, avg = R.atr_series(_floats(pdf, "high"), _floats(pdf, "low"), _floats(pdf, "close"), period, given)
-        return {"tr": tr, "atr": avg}
+    def start():
+        step = R.AverageTrueRange(period)
+
+        def compute(pdf: pd.DataFrame) -> dict:
+            found = step(*(_floats(pdf, c) for c in ("high", "low", "close")), _floats(pdf, "tr") if has_tr else None)
+            return {"atr": found["atr"]} if has_tr else found
+
+        return compute
 
-    return _per_symbol(bars, key, order, fields, compute)
+    return per_symbol(bars, key, order, fields, start)
 
 
 def supertrend(bars: DataFrame, period: int = 14, multiplier: float = 2.0, key: str = "symbol", order: str = "ts") -> DataFrame:
@@ -138,10 +150,8 @@ def supertrend(bars: DataFrame, period: int = 14, multiplier: float = 2.0, key:
     ]
     src = bars.drop(*[f.name for f in fields if f.name in bars.columns])
 
-    def compute(pdf):
-        tr, a, up, lo, line, direction = R.supertrend_series(
-            _floats(pdf, "high"), _floats(pdf, "low"), _floats(pdf, "close"), period, multiplier
-        )
-        return {"tr": tr, "atr": a, "upper": up, "lower": lo, "st": line, "direction": direction}
+    def start():
+        step = R.SuperTrend(period, multiplier)
+        return lambda pdf: step(*(_floats(pdf, c) for c in ("high", "low", "close")))
 
-    return _per_symbol(src, key, order, fields, compute)
+    return per_symbol(src, key, order, fields, start)

@@ -321,21 +321,19 @@ def futures_chain(contracts: DataFrame) -> DataFrame:
     return fut.withColumn("prev_expiry", F.lag("expiry").over(w))
 
 
-def front_contract(days: DataFrame, contracts: DataFrame, first_day, last_day) -> DataFrame:
+def front_contract(days: DataFrame, contracts: DataFrame) -> DataFrame:
     """Front futures contract of every root on every day of ``days``.
 
     Each contract's front-month days (after the previous expiry, up to its
-    own, clipped to [first_day, last_day]) are exploded, so days are matched
-    by an equi-join.  The exploded rows are bounded by roots x calendar days.
+    own, clipped to the first and last of ``days``) are exploded, so days are
+    matched by an equi-join.  The exploded rows are bounded by roots x calendar
+    days.
     """
-    chain = futures_chain(contracts)
-    lo = F.coalesce(F.date_add("prev_expiry", 1), F.lit(first_day).cast("date"))
-    lo = F.greatest(lo, F.lit(first_day).cast("date"))
-    hi = F.least(F.col("expiry"), F.lit(last_day).cast("date"))
-    spans = chain.filter(lo <= hi).select(
-        "root", "local_symbol", "multiplier", "con_id", "expiry", F.explode(F.sequence(lo, hi)).alias("day")
-    )
-    return spans.join(days.select("day").distinct(), "day", "inner").select(
+    days = days.select("day").distinct()
+    asked = days.agg(F.struct(F.min("day").alias("first"), F.max("day").alias("last"))).scalar()
+    lo = F.greatest(F.coalesce(F.date_add("prev_expiry", 1), asked["first"]), asked["first"])
+    spans = futures_chain(contracts).withColumns({"lo": lo, "hi": F.least("expiry", asked["last"])}).filter("lo <= hi")
+    return spans.withColumn("day", F.explode(F.sequence("lo", "hi"))).join(days, "day").select(
         "root", "day", "local_symbol", "multiplier", "con_id", "expiry"
     )
 

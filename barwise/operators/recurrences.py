@@ -1,9 +1,9 @@
 """Step functions of the sequential indicators.
 
 Exponential averages, ATR and SuperTrend depend on their whole path, so they
-are evaluated in order, one symbol at a time.  The same step functions serve
-batch (grouped pandas), the provisional multi-timeframe trend and streaming
-state, so all three give identical numbers.
+are evaluated in order, one symbol at a time.  A symbol's rows come in batches,
+and each class keeps what the next batch needs.  Batch jobs, the provisional
+multi-timeframe trend and streaming state share the SuperTrend step.
 
 Conventions (rows numbered from 0 within a symbol, ``n`` the period):
 
@@ -18,32 +18,37 @@ Conventions (rows numbered from 0 within a symbol, ``n`` the period):
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
+import pandas as pd
 
 
-def seeded_average(values: np.ndarray, period: int, alpha: float) -> np.ndarray:
-    """Mean-seeded exponential average of ``values`` (nulls as NaN are skipped)."""
-    out = np.full(len(values), np.nan)
-    count = 0
-    total = 0.0
-    avg = 0.0
-    for i, x in enumerate(values.tolist()):
-        if x is None or math.isnan(x):
-            continue
-        if count < period - 1:
-            total += x
-            out[i] = 0.0
-        elif count == period - 1:
-            total += x
-            avg = total / period
-            out[i] = avg
-        else:
-            avg = (1 - alpha) * avg + alpha * x
-            out[i] = avg
-        count += 1
-    return out
+class SeededAverage:
+    """Mean-seeded exponential average over values that come in several batches (NaN is skipped)."""
+
+    def __init__(self, period: int, alpha: float):
+        self.period = period
+        self.alpha = alpha
+        self.count = 0
+        self.total = 0.0
+        self.last = 0.0
+
+    def __call__(self, values: np.ndarray) -> np.ndarray:
+        known = ~np.isnan(values)
+        found = values[known]
+        out = np.zeros(len(found))
+        seed = min(len(found), max(0, self.period - self.count))
+        if seed:
+            self.total = sum(found[:seed].tolist(), self.total)
+            if self.count + seed == self.period:
+                self.last = out[seed - 1] = self.total / self.period
+        if seed < len(found):
+            chain = pd.Series(np.append(self.last, found[seed:])).ewm(alpha=self.alpha, adjust=False).mean().to_numpy()
+            out[seed:] = chain[1:]
+            self.last = chain[-1]
+        self.count += len(found)
+        averages = np.full(len(values), np.nan)
+        averages[known] = out
+        return averages
 
 
 def ema_alpha(period: int) -> float:
@@ -87,18 +92,6 @@ class TrendStep:
         self.state = state
 
 
-def true_range(high: float, low: float, prev_close: float | None) -> float:
-    if prev_close is None:
-        return high - low
-    return max(high - low, abs(high - prev_close), abs(low - prev_close))
-
-
-def direction_of(close: float, line: float) -> str | None:
-    if line <= 0:
-        return None
-    return "down" if close < line else "up"
-
-
 def trend_step(state: TrendState, high: float, low: float, close: float, period: int, multiplier: float) -> TrendStep:
     """Apply one bar to ``state`` and return the outputs with the new state.
 
@@ -137,44 +130,41 @@ def trend_step(state: TrendState, high: float, low: float, close: float, period:
     return TrendStep(tr, atr, upper, lower, line, direction, new)
 
 
-def _missing(*xs) -> bool:
-    return any(x is None or (isinstance(x, float) and math.isnan(x)) for x in xs)
+class SuperTrend:
+    """ATR bands, SuperTrend line and direction over bars that come in several batches."""
 
+    def __init__(self, period: int, multiplier: float):
+        self.period = period
+        self.multiplier = multiplier
+        self.state = TrendState()
 
-def supertrend_series(high, low, close, period: int, multiplier: float):
-    """tr, atr, upper, lower, line and direction for one ordered series."""
-    n = len(close)
-    tr = np.full(n, np.nan)
-    atr = np.full(n, np.nan)
-    upper = np.full(n, np.nan)
-    lower = np.full(n, np.nan)
-    line = np.full(n, np.nan)
-    direction: list[str | None] = [None] * n
-    state = TrendState()
-    for i, (h, lo, c) in enumerate(zip(high.tolist(), low.tolist(), close.tolist())):
-        if _missing(h, lo, c):
-            continue
-        step = trend_step(state, h, lo, c, period, multiplier)
-        state = step.state
-        tr[i], atr[i], upper[i], lower[i], line[i] = step.tr, step.atr, step.upper, step.lower, step.line
-        direction[i] = step.direction
-    return tr, atr, upper, lower, line, direction
+    def __call__(self, high: np.ndarray, low: np.ndarray, close: np.ndarray) -> dict[str, np.ndarray | list]:
+        numbers = np.full((5, len(close)), np.nan)
+        direction: list[str | None] = [None] * len(close)
+        for i in np.flatnonzero(~np.isnan(high + low + close)).tolist():
+            step = trend_step(self.state, float(high[i]), float(low[i]), float(close[i]), self.period, self.multiplier)
+            self.state = step.state
+            numbers[:, i] = step.tr, step.atr, step.upper, step.lower, step.line
+            direction[i] = step.direction
+        return dict(zip(("tr", "atr", "upper", "lower", "st"), numbers)) | {"direction": direction}
 
 
-def atr_series(high, low, close, period: int, tr_given=None):
-    """True range and mean-seeded Wilder ATR for one ordered series.
+class AverageTrueRange:
+    """True range and its Wilder average over bars that come in several batches; a given true range is kept."""
 
-    An existing true-range column is reused when given.
-    """
-    n = len(close)
-    tr = np.full(n, np.nan)
-    prev = None
-    for i, (h, lo, c) in enumerate(zip(high.tolist(), low.tolist(), close.tolist())):
-        if _missing(h, lo, c):
-            continue
-        tr[i] = true_range(h, lo, prev) if tr_given is None else tr_given[i]
-        prev = c
-    return tr, seeded_average(tr, period, wilder_alpha(period))
+    def __init__(self, period: int):
+        self.average = SeededAverage(period, wilder_alpha(period))
+        self.close = np.nan
+
+    def __call__(self, high: np.ndarray, low: np.ndarray, close: np.ndarray, given: np.ndarray | None = None) -> dict[str, np.ndarray]:
+        known = ~np.isnan(high + low + close)
+        tr = np.full(len(close), np.nan)
+        if known.any():
+            before = np.append(self.close, close[known])
+            self.close, before = before[-1], before[:-1]
+            gaps = np.fmax(np.abs(high[known] - before), np.abs(low[known] - before))
+            tr[known] = np.fmax(high[known] - low[known], gaps) if given is None else given[known]
+        return {"tr": tr, "atr": self.average(tr)}
 
 
 class ProvisionalTrend:
@@ -209,30 +199,21 @@ class ProvisionalTrend:
         return step
 
 
-def state_to_list(s: TrendState) -> list:
-    return [s.count, s.tr_sum, s.atr, s.prev_close, s.upper, s.lower, s.line]
-
-
-def state_from_list(v: list) -> TrendState:
-    return TrendState(int(v[0]), v[1], v[2], v[3], v[4], v[5], v[6])
+#: Columns of one tracker in streaming state; the arrays hold a :class:`TrendState` in the order of its slots.
+TRACKER_STATE = "struct<bucket: long, run_high: double, run_low: double, committed: array<double>, pending: array<double>>"
 
 
-def tracker_to_dict(t: ProvisionalTrend) -> dict:
-    """Plain-data form of a tracker, for streaming state."""
-    return {
-        "committed": state_to_list(t.committed),
-        "bucket": t.bucket,
-        "run_high": t.run_high,
-        "run_low": t.run_low,
-        "pending": None if t.pending is None else state_to_list(t.pending),
-    }
+def tracker_to_row(t: ProvisionalTrend) -> tuple:
+    """The tracker as a value of ``TRACKER_STATE``."""
+    committed, pending = (
+        None if s is None else [None if (x := getattr(s, name)) is None else float(x) for name in TrendState.__slots__]
+        for s in (t.committed, t.pending)
+    )
+    return t.bucket, t.run_high, t.run_low, committed, pending
 
 
-def tracker_from_dict(d: dict, period: int, multiplier: float) -> ProvisionalTrend:
+def tracker_from_row(row: tuple, period: int, multiplier: float) -> ProvisionalTrend:
     t = ProvisionalTrend(period, multiplier)
-    t.committed = state_from_list(d["committed"])
-    t.bucket = d["bucket"]
-    t.run_high = d["run_high"]
-    t.run_low = d["run_low"]
-    t.pending = None if d["pending"] is None else state_from_list(d["pending"])
+    t.bucket, t.run_high, t.run_low, committed, pending = row
+    t.committed, t.pending = (s and TrendState(int(s[0]), *s[1:]) for s in (committed, pending))
     return t

@@ -10,12 +10,13 @@ joining to the previous bucket would be stale.
 
 from __future__ import annotations
 
-import numpy as np
+from collections.abc import Callable
+
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from barwise.operators.indicators import _per_symbol
+from barwise.operators.indicators import per_symbol
 from barwise.operators.recurrences import ProvisionalTrend
 
 DEFAULT_MINUTES = (5, 15, 30)
@@ -29,25 +30,22 @@ def trend_columns(minutes=DEFAULT_MINUTES) -> list[T.StructField]:
     return fields
 
 
-def provisional_trends(pdf: pd.DataFrame, minutes, period: int, multiplier: float) -> dict:
-    """Provisional line and direction per timeframe for one symbol's ordered bars."""
-    out = {}
-    ts = pd.to_datetime(pdf["ts"])
-    high = pdf["high"].to_numpy(dtype="float64").tolist()
-    low = pdf["low"].to_numpy(dtype="float64").tolist()
-    close = pdf["close"].to_numpy(dtype="float64").tolist()
-    for m in minutes:
-        buckets = ts.dt.floor(f"{m}min").tolist()
-        tracker = ProvisionalTrend(period, multiplier)
-        line = np.full(len(pdf), np.nan)
-        direction = [None] * len(pdf)
-        for i, (b, h, lo, c) in enumerate(zip(buckets, high, low, close)):
-            step = tracker.update(b, h, lo, c)
-            line[i] = step.line
-            direction[i] = step.direction
-        out[f"st_{m}"] = line
-        out[f"trend_{m}"] = direction
-    return out
+def provisional_trends(minutes, period: int, multiplier: float) -> Callable[[pd.DataFrame], dict]:
+    """A function that gives line and direction per timeframe for the next bars of one symbol."""
+    trackers = {m: ProvisionalTrend(period, multiplier) for m in minutes}
+
+    def compute(pdf: pd.DataFrame) -> dict:
+        out = {}
+        ts = pd.to_datetime(pdf["ts"])
+        high, low, close = (pdf[c].to_numpy(dtype="float64").tolist() for c in ("high", "low", "close"))
+        for m, tracker in trackers.items():
+            buckets = ts.dt.floor(f"{m}min").tolist()
+            steps = [tracker.update(*bar) for bar in zip(buckets, high, low, close)]
+            out[f"st_{m}"] = [step.line for step in steps]
+            out[f"trend_{m}"] = [step.direction for step in steps]
+        return out
+
+    return compute
 
 
 def multi_timeframe_trend(
@@ -61,7 +59,4 @@ def multi_timeframe_trend(
     """
     src = bars.select("symbol", "ts", "session", "high", "low", "close")
 
-    def compute(pdf):
-        return provisional_trends(pdf, minutes, period, multiplier)
-
-    return _per_symbol(src, "symbol", "ts", trend_columns(minutes), compute)
+    return per_symbol(src, "symbol", "ts", trend_columns(minutes), lambda: provisional_trends(minutes, period, multiplier))

@@ -10,7 +10,6 @@ result.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterator
 
 import pandas as pd
@@ -24,7 +23,6 @@ from barwise.functions.times import bar_seconds, clock
 from barwise.functions.prices import tick_decimals
 from barwise.operators import recurrences as R
 
-STATE_SCHEMA = "blob string"
 TREND_MINUTES = (5, 15, 30)
 
 
@@ -32,15 +30,23 @@ def _ms(ts) -> int:
     return int(pd.Timestamp(ts).value // 1_000_000)
 
 
-def _ready(pending: list, watermark_ms: int) -> tuple[list, list]:
-    """Split buffered rows into those the watermark has passed (sorted by time) and the rest."""
-    done = sorted((r for r in pending if r[0] <= watermark_ms), key=lambda r: r[0])
-    rest = [r for r in pending if r[0] > watermark_ms]
-    return done, rest
+def _number(x) -> float | None:
+    return None if pd.isna(x) else float(x)
 
 
-def _save(state: GroupState, blob: dict, rest: list, watermark_ms: int) -> None:
-    state.update((json.dumps(blob),))
+def _ready(waiting: list[tuple], last: int | None, watermark_ms: int) -> tuple[list[tuple], list[tuple]]:
+    """Splits waiting bars into those the watermark has passed, in time order, and the rest.
+
+    Bars start with their time.  Those not after ``last`` are copies of bars
+    already applied, or came too late.
+    """
+    done = sorted((r for r in waiting if r[0] <= watermark_ms and (last is None or r[0] > last)), key=lambda r: r[0])
+    return [r for i, r in enumerate(done) if i == 0 or r[0] > done[i - 1][0]], [r for r in waiting if r[0] > watermark_ms]
+
+
+def _save(state: GroupState, values: tuple, rest: list[tuple], watermark_ms: int) -> None:
+    """Stores the values and the bars still waiting, and asks to be called when the first of them is due."""
+    state.update((*values, rest))
     if rest:
         state.setTimeoutTimestamp(max(min(r[0] for r in rest), watermark_ms + 1))
 
@@ -55,6 +61,10 @@ TREND_OUTPUT = (
     "symbol string, ts timestamp_ntz, session date, high double, low double, close double, atr double, "
     + ", ".join(f"st_{m} double, trend_{m} string" for m in TREND_MINUTES)
 )
+TREND_STATE = (
+    f"last long, trackers array<{R.TRACKER_STATE}>, "
+    "waiting array<struct<ms: long, session: string, high: double, low: double, close: double>>"
+)
 
 
 def stream_trends(
@@ -74,40 +84,36 @@ def stream_trends(
     minutes = TREND_MINUTES
 
     def step(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        blob = json.loads(state.get[0]) if state.exists else {"last": None, "pending": [], "trackers": None}
+        last, trackers, waiting = state.get if state.exists else (None, None, [])
+        waiting = [tuple(r) for r in waiting]
         for pdf in frames:
             for ts, session, h, lo, c in zip(pdf["ts"], pdf["session"], pdf["high"], pdf["low"], pdf["close"]):
-                blob["pending"].append([_ms(ts), str(session), float(h), float(lo), float(c)])
+                waiting.append((_ms(ts), str(session), float(h), float(lo), float(c)))
         wm = state.getCurrentWatermarkMs()
-        ready, rest = _ready(blob["pending"], wm)
-        if blob["trackers"] is None:
-            trackers = {m: R.ProvisionalTrend(period, multiplier) for m in minutes}
+        ready, rest = _ready(waiting, last, wm)
+        if trackers is None:
+            trackers = [R.ProvisionalTrend(period, multiplier) for _ in minutes]
         else:
-            trackers = {int(m): R.tracker_from_dict(d, period, multiplier) for m, d in blob["trackers"].items()}
+            trackers = [R.tracker_from_row(t, period, multiplier) for t in trackers]
         out = []
         for ms, session, h, lo, c in ready:
-            if blob["last"] is not None and ms <= blob["last"]:
-                continue
             row = {"symbol": key[0], "ts": pd.Timestamp(ms, unit="ms"), "session": pd.Timestamp(session).date(),
                    "high": h, "low": lo, "close": c}
-            for m in minutes:
-                bucket = ms // (m * 60_000)
-                st = trackers[m].update(bucket, h, lo, c)
+            for m, tracker in zip(minutes, trackers):
+                st = tracker.update(ms // (m * 60_000), h, lo, c)
                 row[f"st_{m}"] = st.line
                 row[f"trend_{m}"] = st.direction
                 if m == minutes[0]:
                     row["atr"] = st.atr
-            blob["last"] = ms
+            last = ms
             out.append(row)
-        blob["pending"] = rest
-        blob["trackers"] = {str(m): R.tracker_to_dict(t) for m, t in trackers.items()}
-        _save(state, blob, rest, wm)
+        _save(state, (last, [R.tracker_to_row(t) for t in trackers]), rest, wm)
         if out:
             yield pd.DataFrame(out)
 
     src = _timed(bars.select("symbol", "ts", "session", "high", "low", "close"), lateness)
     out = src.groupBy("symbol").applyInPandasWithState(
-        step, TREND_OUTPUT, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
+        step, TREND_OUTPUT, TREND_STATE, "append", GroupStateTimeout.EventTimeTimeout
     )
     writer = out.writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint)
     if trigger:
@@ -121,6 +127,11 @@ SIGNAL_OUTPUT = (
     "symbol string, session date, event string, ts timestamp_ntz, side string, price double, "
     "stop double, quantity bigint, reason string"
 )
+SIGNAL_STATE = (
+    "last long, session string, phase string, side string, or_high double, or_low double, high double, low double, "
+    "waiting array<struct<ms: long, session: string, high: double, low: double, close: double, prior_close: double, "
+    "prior_atr: double, trend_5: string, trend_15: string, trend_30: string>>"
+)
 
 
 def _round_tick(x: float, tick: float) -> float:
@@ -163,72 +174,62 @@ def stream_orb_signals(
     day_ms = 86_400_000
 
     def step(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        blob = json.loads(state.get[0]) if state.exists else {
-            "session": None, "phase": "waiting", "last": None, "pending": [], "or": None, "hi": None, "lo": None,
-            "entry": None,
-        }
+        *seen, waiting = state.get if state.exists else (None,) * 8 + ([],)
+        last, day, phase, entered, or_high, or_low, top, bottom = seen
+        waiting = [tuple(r) for r in waiting]
         for pdf in frames:
             cols = [pdf["ts"], pdf["session"], pdf["high"], pdf["low"], pdf["close"], pdf["prior_close"], pdf["prior_atr"]]
             cols += [pdf[f"trend_{m}"] for m in TREND_MINUTES] if trend else [[None] * len(pdf)] * 3
             for ts, sess, h, lo, c, pc, pa, t5, t15, t30 in zip(*cols):
-                pc = None if pd.isna(pc) else float(pc)
-                pa = None if pd.isna(pa) else float(pa)
-                blob["pending"].append([_ms(ts), str(sess), float(h), float(lo), float(c), pc, pa, t5, t15, t30])
+                waiting.append((_ms(ts), str(sess), float(h), float(lo), float(c), _number(pc), _number(pa), t5, t15, t30))
         wm = state.getCurrentWatermarkMs()
-        ready, rest = _ready(blob["pending"], wm)
+        ready, rest = _ready(waiting, last, wm)
         out = []
         symbol = key[0]
         for ms, sess, h, lo, c, pc, pa, t5, t15, t30 in ready:
-            if blob["last"] is not None and ms <= blob["last"]:
-                continue
-            blob["last"] = ms
-            if sess != blob["session"]:
-                # A new session starts from scratch: no range, no position.
-                blob.update({"session": sess, "phase": "waiting", "or": None, "hi": None, "lo": None, "entry": None})
+            last = ms
+            if sess != day:
+                # A new session starts from scratch: its first bar is the range, and there is no position.
+                day, phase, entered = sess, "waiting", None
+                or_high, or_low, top, bottom = h * (1.0 + buffer), lo * (1.0 - buffer), h, lo
             session = pd.Timestamp(sess).date()
-            if blob["or"] is None:
-                blob["or"] = [h * (1.0 + buffer), lo * (1.0 - buffer)]
-            blob["hi"] = h if blob["hi"] is None else max(blob["hi"], h)
-            blob["lo"] = lo if blob["lo"] is None else min(blob["lo"], lo)
-            or_high, or_low = blob["or"]
+            top, bottom = max(top, h), min(bottom, lo)
             decision = (ms + step_ms) % day_ms
             ts = pd.Timestamp(ms, unit="ms")
-            if blob["phase"] == "waiting":
+            if phase == "waiting":
                 if not (first_ms <= decision < end_ms):
                     continue
                 side = "BUY" if c > or_high else ("SELL" if c < or_low else None)
                 if trend and side is not None:
                     want = "up" if side == "BUY" else "down"
-                    hi, low_ = blob["hi"], blob["lo"]
-                    tr = hi - low_ if pc is None else max(hi - low_, abs(hi - pc), abs(low_ - pc))
+                    tr = top - bottom if pc is None else max(top - bottom, abs(top - pc), abs(bottom - pc))
                     gate = pa is not None and tr <= fraction * pa
                     if not (gate and t5 == want and t15 == want and t30 == want):
                         side = None
                 if side is None:
                     continue
                 if pa is None:
-                    blob["phase"] = "done"
+                    phase = "done"
                     continue
                 raw = or_low - pa if side == "BUY" else or_high + pa
                 stop = _round_tick(raw, tick)
-                blob["entry"] = side
-                blob["phase"] = "in_position"
+                entered = side
+                phase = "in_position"
                 out.append({"symbol": symbol, "session": session, "event": "entry", "ts": ts, "side": side,
                             "price": c, "stop": stop, "quantity": quantity, "reason": None})
-            elif blob["phase"] == "in_position":
-                side = blob["entry"]
+            elif phase == "in_position":
+                side = entered
                 if trend:
                     rev = (side == "BUY" and t5 == "down") or (side == "SELL" and t5 == "up")
                 else:
                     rev = (side == "BUY" and c < or_low) or (side == "SELL" and c > or_high)
                 timed = decision >= square_ms
                 if rev or timed:
-                    blob["phase"] = "done"
+                    phase = "done"
                     out.append({"symbol": symbol, "session": session, "event": "exit", "ts": ts, "side": side,
                                 "price": c, "stop": None, "quantity": quantity,
                                 "reason": "reversal" if rev else "time"})
-        blob["pending"] = rest
-        _save(state, blob, rest, wm)
+        _save(state, (last, day, phase, entered, or_high, or_low, top, bottom), rest, wm)
         if out:
             yield pd.DataFrame(out)
 
@@ -236,7 +237,7 @@ def stream_orb_signals(
     ctx = context.select("symbol", "session", "prior_close", "prior_atr")
     joined = _timed(bars.select(*keep), lateness).join(ctx, ["symbol", "session"], "left")
     out = joined.groupBy("symbol").applyInPandasWithState(
-        step, SIGNAL_OUTPUT, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
+        step, SIGNAL_OUTPUT, SIGNAL_STATE, "append", GroupStateTimeout.EventTimeTimeout
     )
     writer = out.writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint)
     if trigger:

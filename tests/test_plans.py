@@ -30,7 +30,7 @@ def test_no_all_pairs_join(spark, name):
     assert P.pair_joins(df) == []
 
 
-@pytest.mark.parametrize("name", sorted(set(JOBS) - RECURRENCES - {"front_contract"}))
+@pytest.mark.parametrize("name", sorted(set(JOBS) - RECURRENCES))
 def test_jvm_only(spark, name):
     df = JOBS[name](spark, data_root("sf0.001"))
     assert P.python_stages(df) == []
@@ -50,3 +50,8 @@ def test_breakouts_shuffle_once_after_dedup(spark):
 def test_latest_bars_limit_per_symbol_before_shuffle(spark):
     df = bars.latest_bars(spark, data_root("sf0.001"))
     assert "WindowGroupLimit" in P.physical_plan(df)
+
+
+@pytest.mark.parametrize("job", [bars.bar_quality_report, bars.midpoint_bars])
+def test_reads_its_table_once(spark, job):
+    assert P.physical_plan(job(spark, data_root("sf0.001"))).count("FileScan parquet") == 1
