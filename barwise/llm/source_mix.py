@@ -3,22 +3,25 @@
 Documents are summed up by membership pattern: the set of sources they belong
 to.  A min-cost flow routes each pattern's words to its sources' quotas; every
 further repetition of a pattern costs more than the one before, so repetition is
-spread as thinly as the quotas allow.  Within a pattern, seeded hashes choose
-which documents get the last repetition.
+spread as thinly as the quotas allow.  Within a pattern, a seeded draw decides
+which documents get the last repetition, so that their words add up to what is
+left of the quota.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barwise.llm.common import fresh_name, word_count
 from barwise.session import materialize
 
-#: Hash ranges whose words are summed to find where a pattern's last repetition ends.
+#: Hash ranges that a pattern's documents are drawn by; one with more than this share of its words is drawn alone.
 RANGES = 1024
-#: Documents tried to fill what whole ranges leave open.
-TOP_UPS = 3
+#: Documents, at least, that are drawn one by one to fill what whole ranges leave open.
+SINGLES = 1024
 
 
 def capped_targets(sizes: list[int], weights: list[float], total: float, most: int = 3) -> list[float]:
@@ -121,7 +124,7 @@ def mix_sources(
             F.xxhash64(text_col).alias("version"),
             word_count(F.col(text_col)).alias("size"),
             F.transform(ordered, lambda s: s["name"]).alias("pattern"),
-        ).withColumn("range", F.pmod(F.xxhash64("doc_id", "version", F.lit(seed)), F.lit(RANGES)).cast("int")),
+        ).withColumn("place", F.xxhash64("doc_id", "version", F.lit(seed))),
         "source-mix",
     )
     summed = rows.groupBy("pattern").agg(F.sum("size").alias("size")).limit(max_patterns + 1).collect()
@@ -143,50 +146,99 @@ def mix_sources(
         ],
         "pattern array<string>, whole int, rest long, source_sizes array<long>, targets array<double>",
     )
-    return choose(rows, plan)
+    return choose(rows, plan, seed)
 
 
-def choose(rows: DataFrame, plan: DataFrame) -> DataFrame:
+def draw(sizes: np.ndarray, goal: int, spare: int, seed: int) -> tuple[np.ndarray, int]:
+    """Which of ``sizes`` to take so that 0 to ``spare`` of ``goal`` stays open, and what does.
+
+    From the largest on, chance decides as long as the smaller ones can still make
+    up for either choice.  If the goal is missed, taken and open ones are
+    exchanged while that brings it nearer.
+    """
+    chance = np.random.default_rng(seed % (1 << 63)).random(len(sizes)).tolist()
+    taken, left, smaller = np.zeros(len(sizes), bool), goal, int(sizes.sum()) + spare
+    for at in np.argsort(-sizes, kind="stable").tolist():
+        size = int(sizes[at])
+        smaller -= size
+        if left > smaller:
+            take = size <= left or size - left < left - smaller
+        else:
+            take = size <= left and chance[at] * (size + smaller) < left
+        if take:
+            taken[at] = True
+            left -= size
+    miss = lambda n: np.maximum(-n, 0) + np.maximum(n - spare, 0)
+    while miss(left):
+        # -1 stands for none
+        out, into = np.append(np.flatnonzero(taken), -1), np.append(np.flatnonzero(~taken), -1)
+        gone, come = np.append(sizes[out[:-1]], 0), np.append(sizes[into[:-1]], 0)
+        order = np.argsort(come, kind="stable")
+        after = np.searchsorted(come[order], gone + left - spare // 2)
+        near = np.stack([np.maximum(after - 1, 0), np.minimum(after, len(order) - 1)])
+        off = miss(left + gone - come[order[near]])
+        side, at = np.unravel_index(np.argmin(off), off.shape)
+        if off[side, at] >= miss(left):
+            break
+        other = order[near[side, at]]
+        left += int(gone[at] - come[other])
+        if out[at] >= 0:
+            taken[out[at]] = False
+        if into[other] >= 0:
+            taken[into[other]] = True
+    return taken, left
+
+
+def choose(rows: DataFrame, plan: DataFrame, seed: int) -> DataFrame:
     """Adds ``copies``: the plan's whole repetitions, and one more for documents that make up its rest.
 
-    Whole hash ranges are taken while they fit; then single documents whose
-    sizes come closest to what is open.
+    Long documents and whole hash ranges of the others are drawn first.  The
+    documents of some ranges are held back and drawn one by one to fill what is
+    still open.
     """
     key = lambda c: F.coalesce(F.to_json(F.struct(F.col(c).alias("p"))), F.lit(""))
     plan = plan.withColumn("key", F.md5(key("pattern"))).drop("pattern")
-    rows = rows.withColumn("key", F.md5(key("pattern")))
-    # RANGES rows for each pattern at most
-    upto = Window.partitionBy("key").orderBy("range")
-    ranges = (
-        rows.groupBy("key", "range").agg(F.sum("size").alias("words"))
-        .withColumn("words", F.sum("words").over(upto))
-        .join(F.broadcast(plan.select("key", "rest")), "key")
-        .where("words <= rest").groupBy("key").agg(F.max("range").alias("last"), F.max("words").alias("filled"))
-    )
-    plan = plan.join(ranges, "key", "left").select(
-        *plan.columns, F.coalesce("last", F.lit(-1)).alias("last"),
-        (F.col("rest") - F.coalesce("filled", F.lit(0))).alias("open"),
+    rows = rows.withColumn("key", F.md5(key("pattern"))).withColumn("range", F.pmod("place", F.lit(RANGES)).cast("int"))
+    # equal rows share a place and are taken together
+    sized = rows.where("size > 0").groupBy("key", "range", "place").agg(F.sum("size").alias("size"))
+    whole = rows.groupBy("key").agg(F.sum("size").alias("words"))
+    sized = materialize(
+        sized.join(F.broadcast(whole.join(plan.where("rest > 0").select("key", "rest"), "key")), "key")
+        .withColumn("alone", F.when(F.col("size") * RANGES > F.col("words"), F.col("place"))).drop("words"),
+        "source-mix",
     )
-    plan = plan.withColumn("extra", F.array().cast("array<struct<doc_id:long,version:long>>"))
-    row_id = F.struct("doc_id", "version")
-    for _ in range(TOP_UPS):
-        plan = materialize(plan, "source-mix")
-        fit = (
-            rows.join(F.broadcast(plan), "key")
-            .where((F.col("range") > F.col("last")) & (F.col("size") > 0) & (F.abs(F.col("open") - F.col("size")) < F.abs("open")))
-            .where(~F.array_contains("extra", row_id))
-            .groupBy("key").agg(F.min(F.struct(F.abs(F.col("open") - F.col("size")).alias("off"), "doc_id", "version", "size")).alias("best"))
-        )
-        plan = plan.join(fit, "key", "left").select(
-            *[c for c in plan.columns if c not in ("open", "extra")],
-            (F.col("open") - F.coalesce("best.size", F.lit(0))).alias("open"),
-            F.when(F.col("best").isNull(), F.col("extra"))
-            .otherwise(F.concat("extra", F.array(F.struct("best.doc_id", "best.version")))).alias("extra"),
+
+    def draw_parts(table: pa.Table) -> pa.Table:
+        table = table.sort_by([("range", "ascending"), ("alone", "ascending")])
+        sizes, alone = table["size"].to_numpy(), table["alone"].is_valid().to_numpy()
+        before = np.cumsum(np.where(alone, 0, table["n"].to_numpy())) - table["n"].to_numpy()
+        held = ~alone & (before < SINGLES)
+        more = np.zeros(len(sizes), bool)
+        more[~held], left = draw(sizes[~held], table["rest"][0].as_py(), int(sizes[held].sum()), seed)
+        return pa.table(
+            {"key": table["key"], "range": table["range"], "place": table["alone"], "more": pa.array(more.astype(np.int32), mask=held),
+             "open": pa.array(np.full(len(sizes), left))}
         )
-    more = (F.col("range") <= F.col("last")) | F.array_contains("extra", row_id)
-    return rows.join(F.broadcast(materialize(plan, "source-mix")), "key").select(
+
+    def draw_singles(table: pa.Table) -> pa.Table:
+        table = table.sort_by("place")
+        more, _ = draw(table["size"].to_numpy(), table["open"][0].as_py(), 0, seed + 1)
+        return pa.table({"key": table["key"], "place": table["place"], "more": pa.array(more.astype(np.int32))})
+
+    # at most 2 * RANGES rows for each pattern
+    parts = sized.groupBy("key", "range", "alone").agg(F.sum("size").alias("size"), F.count("*").alias("n"), F.first("rest").alias("rest"))
+    parts = materialize(
+        parts.groupBy("key").applyInArrow(draw_parts, "key string, range int, place long, more int, open long"), "source-mix"
+    )
+    held = parts.where("more is null").select("key", "range", "open")
+    singles = sized.where("alone is null").join(held, ["key", "range"]).select("key", "place", "size", "open")
+    singles = singles.groupBy("key").applyInArrow(draw_singles, "key string, place long, more int")
+    singles = materialize(singles.union(parts.where("place is not null").select("key", "place", "more")), "source-mix")
+    ranges = parts.where("place is null and more = 1").select("key", "range", F.col("more").alias("all"))
+    more = F.when(F.col("size") > 0, F.coalesce("more", "all", F.lit(0))).otherwise(0)
+    return rows.join(F.broadcast(plan), "key").join(singles, ["key", "place"], "left").join(ranges, ["key", "range"], "left").select(
         "doc_id", "version", "size", F.col("pattern").alias("sources"),
-        (F.col("whole") + more.cast("int")).alias("copies"), "source_sizes", "targets",
+        (F.col("whole") + more).alias("copies"), "source_sizes", "targets",
     )
 
 

@@ -17,7 +17,7 @@ from barwise.llm.exact_search import exact_top_k
 from barwise.llm.near_vectors import near_vectors
 from barwise.llm.packing import CAPACITIES, packed_sequences
 from barwise.llm.shards import assign_shards, best_fit_decreasing
-from barwise.llm.source_mix import capped_targets, cheapest_flow, mix_sources, mixed_documents
+from barwise.llm.source_mix import capped_targets, cheapest_flow, draw, mix_sources, mixed_documents
 from barwise.llm.web_archives import read_records, write_archives
 
 
@@ -159,6 +159,28 @@ def test_mix_comes_near_its_targets(spark):
     assert Counter(map(str, found)) == Counter(map(str, again))
 
 
+def test_draw_meets_every_goal_that_documents_can_fill():
+    rng = np.random.default_rng(5)
+    for seed in range(200):
+        sizes = np.append(rng.integers(20, 60, 500), rng.integers(1, 18_000, 2))
+        goal, spare = int(rng.integers(0, sizes.sum())), int(rng.integers(0, 100))
+        taken, left = draw(sizes, goal, spare, seed)
+        assert left == goal - sizes[taken].sum() and -1 <= left <= spare + 1
+
+
+def test_mix_with_a_very_long_document_comes_near_its_targets(spark):
+    rng = random.Random(10)
+    rows = [(i, "w " * rng.randint(20, 60), rng.choice("abc")) for i in range(6000)]
+    # three tenths of each source are in one document
+    docs = documents(spark, rows + [(6000 + i, "w " * 34_000, s) for i, s in enumerate("abc")])
+    for seed in range(3):
+        taken, target = Counter(), {}
+        for r in mix_sources(docs, F.array("source"), seed=seed).collect():
+            taken[r["sources"][0]] += r["size"] * r["copies"]
+            target[r["sources"][0]] = r["targets"][0]
+        assert all(abs(taken[s] - target[s]) <= 0.001 * target[s] for s in "abc")
+
+
 def test_mix_of_overlapping_sources_and_odd_rows(spark):
     rows = odd_documents()
     docs = documents(spark, rows)
