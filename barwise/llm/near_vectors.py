@@ -2,10 +2,12 @@
 
 Pivots are directions at right angles, fitted on a bounded sample of the
 vectors, and their opposites; each vector is described by its nearest pivots in
-order.  The index posts every vector in the inverted
+order.  The index posts every distinct vector in the inverted
 files of those pivots, with the pivot's place in its order.  A query reads the
 files of its own nearest pivots, ranks what it finds by the footrule distance of
 the two orders, and the closest are ranked again by their true inner product.
+Only then do the best vectors stand for the rows that have them, so many equal
+rows take no other vector's place.
 """
 
 from __future__ import annotations
@@ -55,6 +57,17 @@ def footrule_gains(order: np.ndarray, files: list[tuple[np.ndarray, np.ndarray]]
     return gains
 
 
+def equal_rows(ids: np.ndarray, matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Row numbers with equal rows side by side, by rising id, and where each distinct row starts, with the end last.
+
+    Distinct rows come in an order that depends on their contents only.
+    """
+    plain = np.ascontiguousarray(matrix + 0.0)  # no negative zeros
+    number = np.unique(plain.view(f"V{plain.itemsize * plain.shape[1]}").ravel(), return_inverse=True)[1]
+    order = np.lexsort((ids, number))
+    return order, np.append(np.flatnonzero(np.diff(number[order], prepend=-1)), len(ids))
+
+
 def near_vectors(
     vectors: DataFrame,
     is_query: Column,
@@ -69,9 +82,9 @@ def near_vectors(
 
     ``is_query`` is a condition on the column ``id``.  ``sample_rows`` bounds the
     sample that pivots are fitted on; every usable row is indexed.  Of each
-    block of candidates, the share ``rerank`` that is closest by footrule
-    distance (``20 * k`` rows at least) is compared exactly, so recall doesn't
-    fall as the table grows.
+    block of candidates, as many distinct vectors as make up the share ``rerank``
+    of its rows (``20 * k`` at least), the closest by footrule distance, are
+    compared exactly, so recall doesn't fall as the table grows.
 
     Scores are exact, in double precision; ties go to the smaller id.  Rows
     without an id, without a vector, with a null or non-finite component, or
@@ -84,16 +97,23 @@ def near_vectors(
 
     def search(asked: Block, there: Block) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         ids, matrix = there
-        files = inverted_files(nearest_pivots(matrix, pivots, places), len(pivots))
-        most = max(20 * k, int(rerank * len(ids)))
+        order, starts = equal_rows(ids, matrix)
+        first, ends = order[starts[:-1]], np.minimum(starts[1:], starts[:-1] + k + 1)
+        distinct, n = matrix[first], len(first)
+        files = inverted_files(nearest_pivots(distinct, pivots, places), len(pivots))
+        most = max(20 * k, int(rerank * len(ids))) + 1  # the query's own vector is among them
         width = min(matrix.shape[1], asked[1].shape[1])
-        for q, order in enumerate(nearest_pivots(asked[1], pivots, places)):
-            gains = footrule_gains(order, files, len(ids))
-            gains[ids == asked[0][q]] = -1
-            close = np.argpartition(-gains, most)[:most] if len(ids) > most else np.arange(len(ids))
-            close = close[ids[close] != asked[0][q]]
-            scores = (matrix[close, :width] * asked[1][q, :width]).sum(axis=1)
-            found = best(scores, ids[close], k)
-            yield np.full(len(found), q), close[found], scores[found]
+        for q, near in enumerate(nearest_pivots(asked[1], pivots, places)):
+            # equal distances in a fixed order, so that reruns agree
+            far = np.arange(n) - footrule_gains(near, files, n).astype(np.int64) * n
+            close = np.argpartition(far, most)[:most] if n > most else np.arange(n)
+            scores = (distinct[close, :width] * asked[1][q, :width]).sum(axis=1)
+            top = best(scores, ids[first[close]], k + 1)
+            rows_of = [order[starts[c] : ends[c]] for c in close[top]]
+            found, scores = np.concatenate(rows_of), np.repeat(scores[top], [len(r) for r in rows_of])
+            other = ids[found] != asked[0][q]
+            found, scores = found[other], scores[other]
+            top = best(scores, ids[found], k)
+            yield np.full(len(top), q), found[top], scores[top]
 
     return search_blocks(rows, is_query, k, search, "double", "near-vectors")

@@ -94,6 +94,18 @@ def test_near_vectors_recall(spark):
     assert near_vectors(table.where("false"), F.col("id") % 20 == 0).count() == 0
 
 
+def test_near_vectors_where_one_vector_fills_a_third_of_the_rows(spark):
+    rows, table = vectors(spark, 5000, 32)
+    rows = [r for r in rows if any(r[1])]
+    found = {(r["query_id"], r["rank"]): r["vec_id"] for r in near_vectors(table, F.col("id") % 20 == 0, k=20).collect()}
+    expected, hits = nearest(rows, 20, 20, lambda m: m), Counter()
+    for (q, rank), (i, _) in expected.items():
+        hits[q] += i in {found[q, r] for r in range(1, 21)}
+    copies = [q for q in hits if q < 5000 and q % 3 == 0]
+    assert all(found[q, r] == expected[q, r][0] for q in copies for r in range(1, 21))
+    assert sum(hits.values()) >= 0.9 * len(expected)
+
+
 def test_shards_keep_equal_texts_together(spark):
     rows = odd_documents() + [(1000 + i, f"text {i} " * (i % 40), "a") for i in range(3000)]
     found = assign_shards(documents(spark, rows), 8).collect()
