@@ -58,16 +58,19 @@ def fingerprint(text: bytes | None, width: int = 4, seed: int = 42) -> int:
     return int.from_bytes(np.packbits(2 * ones > len(hashes)).tobytes(), "big", signed=True)
 
 
-def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 4) -> DataFrame:
-    """(id, fp) for every row: the id and the fingerprint of its whole text."""
+def fingerprints(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 4, version: Column | None = None
+) -> DataFrame:
+    """(id, fp, version) for every row: the id, the fingerprint of its whole text, and a number given by the caller."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             found = pa.array([fingerprint(t, width) for t in as_bytes(batch.column(1))], pa.int64())
-            yield pa.RecordBatch.from_arrays([batch.column(0), found], ["id", "fp"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), found, batch.column(2)], ["id", "fp", "version"])
 
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    return rows.mapInArrow(run, "id long, fp long")
+    version = F.lit(None) if version is None else version
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), version.cast("long").alias("version"))
+    return rows.mapInArrow(run, "id long, fp long, version long")
 
 
 def segment_counts(fp: Column) -> Column:
@@ -168,6 +171,21 @@ def fingerprint_links(distinct: DataFrame, max_bits: int = 4) -> DataFrame:
     return posted.repartition("cell").sortWithinPartitions("cell").mapInArrow(run, "a long, b long")
 
 
+def fingerprint_groups(rows: DataFrame, max_bits: int) -> DataFrame:
+    """(fp, root, component_id) for every fingerprint of ``rows(id, fp)``: its group, and the smallest id in it."""
+    distinct = materialize(rows.groupBy("fp").agg(F.min("id").alias("first_id")), "near-copies")
+    roots = connected_components(fingerprint_links(distinct, max_bits), "near-copies")
+    linked = roots.withColumnRenamed("node", "fp").join(distinct, "fp")
+    smallest = linked.groupBy("root").agg(F.min("first_id").alias("least_id"))
+    grouped = materialize(linked.join(smallest, "root").select("fp", "root", "least_id"), "near-copies")
+    return materialize(
+        distinct.join(grouped, "fp", "left").select(
+            "fp", F.coalesce("root", "fp").alias("root"), F.coalesce("least_id", "first_id").alias("component_id")
+        ),
+        "near-copies",
+    )
+
+
 def near_copy_groups(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 4, max_bits: int = 4
 ) -> DataFrame:
@@ -183,15 +201,7 @@ def near_copy_groups(
     columns are ignored; an empty table gives an empty result.
     """
     rows = materialize(fingerprints(docs, id_col, text_col, width), "near-copies")
-    distinct = materialize(rows.groupBy("fp").agg(F.min("id").alias("first_id")), "near-copies")
-    roots = connected_components(fingerprint_links(distinct, max_bits), "near-copies")
-    linked = roots.withColumnRenamed("node", "fp").join(distinct, "fp")
-    smallest = linked.groupBy("root").agg(F.min("first_id").alias("least_id"))
-    grouped = materialize(linked.join(smallest, "root").select("fp", "least_id"), "near-copies")
-    groups = materialize(
-        distinct.join(grouped, "fp", "left").select("fp", F.coalesce("least_id", "first_id").alias("component_id")),
-        "near-copies",
-    )
+    groups = fingerprint_groups(rows, max_bits)
     return rows.join(groups, "fp").select(
         F.col("id").alias("doc_id"),
         F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"),
@@ -202,14 +212,29 @@ def near_copy_groups(
 def drop_near_copies(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 4, max_bits: int = 4
 ) -> DataFrame:
-    """``docs`` with one document of every near-copy group: the one with the smallest id.
+    """``docs`` with exactly one row of every near-copy group: the one with the smallest id.
 
-    Rows without an id stay; rows that repeat an id stay or go together.
+    Rows without an id come last.  Of different rows with the same id a hash of
+    their contents decides, and of equal rows one stays.
     """
-    gone = (
-        near_copy_groups(docs, id_col, text_col, width, max_bits)
-        .where("doc_id <> component_id")
-        .select(F.col("doc_id").alias(key := fresh_name(docs, "gone_id")))
-        .distinct()
+    plain = [c for c, kind in docs.dtypes if "map<" not in kind]  # maps have no hash
+    version = F.xxhash64(*[docs[c] for c in plain])
+    rows = materialize(fingerprints(docs, id_col, text_col, width, version), "near-copies")
+    groups = fingerprint_groups(rows, max_bits)
+    rows = rows.groupBy("fp", "id", "version").agg(F.count("*").alias("n"))
+    order = F.struct(F.col("id").isNull().alias("last"), "id", "version")
+    first = rows.join(groups, "fp").groupBy("root").agg(F.min(order).alias("first"))
+    first = materialize(groups.join(first, "root").select("fp", "first"), "near-copies")
+    key, number, stays = (fresh_name(docs, c) for c in ("gone_id", "gone_version", "gone_stays"))
+    gone = materialize(
+        rows.join(first, "fp").select(
+            F.col("id").alias(key), F.col("version").alias(number), (order == F.col("first")).alias(stays), "n"
+        ).where(~F.col(stays) | (F.col("n") > 1)).drop("n"),
+        "near-copies",
     )
-    return docs.join(gone, docs[id_col] == gone[key], "left_anti")
+    same = lambda keys: docs[id_col].cast("long").eqNullSafe(keys[key]) & (version == keys[number])
+    kept = docs.join(gone, same(gone), "left_anti")
+    repeated = gone.where(F.col(stays))
+    if repeated.isEmpty():
+        return kept
+    return kept.unionByName(docs.join(repeated, same(repeated), "left_semi").dropDuplicates(plain))

@@ -76,9 +76,15 @@ def test_components_of_a_long_path_and_no_links(spark):
 
 def test_drop_near_copies_keeps_one_of_each_group(spark):
     rows = odd_documents()
+    # another text under the id of a near copy, and copies without an id
+    rows += [(65, "a text of its own that shares an id", "a"), (None, rows[3][1], "a"), (None, "no id, twice", "b"), (None, "no id, twice", "b")]
     kept = drop_near_copies(documents(spark, rows)).collect()
-    first = {r["doc_id"]: r["component_id"] for r in near_copy_groups(documents(spark, rows)).collect()}
-    assert Counter(r["doc_id"] for r in kept) == Counter(r[0] for r in rows if r[0] is None or first[r[0]] == r[0])
+    groups = {frozenset(g) for g in reachable([simple_fingerprint(r[1]) for r in rows], 4)}
+    group = {rows[i][:2]: g for g in groups for i in g}
+    assert Counter(group[r["doc_id"], r["text"]] for r in kept) == Counter(groups)
+    for r in kept:
+        ids = [rows[i][0] for i in group[r["doc_id"], r["text"]] if rows[i][0] is not None]
+        assert r["doc_id"] == min(ids, default=None)
     assert all(r["size"] == EXTRA["size"] and r["gone_id"] == EXTRA["gone_id"] for r in kept)
 
 
