@@ -15,12 +15,13 @@ from barwise.llm.near_copies import near_copy_groups
 from barwise.llm.near_vectors import near_vectors
 from barwise.llm.packing import packed_sequences
 from barwise.llm.repeated_lines import drop_repeated_lines
+from barwise.llm.sentence_pieces import decoded, encoded
 from barwise.llm.shards import assign_shards
 from barwise.llm.source_mix import mix_sources
 from barwise.llm.token_counts import token_counts
 from barwise.llm.toxicity import toxicity, train
 from barwise.llm.web_archives import read_records, write_archives
-from barwise.session import run_dir
+from barwise.session import materialize, run_dir
 
 #: Texts with at least this score count as toxic.
 TOXIC_SCORE = 0.7
@@ -112,3 +113,14 @@ def weighted_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.get("targets", F.lit(0)).alias("target"),
         (F.col("size") * F.col("copies")).alias("taken"),
     )
+
+
+def encoded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Number and digest of every document's piece ids, and the digest of the text they decode to."""
+    ids = materialize(encoded(spark.read.parquet(f"{sf_dir}/documents.parquet")), "sentence-pieces")
+    return decoded(ids).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("ids", ",").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"),
+    )
