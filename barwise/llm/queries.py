@@ -21,7 +21,7 @@ from barwise.llm.source_mix import mix_sources
 from barwise.llm.token_counts import token_counts
 from barwise.llm.toxicity import toxicity, train
 from barwise.llm.web_archives import read_records, write_archives
-from barwise.session import materialize, run_dir
+from barwise.session import run_dir
 
 #: Texts with at least this score count as toxic.
 TOXIC_SCORE = 0.7
@@ -117,7 +117,7 @@ def weighted_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Number and digest of every document's piece ids, and the digest of the text they decode to."""
-    ids = materialize(encoded(spark.read.parquet(f"{sf_dir}/documents.parquet")), "sentence-pieces")
+    ids = encoded(spark.read.parquet(f"{sf_dir}/documents.parquet"))
     return decoded(ids).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),

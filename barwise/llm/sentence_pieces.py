@@ -24,8 +24,8 @@ SPACE = "▁"
 NORMAL, UNKNOWN, CONTROL, BYTE = 1, 2, 3, 6
 NO_RANK = np.iinfo(np.int64).max
 #: A task forgets its known words when they are this many.
-KNOWN_WORDS = 1 << 18
-#: Characters that are cut into words at a time.
+KNOWN_WORDS = 1 << 17
+#: Characters that are cut into words, and ids that are decoded, at a time.
 PART = 1 << 20
 #: One more than the largest code point.
 CODE_POINTS = 0x110000
@@ -235,9 +235,9 @@ class PieceModel:
 
     def decode(self, counts: np.ndarray, ids: np.ndarray) -> list[str]:
         """Texts for ids that lie one text after another."""
-        lengths = self.text_length[ids]
-        data = self.text[spans(self.text_start[ids], lengths)].tobytes()
-        ends = np.append(0, np.cumsum(lengths))[np.append(0, np.cumsum(counts))].tolist()
+        some = (ids[at : at + PART] for at in range(0, len(ids), PART))
+        data = b"".join(self.text[spans(self.text_start[part], self.text_length[part])].tobytes() for part in some)
+        ends = np.append(0, np.cumsum(self.text_length[ids]))[np.append(0, np.cumsum(counts))].tolist()
         texts = (data[a:b].decode("utf-8", "replace") for a, b in zip(ends, ends[1:]))
         # encoding puts one space before the text
         return [t[1:] if t.startswith(" ") else t for t in texts]
