@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from barwise.operators import bars as B
 from barwise.operators import ticks as T
 from barwise.session import materialize
+from barwise.sources.bar_store import clean_bars
 from barwise.sources.tables import read_table
 
 
@@ -14,10 +15,6 @@ def _records(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "bar_records")
 
 
-def _clean(spark: SparkSession, root: str) -> DataFrame:
-    return B.clean_bars(_records(spark, root))
-
-
 def parse_bar_times(spark: SparkSession, root: str) -> DataFrame:
     """Every bar record with its parsed start time and whether parsing worked."""
     return B.parse_times(_records(spark, root)).select("symbol", "fetched_at", "date", "ts", "ts_ok")
@@ -40,32 +37,32 @@ def closed_bars(spark: SparkSession, root: str) -> DataFrame:
 
 def session_bars(spark: SparkSession, root: str) -> DataFrame:
     """Clean five-minute bars labelled with their trading day."""
-    return _clean(spark, root).select("symbol", "ts", "session", *B.OHLCV)
+    return clean_bars(spark, root).select("symbol", "ts", "session", *B.OHLCV)
 
 
 def bar_history(spark: SparkSession, root: str, end: str = "2024-04-01 00:00:00") -> DataFrame:
     """Regular-hours clean bars of the 45 days before ``end``."""
-    return B.bar_history(_clean(spark, root), end, 45).select("symbol", "ts", *B.OHLCV)
+    return B.bar_history(clean_bars(spark, root), end, 45).select("symbol", "ts", *B.OHLCV)
 
 
 def resample_bars(spark: SparkSession, root: str) -> DataFrame:
     """Clean bars resampled to 15 and 30 minutes, aligned to midnight."""
-    return B.resample_many(_clean(spark, root), (15, 30))
+    return B.resample_many(clean_bars(spark, root), (15, 30))
 
 
 def daily_bars(spark: SparkSession, root: str) -> DataFrame:
     """Daily bars per symbol and session from clean five-minute bars."""
-    return B.daily_bars(_clean(spark, root))
+    return B.daily_bars(clean_bars(spark, root))
 
 
 def latest_bars(spark: SparkSession, root: str) -> DataFrame:
     """The five newest clean bars of every symbol."""
-    return B.latest_bars(_clean(spark, root), 5, 0).select("symbol", "ts", "rank", *B.OHLCV)
+    return B.latest_bars(clean_bars(spark, root), 5, 0).select("symbol", "ts", "rank", *B.OHLCV)
 
 
 def watchlist_bars(spark: SparkSession, root: str) -> DataFrame:
     """Clean bars of the shortlisted symbols only."""
-    return B.watchlist_bars(_clean(spark, root), read_table(spark, root, "watchlist")).select(
+    return B.watchlist_bars(clean_bars(spark, root), read_table(spark, root, "watchlist")).select(
         "symbol", "ts", *B.OHLCV
     )
 

@@ -10,10 +10,10 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barwise.jobs.signals import shared_clean, trend_signal_table
 from barwise.operators import bars as B
 from barwise.operators import context as C
 from barwise.operators import instruments as U
@@ -21,7 +21,8 @@ from barwise.operators import orders as O
 from barwise.operators import records as R
 from barwise.operators import signals as S
 from barwise.session import materialize, run_dir
-from barwise.sources import files
+from barwise.sources import files, versions
+from barwise.sources.bar_store import merge_replies, stored_bars
 from barwise.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -56,42 +57,41 @@ def refresh_store(records: DataFrame, watchlist: DataFrame, store: str, bar_size
     """Refresh the bar store of every watchlist symbol from its newest history request.
 
     Only symbols whose newest request is newer than the one recorded in the
-    store's manifest are rewritten (dynamic partition overwrite; read the store
-    with :func:`barwise.sources.files.current_store`), rows whose
-    time does not parse go to ``<store>/_quarantine``, and the manifest is
-    appended after the store is written.  A run stopped part-way is simply
-    run again: rewriting a symbol with the same request gives the same data,
-    so nothing is lost or repeated.
+    store's manifest are rewritten, all in one step (read the store with
+    :func:`barwise.sources.files.read_store`).  Rows whose time does not parse
+    go to ``<store>/_quarantine``.  A run stopped part-way has changed nothing
+    for readers and is simply run again.
     """
     spark = records.sparkSession
-    manifest_path = f"{store}/_manifest"
     watched = B.watchlist_bars(records.filter(F.col("bar_size") == bar_size), watchlist)
     request = B.newest_request(watched, bar_size)
     newest = request.select("symbol", "fetched_at").distinct()
-    try:
-        done = spark.read.parquet(manifest_path)
-        done = done.groupBy("symbol").agg(F.max("fetched_at").alias("_done"))
-        todo = newest.join(done, "symbol", "left").filter(
-            F.col("_done").isNull() | (F.col("fetched_at") > F.col("_done"))
-        ).select("symbol", "fetched_at")
-    except AnalysisException:
-        todo = newest
-    todo = _stage(todo, f"{store}/_pending")
+    done = versions.manifest(spark, store)
+    if done is not None:
+        newest = newest.join(done, (newest["symbol"] == done["symbol"]) & (newest["fetched_at"] <= done["fetched_at"]), "left_anti")
+    todo = materialize(newest, "refresh_store")
     rows = request.join(todo, ["symbol", "fetched_at"], "left_semi")
     bars, quarantine = B.snapshot_bars(rows)
     # one folder for each request, so a rerun replaces its own rows
     quarantine.withColumn("request", F.date_format("fetched_at", "yyyyMMdd-HHmmss.SSSSSS")).write.mode("overwrite").option(
         "partitionOverwriteMode", "dynamic"
     ).partitionBy("symbol", "request").parquet(f"{store}/_quarantine")
-    files.publish_store(bars, f"{store}/bars")
-    todo.write.mode("append").parquet(manifest_path)
+    if not todo.isEmpty():
+        files.publish_store(bars, store, todo)
+
+
+def session_bar_store_run(spark: SparkSession, root: str) -> DataFrame:
+    """Merge every history reply into a new store of clean five-minute bars by session; return the store."""
+    store = run_dir(spark, "session_bar_store_run")
+    merge_replies(read_table(spark, root, "bar_records"), store)
+    return stored_bars(spark, store).select("symbol", "ts", "session", *B.OHLCV, "fetched_at")
 
 
 def bar_collection_run(spark: SparkSession, root: str) -> DataFrame:
     """Refresh the published five-minute store of every watchlist symbol; return the store."""
     store = run_dir(spark, "bar_collection_run")
     refresh_store(read_table(spark, root, "bar_records"), read_table(spark, root, "watchlist"), store)
-    return files.current_store(spark, store)
+    return files.read_store(spark, store)
 
 
 def read_bars_csv(spark: SparkSession, root: str) -> DataFrame:
@@ -150,16 +150,14 @@ PLAIN_COLUMNS = (
 
 def orb_plain_signals_run(spark: SparkSession, root: str) -> DataFrame:
     """Plain breakout entries with ATR stops and exits; writes entry and exit order tables."""
-    bars = materialize(B.clean_bars(read_table(spark, root, "bar_records")), "clean_bars")
+    bars = shared_clean(spark, root)
     signals = S.with_stops(S.orb_signals(bars), C.prior_day_context(bars)).select(*PLAIN_COLUMNS)
     return _signal_run(spark, signals, "orb_plain_signals_run")
 
 
 def orb_trend_signals_run(spark: SparkSession, root: str) -> DataFrame:
     """Trend-filtered, ATR-gated breakout entries with stops and exits; writes entry and exit order tables."""
-    from barwise.jobs.signals import trend_signal_table
-
-    bars = materialize(B.clean_bars(read_table(spark, root, "bar_records")), "clean_bars")
+    bars = shared_clean(spark, root)
     signals = trend_signal_table(bars).select(*PLAIN_COLUMNS)
     return _signal_run(spark, signals, "orb_trend_signals_run")
 

@@ -7,33 +7,29 @@ from pyspark.sql import functions as F
 
 from barwise.functions.phases import session_phase
 from barwise.functions.prices import round_to_tick as tick_round
-from barwise.operators import bars as B
 from barwise.operators import context as C
 from barwise.operators import signals as S
 from barwise.operators import trend as TR
 from barwise.session import materialize
+from barwise.sources.bar_store import clean_bars
 from barwise.sources.tables import read_table
 
 TREND_MINUTES = (5, 15, 30)
 
 
-def clean(spark: SparkSession, root: str) -> DataFrame:
-    return B.clean_bars(read_table(spark, root, "bar_records"))
-
-
 def opening_range(spark: SparkSession, root: str, buffer: float = 0.001) -> DataFrame:
     """Opening range of every symbol-session from its first surviving bar, widened by 0.1%."""
-    return S.opening_range(clean(spark, root), buffer)
+    return S.opening_range(clean_bars(spark, root), buffer)
 
 
 def orb_breakouts(spark: SparkSession, root: str) -> DataFrame:
     """First close outside the opening range per symbol-session before the entry cut-off."""
-    return S.orb_breakouts(clean(spark, root))
+    return S.orb_breakouts(clean_bars(spark, root))
 
 
 def shared_clean(spark: SparkSession, root: str) -> DataFrame:
     """Clean bars computed once and stored, for jobs that use them in more than one branch."""
-    return materialize(clean(spark, root), "clean_bars")
+    return materialize(clean_bars(spark, root), "clean_bars")
 
 
 def plain_signals(spark: SparkSession, root: str) -> DataFrame:
@@ -52,7 +48,7 @@ def orb_entries(spark: SparkSession, root: str) -> DataFrame:
 
 def orb_exits(spark: SparkSession, root: str) -> DataFrame:
     """Exit of each plain breakout entry: reversal through the far side, else the square-off bar."""
-    return S.orb_signals(clean(spark, root)).select(
+    return S.orb_signals(clean_bars(spark, root)).select(
         "symbol", "session", "side", "entry_ts", "exit_ts", "exit_reason", "exit_close"
     )
 
@@ -98,7 +94,7 @@ def orb_trend_exits_with_positions(spark: SparkSession, root: str) -> DataFrame:
 
 def label_session_phase(spark: SparkSession, root: str) -> DataFrame:
     """Trading phase of every clean bar's decision time."""
-    bars = clean(spark, root).withColumn("decision_ts", S.decision_time())
+    bars = clean_bars(spark, root).withColumn("decision_ts", S.decision_time())
     return bars.select("symbol", "ts", "decision_ts", session_phase("decision_ts").alias("phase"))
 
 

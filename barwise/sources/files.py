@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwise.functions.times import parse_bar_time
+from barwise.sources import versions
 
 BAR_CSV_SCHEMA = "Date string, Open double, High double, Low double, Close double, Volume bigint"
 UNIVERSE_SCHEMA = (
@@ -133,36 +134,17 @@ def read_universe_csv(spark: SparkSession, path: str, schema: str = UNIVERSE_SCH
     return spark.read.schema(schema).options(**PLAIN_CSV).csv(path)
 
 
-def publish_store(bars: DataFrame, path: str) -> None:
-    """Replace the published history of every symbol in ``bars`` and leave the others.
+def publish_store(bars: DataFrame, store: str, requests: DataFrame | None = None, number: int | None = None) -> None:
+    """Replace the published history of every symbol in ``bars`` at once and leave the others.
 
-    Partitioned by symbol with dynamic partition overwrite: only partitions
-    present in this refresh are rewritten.  Rewriting the same refresh gives
-    the same store, so a rerun after a failure neither loses nor repeats it.
+    ``requests`` lists the symbols to replace, one without bars included, and may
+    carry more columns for the store's manifest (see :mod:`barwise.sources.versions`).
     """
-    (
-        bars.select("ts", "open", "high", "low", "close", "volume", "fetched_at", "symbol")
-        .repartition("symbol")
-        .sortWithinPartitions("symbol", "ts")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("symbol")
-        .parquet(path)
-    )
+    rows = bars.select("ts", "open", "high", "low", "close", "volume", "fetched_at", "symbol")
+    versions.publish(rows, store, "symbol", ("ts",), requests, number)
 
 
-def read_store(spark: SparkSession, path: str) -> DataFrame:
+def read_store(spark: SparkSession, store: str) -> DataFrame:
     """The published store as (symbol, ts, open, high, low, close, volume, fetched_at)."""
-    df = spark.read.schema(STORE_SCHEMA).option("basePath", path).parquet(path)
-    return df.select("symbol", "ts", "open", "high", "low", "close", "volume", "fetched_at")
-
-
-def current_store(spark: SparkSession, store: str) -> DataFrame:
-    """Published bars that belong to each symbol's latest request in the store's manifest.
-
-    A request none of whose rows survive leaves the symbol's older partition in
-    place; its rows are not part of the store any more.
-    """
-    done = spark.read.parquet(f"{store}/_manifest").groupBy("symbol").agg(F.max("fetched_at").alias("fetched_at"))
-    bars = read_store(spark, f"{store}/bars")
-    return bars.join(done, ["symbol", "fetched_at"], "left_semi").select(*bars.columns)
+    rows = versions.current(spark, store, "symbol", STORE_SCHEMA)
+    return rows.select("symbol", "ts", "open", "high", "low", "close", "volume", "fetched_at")

@@ -286,7 +286,7 @@ def test_store_refresh_resumes_without_loss_or_repeats(spark):
     refresh_store(records, watch, store)
     refresh_store(records, watch, store)
     expected = duck(root).execute(jobs.reference_sql("bar_collection_run")).fetchdf()
-    assert_same_rows(files.current_store(spark, store), expected)
+    assert_same_rows(files.read_store(spark, store), expected)
     manifest = spark.read.parquet(f"{store}/_manifest")
     assert manifest.count() == manifest.distinct().count()
 

@@ -57,11 +57,11 @@ def test_a_newest_request_without_usable_rows_empties_the_symbol(spark):
     store = run_dir(spark, "worked-store")
     old = [reply(at(10), "20240105  09:15:00", 1.0), reply(at(10), "20240105  09:20:00", 2.0)]
     refresh_store(spark.createDataFrame(old, RECORDS), watch(spark), store)
-    assert closes(files.current_store(spark, store)) == [1.0, 2.0]
+    assert closes(files.read_store(spark, store)) == [1.0, 2.0]
     new = spark.createDataFrame([*old, reply(at(11), "20240105  09:25:00", 3.0, 0), reply(at(11), "no time", 4.0)], RECORDS)
     refresh_store(new, watch(spark), store)
     refresh_store(new, watch(spark), store)
-    assert closes(files.current_store(spark, store)) == []
+    assert closes(files.read_store(spark, store)) == []
     assert spark.read.parquet(f"{store}/_quarantine").count() == 1
 
 
@@ -76,7 +76,7 @@ def test_a_streamed_request_whose_first_rows_are_dropped(spark):
         spark.createDataFrame(rows, RECORDS).coalesce(1).write.parquet(f"{work}/in/{i}")
         stream = spark.readStream.schema(table_schema("bar_records")).option("recursiveFileLookup", "true").parquet(f"{work}/in")
         SJ.stream_bar_store(stream, watch(spark), f"{work}/store", f"{work}/checkpoint", trigger=ONCE).awaitTermination()
-        assert closes(files.current_store(spark, f"{work}/store")) == [[1.0, 2.0], [], [3.0]][i]
+        assert closes(files.read_store(spark, f"{work}/store")) == [[1.0, 2.0], [], [3.0]][i]
 
 
 def test_instrument_list_keeps_spaces_quotes_and_line_ends(spark):
