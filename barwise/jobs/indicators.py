@@ -55,7 +55,7 @@ def supertrend(spark: SparkSession, root: str, period: int = 14, multiplier: flo
 
 def prior_day_context(spark: SparkSession, root: str, period: int = 14) -> DataFrame:
     """Previous session's close and daily ATR for every symbol-session."""
-    return C.prior_day_context(clean_bars(spark, root), period)
+    return C.prior_day_context(clean_bars(spark, root), period=period)
 
 
 def session_true_range(spark: SparkSession, root: str) -> DataFrame:

@@ -155,6 +155,19 @@ def orb_plain_signals_run(spark: SparkSession, root: str) -> DataFrame:
     return _signal_run(spark, signals, "orb_plain_signals_run")
 
 
+def orb_signals_from_files(spark: SparkSession, root: str) -> DataFrame:
+    """Plain breakout signals from the collectors' bar files, with the stop's ATR from each symbol's own daily file.
+
+    Writes the entry and exit order tables, and the lines that couldn't be read.
+    """
+    bars, unreadable = files.collected_bars(read_table(spark, root, "bar_files"))
+    unreadable.write.parquet(f"{run_dir(spark, 'orb_signals_from_files')}/unreadable_lines")
+    bars = materialize(bars, "collected_bars")
+    minute, daily = (bars.where(F.col("grain") == g).drop("grain") for g in (files.MINUTE_GRAIN, files.DAILY_GRAIN))
+    signals = S.with_stops(S.orb_signals(minute), C.prior_day_context(minute, daily)).select(*PLAIN_COLUMNS)
+    return _signal_run(spark, signals, "orb_signals_from_files")
+
+
 def orb_trend_signals_run(spark: SparkSession, root: str) -> DataFrame:
     """Trend-filtered, ATR-gated breakout entries with stops and exits; writes entry and exit order tables."""
     bars = shared_clean(spark, root)

@@ -59,9 +59,10 @@ def gated_trend_bars(bars: DataFrame, context: DataFrame, minutes=TREND_MINUTES,
     return C.atr_consumed_gate(C.session_true_range(trend, context), fraction)
 
 
-def trend_signal_table(bars: DataFrame) -> DataFrame:
-    """Trend-filtered, ATR-gated entries with stops and exits from clean bars."""
-    context = materialize(C.prior_day_context(bars), "prior_day_context")
+def trend_signal_table(bars: DataFrame, context: DataFrame | None = None) -> DataFrame:
+    """Trend-filtered, ATR-gated entries with stops and exits from clean bars; ``context`` is worked out if not given."""
+    if context is None:
+        context = materialize(C.prior_day_context(bars), "prior_day_context")
     return S.with_stops(S.trend_signals(gated_trend_bars(bars, context), TREND_MINUTES), context)
 
 

@@ -23,6 +23,7 @@ from barwise.functions.times import (
     time_shape,
     seconds_of_day,
 )
+from barwise.operators.calendar import in_trading_hours
 
 PRICE_COLS = ("open", "high", "low", "close")
 OHLCV = ("open", "high", "low", "close", "volume")
@@ -134,14 +135,21 @@ def bar_history(
     regular_hours: bool = True,
     open_time: str = "09:15",
     close_time: str = "15:30",
+    calendar: DataFrame | None = None,
 ) -> DataFrame:
     """Look-back slice ``end - lookback <= ts < end``, optionally regular hours only.
 
+    Regular hours are from ``open_time`` to ``close_time`` for all symbols, or each
+    symbol's own where a ``calendar`` is given (see
+    :func:`barwise.operators.calendar.trading_days`): holidays then have no bars.
+
     Both bounds are plain comparisons on ``ts``, so they reach a Parquet scan of
     stored bars.
     """
     end_ts = F.lit(end).cast("timestamp_ntz")
     out = bars.filter((F.col("ts") >= end_ts - F.expr(f"INTERVAL {int(lookback_days)} DAYS")) & (F.col("ts") < end_ts))
+    if regular_hours and calendar is not None:
+        return in_trading_hours(out, calendar)
     if regular_hours:
         t = seconds_of_day("ts")
         out = out.filter((t >= clock(open_time)) & (t < clock(close_time)))

@@ -18,13 +18,18 @@ def daily_atr(daily: DataFrame, period: int = 14) -> DataFrame:
     return with_atr.withColumn("atr", F.when(rn >= period, F.col("atr")))
 
 
-def prior_day_context(bars: DataFrame, period: int = 14) -> DataFrame:
-    """Per (symbol, session): the latest earlier session with bars, its close and daily ATR.
+def prior_day_context(bars: DataFrame, daily: DataFrame | None = None, period: int = 14) -> DataFrame:
+    """Per (symbol, session): the latest earlier session with a daily bar, its close and daily ATR.
 
-    All three are null for a symbol's first session.  Every intraday session
-    is itself a daily row, so "latest earlier session" is the previous daily
-    row of the symbol; the daily table is small (one row per symbol-day).
+    All three are null if there is none.  ``daily`` is a daily feed of its own
+    (symbol, session, open, high, low, close), usually longer than the history of
+    ``bars``; the two need not have the same days.  Without it, the daily bars are
+    built from ``bars``: every intraday session is then itself a daily row, and the
+    latest earlier one is the symbol's previous row.  Daily tables are small (one row
+    per symbol-day).
     """
+    if daily is not None:
+        return latest_before(bars.select("symbol", "session").distinct(), daily_atr(daily, period))
     daily = daily_atr(B.daily_bars(bars), period)
     w = Window.partitionBy("symbol").orderBy("session")
     return daily.select(
@@ -36,6 +41,22 @@ def prior_day_context(bars: DataFrame, period: int = 14) -> DataFrame:
     )
 
 
+def latest_before(sessions: DataFrame, daily: DataFrame) -> DataFrame:
+    """``sessions`` with the last row of ``daily`` dated before them, as (prior_session, prior_close, prior_atr).
+
+    Both are put into one sequence per symbol, where a session comes before a
+    daily row of the same day, so one sort finds what a join on a range of days
+    would.
+    """
+    facts = F.struct(F.col("session").alias("prior_session"), F.col("close").alias("prior_close"), F.col("atr").alias("prior_atr"))
+    rows = sessions.select("symbol", "session", F.lit(False).alias("is_daily")).unionByName(
+        daily.select("symbol", "session", F.lit(True).alias("is_daily"), facts.alias("facts")), allowMissingColumns=True
+    )
+    before = Window.partitionBy("symbol").orderBy("session", "is_daily").rowsBetween(Window.unboundedPreceding, -1)
+    known = rows.withColumn("known", F.last("facts", ignorenulls=True).over(before))
+    return known.where(~F.col("is_daily")).select("symbol", "session", "known.*")
+
+
 def session_true_range(bars: DataFrame, context: DataFrame) -> DataFrame:
     """Session high, low and true range so far at each bar, against the prior close.
 

@@ -57,7 +57,7 @@ def true_range(bars: DataFrame, target: str = "tr", key: str = "symbol", order:
 
 
 def per_symbol(
-    df: DataFrame, key: str, order: str, new_fields: list[T.StructField], start: Callable[[], Callable[[pd.DataFrame], dict]]
+    df: DataFrame, key: str | list[str], order: str | list[str], new_fields: list[T.StructField], start: Callable[[], Callable[[pd.DataFrame], dict]]
 ) -> DataFrame:
     """Adds columns that depend on a symbol's earlier rows, read in ``order`` one Arrow batch at a time.
 
@@ -73,7 +73,8 @@ def per_symbol(
 
     schema = T.StructType(list(df.schema.fields) + new_fields)
     # Spark keeps this order, as it begins with the grouping key.
-    return df.repartition(key).sortWithinPartitions(key, order).groupBy(key).applyInPandas(run, schema)
+    keys, orders = ([c] if isinstance(c, str) else c for c in (key, order))
+    return df.repartition(*keys).sortWithinPartitions(*keys, *orders).groupBy(*keys).applyInPandas(run, schema)
 
 
 def _seeded(df: DataFrame, base: str, target: str, period: int, alpha: float, key: str, order: str, method: str = "sequential") -> DataFrame:

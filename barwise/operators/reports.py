@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from barwise.functions.times import DATETIME_FORMATS
 from barwise.operators.bars import INTRADAY, with_ts
-from barwise.operators.records import latest_order_status
+from barwise.operators.indicators import per_symbol
+from barwise.operators.records import latest, latest_order_status, parse_number
 
 #: What a broker sends for a number that isn't set.
 UNSET = 1.7976931348623157e308
@@ -44,7 +47,7 @@ def account_day_statement(order_status: DataFrame, account_values: DataFrame, po
     funds = (
         account_values.filter((F.col("tag") == "AvailableFunds") & (F.col("currency") == "INR"))
         .groupBy("account", F.to_date("ts").alias("day"))
-        .agg(F.max_by(F.struct(number_set(F.col("value").try_cast("double")).alias("amount")), newest).alias("funds"))
+        .agg(F.max_by(F.struct(number_set(parse_number("value")).alias("amount")), newest).alias("funds"))
     )
     held = positions.groupBy("account", "symbol", F.to_date("ts").alias("day")).agg(
         (F.max_by("position", newest) != 0).cast("int").alias("open")
@@ -175,3 +178,108 @@ def backtest_summary(trades: DataFrame) -> DataFrame:
         F.coalesce(F.sum("profit"), F.lit(0.0)).alias("profit"),
         F.max("fall").alias("max_drawdown"),
     )
+
+
+def walk_forward(trades: DataFrame, lengths: tuple[int, ...] = (5, 10, 30)) -> DataFrame:
+    """What each session earns with the opening-range length that had earned most before it.
+
+    ``trades`` has (minutes, symbol, session, profit); open ones have no profit and
+    don't count.  One row per (symbol, session) with a trade of any length, from the
+    symbol's second such session on.  Of equally good lengths the shortest is
+    chosen.  Profits and their totals are rounded to 0.01 before they are compared.
+    """
+    cents = lambda c: F.round(c, 2)
+    earned = lambda n: cents(F.coalesce(F.sum(F.when(F.col("minutes") == n, cents("profit"))), F.lit(0.0)))
+    sessions = trades.where("profit is not null").groupBy("symbol", "session").agg(*[earned(n).alias(f"_{n}") for n in lengths])
+    earlier = Window.partitionBy("symbol").orderBy("session").rowsBetween(Window.unboundedPreceding, -1)
+    choices = [
+        F.struct(cents(F.sum(f"_{n}").over(earlier)).alias("total"), F.lit(-n).alias("minus"), F.col(f"_{n}").alias("profit"))
+        for n in lengths
+    ]
+    return sessions.withColumn("best", F.array_max(F.array(*choices))).where("best.total is not null").select(
+        "symbol", "session", (-F.col("best.minus")).alias("chosen_minutes"), F.col("best.total").alias("past_profit"),
+        "best.profit", F.greatest(*[f"_{n}" for n in lengths]).alias("best_profit"),
+    )
+
+
+def execution_costs(intents: DataFrame, order_status: DataFrame, quote_ticks: DataFrame) -> DataFrame:
+    """What each filled parent order cost against the midpoint quoted when it was requested.
+
+    Requests and quotes of a symbol and day are put into one sequence, where each
+    request takes the latest bid and ask at or before it.  Without both, mid and cost
+    are null.  A positive cost is a loss.
+    """
+    fills = latest(order_status, ["account", "order_id"], ["filled", "avg_fill_price"]).where("filled > 0")
+    filled = intents.select("parent_id", "account", "symbol", "ts", "action").distinct().join(
+        fills.withColumnRenamed("order_id", "parent_id"), ["account", "parent_id"]
+    )
+    quotes = quote_ticks.where(F.col("field").isin(1, 2) & (F.col("price") > 0)).select("symbol", "ts", "seq", "field", "price")
+    request = F.struct("parent_id", "account", "action", "filled", "avg_fill_price")
+    rows = quotes.unionByName(filled.select("symbol", "ts", request.alias("request")), allowMissingColumns=True)
+    until = Window.partitionBy("symbol", F.to_date("ts")).orderBy("ts", F.col("request").isNotNull(), "seq").rowsBetween(
+        Window.unboundedPreceding, 0
+    )
+    latest_of = lambda field: F.last(F.when(F.col("field") == field, F.col("price")), ignorenulls=True).over(until)
+    priced = rows.withColumn("bid", latest_of(1)).withColumn("ask", latest_of(2)).where("request is not null")
+    priced = priced.select("symbol", "request.*", "bid", "ask", ((F.col("bid") + F.col("ask")) / 2).alias("mid"))
+    paid = (F.col("avg_fill_price") - F.col("mid")) * F.col("filled")
+    priced = priced.withColumn("cost", F.when(F.col("action") == "BUY", paid).otherwise(-paid))
+    return priced.select(
+        "parent_id", "account", "symbol", "action", "filled", "avg_fill_price", "bid", "ask", "mid",
+        F.round("cost", 4).alias("cost"), F.round(10000 * F.col("cost") / (F.col("mid") * F.col("filled")), 4).alias("cost_bps"),
+    )
+
+
+def order_trades(intents: DataFrame, order_status: DataFrame) -> DataFrame:
+    """(account, symbol, ts, order_id, quantity, price) of every order with fills; sold quantities are negative.
+
+    An order belongs to the request with its id, or to one whose id is one or two
+    lower, as children are numbered; the closest counts.  Children trade on the
+    other side.  Orders without a request are left out.
+    """
+    filled = latest(order_status, ["account", "order_id"], ["filled", "avg_fill_price", "ts"]).where("filled > 0")
+    legs = intents.select(
+        "account", "symbol", "action", "parent_id", F.explode(F.sequence(F.col("parent_id"), F.col("parent_id") + 2)).alias("order_id")
+    )
+    owners = legs.groupBy("account", "order_id").agg(F.max(F.struct("parent_id", "symbol", "action")).alias("request"))
+    buys = (F.col("request.action") == "BUY") == (F.col("order_id") == F.col("request.parent_id"))
+    return filled.join(owners, ["account", "order_id"]).select(
+        "account", "request.symbol", "ts", "order_id",
+        F.when(buys, F.col("filled")).otherwise(-F.col("filled")).alias("quantity"), F.col("avg_fill_price").alias("price"),
+    )
+
+
+class Ledger:
+    """Position, average cost and realised profit of one account and symbol after each of its trades."""
+
+    def __init__(self) -> None:
+        self.position = self.cost = self.realised = 0.0
+
+    def __call__(self, trades: pd.DataFrame) -> dict[str, list[float | None]]:
+        after = []
+        for quantity, price in zip(trades["quantity"].tolist(), trades["price"].tolist()):
+            held, self.position = self.position, self.position + quantity
+            if held * quantity >= 0:
+                self.cost = (held * self.cost + quantity * price) / self.position
+            else:
+                closed = min(abs(held), abs(quantity))
+                self.realised += (price - self.cost) * (closed if held > 0 else -closed)
+                if abs(quantity) > abs(held):
+                    self.cost = price
+            after.append((self.position, self.cost if self.position else None, self.realised))
+        return dict(zip(("position", "avg_cost", "realised_profit"), map(list, zip(*after))))
+
+
+def trade_ledger(trades: DataFrame) -> DataFrame:
+    """``trades`` as from :func:`order_trades`, with position, avg_cost and realised_profit after each, from a flat start."""
+    fields = [T.StructField(c, T.DoubleType()) for c in ("position", "avg_cost", "realised_profit")]
+    return per_symbol(trades, ["account", "symbol"], ["ts", "order_id"], fields, Ledger)
+
+
+def realised_profits(ledger: DataFrame) -> DataFrame:
+    """Number of trades, realised profit, open quantity and average cost per (account, symbol)."""
+    last = F.max_by(F.struct("position", "avg_cost", "realised_profit"), F.struct("ts", "order_id"))
+    return ledger.groupBy("account", "symbol").agg(F.count(F.lit(1)).alias("trades"), last.alias("last")).select(
+        "account", "symbol", "trades", F.round("last.realised_profit", 4).alias("realised_profit"),
+        F.col("last.position").alias("open_quantity"), "last.avg_cost",
+    )

@@ -41,6 +41,16 @@ def with_opening_range(bars: DataFrame, buffer: float = 0.001) -> DataFrame:
     )
 
 
+def with_range_of(bars: DataFrame, minutes: int, buffer: float = 0.001) -> DataFrame:
+    """As :func:`with_opening_range`, from all bars that start less than ``minutes`` after the first; adds ``in_range``."""
+    w = _whole_session()
+    timed = bars.withColumn("first_ts", F.min("ts").over(w))
+    timed = timed.withColumn("in_range", F.col("ts") < F.col("first_ts") + interval(60 * minutes))
+    return timed.withColumn("or_high", F.max(F.when(F.col("in_range"), F.col("high"))).over(w) * F.lit(1.0 + buffer)).withColumn(
+        "or_low", F.min(F.when(F.col("in_range"), F.col("low"))).over(w) * F.lit(1.0 - buffer)
+    )
+
+
 def opening_range(bars: DataFrame, buffer: float = 0.001) -> DataFrame:
     """One row per (symbol, session): the first bar's time and its widened high and low."""
     return bars.groupBy(*SESSION).agg(
@@ -151,14 +161,21 @@ def orb_signals(
     cutoffs: Cutoffs = DEFAULT_CUTOFFS,
     buffer: float = 0.001,
     bar_size: str = INTRADAY,
+    range_minutes: int | None = None,
 ) -> DataFrame:
     """Plain breakout entry and exit per (symbol, session) with an entry.
 
+    The opening range is the session's first bar, or its first ``range_minutes``;
+    only later bars can then enter.
+
     Columns: symbol, session, side, entry_ts, decision_ts, entry_close,
     or_high, or_low, exit_ts, exit_reason (``reversal`` or ``time``; a
     reversal wins on the same bar), exit_close.  Exit columns are null when
     no later bar qualifies.
     """
+    if range_minutes is not None:
+        side = F.when(~F.col("in_range"), _breakout_side())
+        return _signals(with_range_of(bars, range_minutes, buffer), side, _range_reversal(), cutoffs, bar_size)
     return _signals(with_opening_range(bars, buffer), _breakout_side(), _range_reversal(), cutoffs, bar_size)
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwise.functions.times import parse_bar_time
+from barwise.operators.records import parse_number
 from barwise.sources import versions
 
 BAR_CSV_SCHEMA = "Date string, Open double, High double, Low double, Close double, Volume bigint"
@@ -72,45 +73,84 @@ def read_bar_csv_store(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def bars_from_files(files: DataFrame) -> DataFrame:
-    """Bars of per-symbol files, one ``file_name`` and ``content`` a row.
+def file_lines(files: DataFrame) -> DataFrame:
+    """Lines of per-symbol bar files as text cells: one ``file_name`` and ``content`` a row go in.
 
-    Files are named ``X_Minute.csv`` (five-minute bars), ``X_Daily.csv`` (daily)
-    or ``X.csv`` (daily if no line has a time of day), X being the symbol.  The
-    header names the columns: ``Date`` or ``DateTime``, prices, and ``Volume``
-    if there is one.  Lines may end in CRLF or LF.  ``ts_ok`` flags rows whose
-    time doesn't parse.  Columns: symbol, grain, ts, ts_ok, date, open, high,
-    low, close, volume.
+    Columns: file_name, symbol and suffix (``_Minute``, ``_Daily`` or none) from
+    the name, timed (the file has times of day), line (from 0), date, open, high,
+    low, close and volume.  The header names the columns; a missing one is null.
     """
     stem = F.regexp_replace("file_name", r"\.csv$", "")
     lines = files.select(
+        "file_name",
         F.regexp_replace(stem, r"_(Minute|Daily)$", "").alias("symbol"),
         F.regexp_extract(stem, r"_(Minute|Daily)$", 0).alias("suffix"),
         F.contains("content", F.lit(":")).alias("timed"),
         F.split("content", r"\r?\n").alias("lines"),
     )
     header = F.split(F.get("lines", F.lit(0)), ",")
+    body = F.slice("lines", 2, F.greatest(F.size("lines") - 1, F.lit(0)))
     cells = lines.select(
-        "symbol", "suffix", "timed", header.alias("header"), F.explode(F.slice("lines", 2, F.greatest(F.size("lines") - 1, F.lit(0)))).alias("line")
-    ).filter(F.length("line") > 0).withColumn("cells", F.split("line", ","))
+        "file_name", "symbol", "suffix", "timed", header.alias("header"), F.posexplode(body).alias("line", "text")
+    ).filter(F.length("text") > 0).withColumn("cells", F.split("text", ","))
 
     def cell(*names: str) -> Column:
         # a column that the header lacks has position 0, and so no value
         found = [F.try_element_at("cells", F.nullif(F.array_position("header", F.lit(n)), F.lit(0)).cast("int")) for n in names]
         return F.coalesce(*found)
 
+    return cells.select(
+        "file_name", "symbol", "suffix", "timed", "line", cell("Date", "DateTime").alias("date"),
+        *[cell(n).alias(n.lower()) for n in ("Open", "High", "Low", "Close", "Volume")],
+    )
+
+
+def bars_from_files(files: DataFrame) -> DataFrame:
+    """Bars of per-symbol files, one ``file_name`` and ``content`` a row.
+
+    Files are named ``X_Minute.csv`` (five-minute bars), ``X_Daily.csv`` (daily)
+    or ``X.csv`` (daily if no line has a time of day), X being the symbol.  The
+    header names the columns: ``Date`` or ``DateTime``, prices, and ``Volume``
+    if there is one.  Lines may end in CRLF or LF.  ``ts_ok`` flags rows whose
+    time doesn't parse.  Columns: symbol, grain, ts, ts_ok, date, open, high,
+    low, close, volume.
+    """
     ts = parse_bar_time("date")
     grain = F.coalesce(
         F.when(F.col("suffix") == "_Minute", MINUTE_GRAIN).when(F.col("suffix") == "_Daily", DAILY_GRAIN),
         F.when(F.col("timed"), MINUTE_GRAIN).otherwise(DAILY_GRAIN),
     )
-    return cells.withColumn("date", cell("Date", "DateTime")).select(
+    return file_lines(files).select(
         "symbol", grain.alias("grain"), ts.alias("ts"), ts.isNotNull().alias("ts_ok"), "date",
-        *[cell(n).try_cast("double").alias(n.lower()) for n in ("Open", "High", "Low", "Close")],
-        cell("Volume").try_cast("double").cast("bigint").alias("volume"),
+        *[F.col(c).try_cast("double").alias(c) for c in ("open", "high", "low", "close")],
+        F.col("volume").try_cast("double").cast("bigint").alias("volume"),
     )
 
 
+def collected_bars(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(bars, unreadable) of the collectors' ``X_Minute.csv`` and ``X_Daily.csv`` files; other files don't count.
+
+    bars: grain, symbol, session, ts, prices and volume of lines with a readable
+    time and four prices and a volume other than 0.  Of a file's lines with the same time the last
+    one counts.  unreadable: file_name, line and cells of lines without a readable
+    time or price.
+    """
+    daily = F.col("suffix") == "_Daily"
+    ts = F.when(daily, parse_bar_time("date", ("yyyy-MM-dd",))).otherwise(parse_bar_time("date", ("yyyy-MM-dd HH:mm:ss",)))
+    lines = file_lines(files).where(F.col("suffix") != "").withColumn("ts", ts)
+    numbers = {c: parse_number(c) for c in ("open", "high", "low", "close")}
+    readable = F.col("ts").isNotNull()
+    for number in numbers.values():
+        readable &= number.isNotNull()
+    good = lines.where(readable).withColumns(numbers | {"volume": parse_number("volume").cast("bigint")})
+    good = good.where(~F.col("volume").eqNullSafe(0))
+    values = F.struct("line", *numbers, "volume")
+    grain = F.when(daily, DAILY_GRAIN).otherwise(MINUTE_GRAIN)
+    last = good.groupBy(grain.alias("grain"), "symbol", "ts").agg(F.max(values).alias("bar"))
+    bars = last.select("grain", "symbol", F.to_date("ts").alias("session"), "ts", *[f"bar.{c}" for c in numbers], "bar.volume")
+    return bars, lines.where(~readable).select("file_name", "line", "date", *numbers, "volume")
+
+
 def read_bars_csv(spark: SparkSession, path: str, pattern: str = "*.csv") -> DataFrame:
     """Bars of the per-symbol files in a folder (see :func:`bars_from_files`), each read by one task."""
     name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
