@@ -130,6 +130,79 @@ def trend_step(state: TrendState, high: float, low: float, close: float, period:
     return TrendStep(tr, atr, upper, lower, line, direction, new)
 
 
+class Path:
+    """A SuperTrend after each of several bars, as arrays named like the slots of :class:`TrendState`."""
+
+    def __init__(self, **columns: np.ndarray):
+        self.__dict__.update(columns)
+
+    def state(self, at: int) -> TrendState:
+        values = {c: getattr(self, c)[at].item() for c in TrendState.__slots__}
+        return TrendState(**values | {"prev_close": None if values["prev_close"] != values["prev_close"] else values["prev_close"]})
+
+
+def true_ranges(high: np.ndarray, low: np.ndarray, before: np.ndarray) -> np.ndarray:
+    """True range of each bar; a close before it that is NaN doesn't count."""
+    return np.fmax(high - low, np.fmax(np.abs(high - before), np.abs(low - before)))
+
+
+def trend_path(state: TrendState, high: np.ndarray, low: np.ndarray, close: np.ndarray, period: int, multiplier: float) -> Path:
+    """:func:`trend_step` for one bar after another, from ``state`` on; the first row is ``state`` itself.
+
+    Whatever doesn't depend on the path is worked out for all bars at once, so
+    the loop only carries the average and the two bands.
+    """
+    closes = np.append(np.nan if state.prev_close is None else state.prev_close, close)
+    ranges = true_ranges(high, low, closes[:-1])
+    seeding = max(0, min(len(close), period - state.count))
+    total = np.cumsum(np.append(state.tr_sum, ranges[:seeding]))
+    total = np.append(total, np.full(len(close) - seeding, total[-1]))
+    out = np.zeros((4, len(close) + 1))
+    out[:, 0] = average, upper, lower, line = state.atr, state.upper, state.lower, state.line
+    if seeding and state.count + seeding == period:
+        out[0, seeding] = average = float(total[seeding]) / period
+        upper = lower = line = 0.0
+    alpha, found = 1 / period, []
+    bars = zip(ranges[seeding:].tolist(), ((high + low) / 2)[seeding:].tolist(), closes[seeding:].tolist(), close[seeding:].tolist())
+    for tr, mid, before, now in bars:
+        average = (1 - alpha) * average + alpha * tr
+        reach = multiplier * average
+        old_upper, old_lower = upper, lower
+        if mid + reach < upper or before > upper:
+            upper = mid + reach
+        if mid - reach > lower or before < lower:
+            lower = mid - reach
+        if line == old_upper:
+            line = upper if now <= upper else lower
+        elif line == old_lower:
+            line = lower if now >= lower else upper
+        else:
+            line = 0.0
+        found.append((average, upper, lower, line))
+    if found:
+        out[:, seeding + 1 :] = np.array(found).T
+    count = state.count + np.arange(len(close) + 1)
+    return Path(count=count, tr_sum=total, atr=out[0], prev_close=closes, upper=out[1], lower=out[2], line=out[3])
+
+
+def trend_steps(before: Path, at: np.ndarray, high: np.ndarray, low: np.ndarray, close: np.ndarray, period: int, multiplier: float) -> np.ndarray:
+    """The SuperTrend line of single steps from the states ``at`` of a path, all at once."""
+    count, total, average, closed, old_upper, old_lower, line = (getattr(before, c)[at] for c in TrendState.__slots__)
+    tr = true_ranges(high, low, closed)
+    average = (1 - 1 / period) * average + 1 / period * tr
+    mid, reach = (high + low) / 2, multiplier * average
+    upper = np.where((mid + reach < old_upper) | (closed > old_upper), mid + reach, old_upper)
+    lower = np.where((mid - reach > old_lower) | (closed < old_lower), mid - reach, old_lower)
+    from_upper, from_lower = np.where(close <= upper, upper, lower), np.where(close >= lower, lower, upper)
+    line = np.where(line == old_upper, from_upper, np.where(line == old_lower, from_lower, 0.0))
+    return np.where(count >= period, line, 0.0)
+
+
+def directions(line: np.ndarray, close: np.ndarray) -> np.ndarray:
+    """``down`` below the line, else ``up``; None while the line isn't positive."""
+    return np.where(line > 0, np.where(close < line, "down", "up").astype(object), None)
+
+
 class SuperTrend:
     """ATR bands, SuperTrend line and direction over bars that come in several batches."""
 
@@ -138,15 +211,47 @@ class SuperTrend:
         self.multiplier = multiplier
         self.state = TrendState()
 
-    def __call__(self, high: np.ndarray, low: np.ndarray, close: np.ndarray) -> dict[str, np.ndarray | list]:
-        numbers = np.full((5, len(close)), np.nan)
-        direction: list[str | None] = [None] * len(close)
-        for i in np.flatnonzero(~np.isnan(high + low + close)).tolist():
-            step = trend_step(self.state, float(high[i]), float(low[i]), float(close[i]), self.period, self.multiplier)
-            self.state = step.state
-            numbers[:, i] = step.tr, step.atr, step.upper, step.lower, step.line
-            direction[i] = step.direction
-        return dict(zip(("tr", "atr", "upper", "lower", "st"), numbers)) | {"direction": direction}
+    def __call__(self, high: np.ndarray, low: np.ndarray, close: np.ndarray) -> dict[str, np.ndarray]:
+        known = ~np.isnan(high + low + close)
+        bars = [values[known] for values in (high, low, close)]
+        path = trend_path(self.state, *bars, self.period, self.multiplier)
+        found = dict(tr=true_ranges(*bars[:2], path.prev_close[:-1]), atr=path.atr[1:], upper=path.upper[1:], lower=path.lower[1:], st=path.line[1:])
+        self.state = path.state(-1)
+        numbers = {name: np.full(len(close), np.nan) for name in found}
+        for name, values in found.items():
+            numbers[name][known] = values
+        direction = np.full(len(close), None, object)
+        direction[known] = directions(found["st"], bars[2])
+        return numbers | {"direction": direction}
+
+
+class ProvisionalTrends:
+    """SuperTrend of a resampled series as known at each base bar, over bars that come in several batches.
+
+    Gives what :class:`ProvisionalTrend` gives bar by bar.  Only whole buckets
+    follow one another; the steps inside them start from the state before their
+    bucket and are taken all at once.
+    """
+
+    def __init__(self, period: int, multiplier: float):
+        self.period = period
+        self.multiplier = multiplier
+        self.state = TrendState()  # before the open bucket
+        self.open = np.zeros((4, 0))  # its number, high, low and latest close
+
+    def __call__(self, bucket: np.ndarray, high: np.ndarray, low: np.ndarray, close: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        carried = self.open.shape[1]
+        bars = np.concatenate([self.open, np.stack([bucket, high, low, close])], axis=1)
+        new = np.diff(bars[0], prepend=np.nan) != 0
+        number = np.cumsum(new) - 1
+        top = pd.Series(bars[1]).groupby(number).cummax().to_numpy()
+        bottom = pd.Series(bars[2]).groupby(number).cummin().to_numpy()
+        last = np.append(np.flatnonzero(new)[1:], len(number)) - 1
+        path = trend_path(self.state, top[last], bottom[last], bars[3][last], self.period, self.multiplier)
+        line = trend_steps(path, number, top, bottom, bars[3], self.period, self.multiplier)[carried:]
+        self.state = path.state(-2)
+        self.open = np.array([[bars[0][-1]], [top[-1]], [bottom[-1]], [bars[3][-1]]])
+        return line, directions(line, close)
 
 
 class AverageTrueRange:
@@ -162,8 +267,7 @@ class AverageTrueRange:
         if known.any():
             before = np.append(self.close, close[known])
             self.close, before = before[-1], before[:-1]
-            gaps = np.fmax(np.abs(high[known] - before), np.abs(low[known] - before))
-            tr[known] = np.fmax(high[known] - low[known], gaps) if given is None else given[known]
+            tr[known] = true_ranges(high[known], low[known], before) if given is None else given[known]
         return {"tr": tr, "atr": self.average(tr)}
 
 

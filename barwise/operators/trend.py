@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from barwise.operators.indicators import per_symbol
-from barwise.operators.recurrences import ProvisionalTrend
+from barwise.operators.recurrences import ProvisionalTrends
 
 DEFAULT_MINUTES = (5, 15, 30)
 
@@ -32,17 +32,14 @@ def trend_columns(minutes=DEFAULT_MINUTES) -> list[T.StructField]:
 
 def provisional_trends(minutes, period: int, multiplier: float) -> Callable[[pd.DataFrame], dict]:
     """A function that gives line and direction per timeframe for the next bars of one symbol."""
-    trackers = {m: ProvisionalTrend(period, multiplier) for m in minutes}
+    trackers = {m: ProvisionalTrends(period, multiplier) for m in minutes}
 
     def compute(pdf: pd.DataFrame) -> dict:
         out = {}
-        ts = pd.to_datetime(pdf["ts"])
-        high, low, close = (pdf[c].to_numpy(dtype="float64").tolist() for c in ("high", "low", "close"))
+        minute = pdf["ts"].to_numpy().astype("datetime64[m]").astype("int64")
+        prices = [pdf[c].to_numpy(dtype="float64") for c in ("high", "low", "close")]
         for m, tracker in trackers.items():
-            buckets = ts.dt.floor(f"{m}min").tolist()
-            steps = [tracker.update(*bar) for bar in zip(buckets, high, low, close)]
-            out[f"st_{m}"] = [step.line for step in steps]
-            out[f"trend_{m}"] = [step.direction for step in steps]
+            out[f"st_{m}"], out[f"trend_{m}"] = tracker(minute // m, *prices)
         return out
 
     return compute
