@@ -185,17 +185,18 @@ def trend_path(state: TrendState, high: np.ndarray, low: np.ndarray, close: np.n
     return Path(count=count, tr_sum=total, atr=out[0], prev_close=closes, upper=out[1], lower=out[2], line=out[3])
 
 
-def trend_steps(before: Path, at: np.ndarray, high: np.ndarray, low: np.ndarray, close: np.ndarray, period: int, multiplier: float) -> np.ndarray:
-    """The SuperTrend line of single steps from the states ``at`` of a path, all at once."""
+def trend_steps(before: Path, at: np.ndarray, high: np.ndarray, low: np.ndarray, close: np.ndarray, period: int, multiplier: float) -> tuple[np.ndarray, np.ndarray]:
+    """(atr, line) of single steps from the states ``at`` of a path, all at once."""
     count, total, average, closed, old_upper, old_lower, line = (getattr(before, c)[at] for c in TrendState.__slots__)
     tr = true_ranges(high, low, closed)
-    average = (1 - 1 / period) * average + 1 / period * tr
+    later = (1 - 1 / period) * average + 1 / period * tr
+    average = np.where(count >= period, later, np.where(count == period - 1, (total + tr) / period, 0.0))
     mid, reach = (high + low) / 2, multiplier * average
     upper = np.where((mid + reach < old_upper) | (closed > old_upper), mid + reach, old_upper)
     lower = np.where((mid - reach > old_lower) | (closed < old_lower), mid - reach, old_lower)
     from_upper, from_lower = np.where(close <= upper, upper, lower), np.where(close >= lower, lower, upper)
     line = np.where(line == old_upper, from_upper, np.where(line == old_lower, from_lower, 0.0))
-    return np.where(count >= period, line, 0.0)
+    return average, np.where(count >= period, line, 0.0)
 
 
 def directions(line: np.ndarray, close: np.ndarray) -> np.ndarray:
@@ -228,9 +229,10 @@ class SuperTrend:
 class ProvisionalTrends:
     """SuperTrend of a resampled series as known at each base bar, over bars that come in several batches.
 
-    Gives what :class:`ProvisionalTrend` gives bar by bar.  Only whole buckets
-    follow one another; the steps inside them start from the state before their
-    bucket and are taken all at once.
+    Each base bar updates the running high and low of its bucket; the value at that
+    bar is one step from the state after the previous bucket, using the running high,
+    the running low and the bar's close.  Only whole buckets follow one another, so
+    all steps inside them are taken at once.
     """
 
     def __init__(self, period: int, multiplier: float):
@@ -239,7 +241,8 @@ class ProvisionalTrends:
         self.state = TrendState()  # before the open bucket
         self.open = np.zeros((4, 0))  # its number, high, low and latest close
 
-    def __call__(self, bucket: np.ndarray, high: np.ndarray, low: np.ndarray, close: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def __call__(self, bucket: np.ndarray, high: np.ndarray, low: np.ndarray, close: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Line, direction and ATR as known at each bar."""
         carried = self.open.shape[1]
         bars = np.concatenate([self.open, np.stack([bucket, high, low, close])], axis=1)
         new = np.diff(bars[0], prepend=np.nan) != 0
@@ -248,10 +251,22 @@ class ProvisionalTrends:
         bottom = pd.Series(bars[2]).groupby(number).cummin().to_numpy()
         last = np.append(np.flatnonzero(new)[1:], len(number)) - 1
         path = trend_path(self.state, top[last], bottom[last], bars[3][last], self.period, self.multiplier)
-        line = trend_steps(path, number, top, bottom, bars[3], self.period, self.multiplier)[carried:]
+        steps = trend_steps(path, number, top, bottom, bars[3], self.period, self.multiplier)
+        average, line = (values[carried:] for values in steps)
         self.state = path.state(-2)
         self.open = np.array([[bars[0][-1]], [top[-1]], [bottom[-1]], [bars[3][-1]]])
-        return line, directions(line, close)
+        return line, directions(line, close), average
+
+    def save(self) -> list[float]:
+        """All that later bars need, as numbers."""
+        values = [getattr(self.state, c) for c in TrendState.__slots__]
+        return [float("nan") if v is None else float(v) for v in values] + self.open.ravel().tolist()
+
+    def load(self, saved: list[float]) -> None:
+        """Goes on from what :meth:`save` gave."""
+        count, total, average, close, *bands = saved[: len(TrendState.__slots__)]
+        self.state = TrendState(int(count), total, average, None if close != close else close, *bands)
+        self.open = np.array(saved[len(TrendState.__slots__) :]).reshape(4, -1)
 
 
 class AverageTrueRange:
@@ -269,55 +284,3 @@ class AverageTrueRange:
             self.close, before = before[-1], before[:-1]
             tr[known] = true_ranges(high[known], low[known], before) if given is None else given[known]
         return {"tr": tr, "atr": self.average(tr)}
-
-
-class ProvisionalTrend:
-    """SuperTrend of a resampled series as known at each base bar.
-
-    Each base bar updates the running high and low of its bucket; the value at
-    that bar is one provisional step from the state after the previous bucket,
-    using the running high, running low and the bar's close.  The state is
-    committed when the bucket changes.
-    """
-
-    def __init__(self, period: int, multiplier: float):
-        self.period = period
-        self.multiplier = multiplier
-        self.committed = TrendState()
-        self.bucket = None
-        self.run_high = None
-        self.run_low = None
-        self.pending: TrendState | None = None
-
-    def update(self, bucket, high: float, low: float, close: float) -> TrendStep:
-        if bucket != self.bucket:
-            if self.pending is not None:
-                self.committed = self.pending
-            self.bucket = bucket
-            self.run_high, self.run_low = high, low
-        else:
-            self.run_high = max(self.run_high, high)
-            self.run_low = min(self.run_low, low)
-        step = trend_step(self.committed, self.run_high, self.run_low, close, self.period, self.multiplier)
-        self.pending = step.state
-        return step
-
-
-#: Columns of one tracker in streaming state; the arrays hold a :class:`TrendState` in the order of its slots.
-TRACKER_STATE = "struct<bucket: long, run_high: double, run_low: double, committed: array<double>, pending: array<double>>"
-
-
-def tracker_to_row(t: ProvisionalTrend) -> tuple:
-    """The tracker as a value of ``TRACKER_STATE``."""
-    committed, pending = (
-        None if s is None else [None if (x := getattr(s, name)) is None else float(x) for name in TrendState.__slots__]
-        for s in (t.committed, t.pending)
-    )
-    return t.bucket, t.run_high, t.run_low, committed, pending
-
-
-def tracker_from_row(row: tuple, period: int, multiplier: float) -> ProvisionalTrend:
-    t = ProvisionalTrend(period, multiplier)
-    t.bucket, t.run_high, t.run_low, committed, pending = row
-    t.committed, t.pending = (s and TrendState(int(s[0]), *s[1:]) for s in (committed, pending))
-    return t

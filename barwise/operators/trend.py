@@ -39,7 +39,7 @@ def provisional_trends(minutes, period: int, multiplier: float) -> Callable[[pd.
         minute = pdf["ts"].to_numpy().astype("datetime64[m]").astype("int64")
         prices = [pdf[c].to_numpy(dtype="float64") for c in ("high", "low", "close")]
         for m, tracker in trackers.items():
-            out[f"st_{m}"], out[f"trend_{m}"] = tracker(minute // m, *prices)
+            out[f"st_{m}"], out[f"trend_{m}"], _ = tracker(minute // m, *prices)
         return out
 
     return compute

@@ -1,11 +1,11 @@
 """Stateful streams: trend updates per closed bar and the breakout state machine.
 
-Both keep per-key state with ``applyInPandasWithState``.  Bars may arrive out
-of order within the allowed lateness, so each key buffers its bars in state
-and applies them in time order once the watermark has passed them; an
-event-time timeout flushes keys that get no new bars.  The step functions
-are the ones the batch operators use, so a finished stream equals the batch
-result.
+Both keep state per symbol with ``transformWithState``.  Bars may arrive out of
+order within the allowed lateness: they are appended to a list in state, and a
+timer applies them in time order once the watermark has passed them.  A bar is
+thus written to state once and removed once, whatever else the symbol has.  The
+functions are the ones the batch operators use, so a finished stream equals the
+batch result.
 """
 
 from __future__ import annotations
@@ -15,44 +15,89 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 
 from barwise.functions.phases import DEFAULT_CUTOFFS, Cutoffs
-from barwise.functions.times import bar_seconds, clock
 from barwise.functions.prices import tick_decimals
+from barwise.functions.times import bar_seconds, clock
 from barwise.operators import recurrences as R
 
 TREND_MINUTES = (5, 15, 30)
+STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def _ms(ts) -> int:
-    return int(pd.Timestamp(ts).value // 1_000_000)
-
-
-def _number(x) -> float | None:
-    return None if pd.isna(x) else float(x)
-
-
-def _ready(waiting: list[tuple], last: int | None, watermark_ms: int) -> tuple[list[tuple], list[tuple]]:
-    """Splits waiting bars into those the watermark has passed, in time order, and the rest.
-
-    Bars start with their time.  Those not after ``last`` are copies of bars
-    already applied, or came too late.
+def start_stateful(rows: DataFrame, sink: str, checkpoint: str, trigger: dict | None) -> StreamingQuery:
+    """Starts a stream with typed state, which needs the RocksDB state store, into a Parquet file sink."""
+    writer = rows.writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint)
+    if trigger:
+        writer = writer.trigger(**trigger)
+    conf = rows.sparkSession.conf
+    usual = conf.get(STATE_STORE_CONF)
+    conf.set(STATE_STORE_CONF, ROCKSDB)
+    try:
+        return writer.outputMode("append").start()
+    finally:
+        conf.set(STATE_STORE_CONF, usual)
+
+
+class BarsInOrder(StatefulProcessor):
+    """Applies each key's bars in time order, once the watermark has passed them.
+
+    Subclasses name the columns that wait (``waiting_schema``, beginning with
+    ``ms long``), the state between bars (``state_schema``), and give ``apply``, which
+    takes the state, or None, and the next bars, and returns the state after them and
+    the output rows.
     """
-    done = sorted((r for r in waiting if r[0] <= watermark_ms and (last is None or r[0] > last)), key=lambda r: r[0])
-    return [r for i, r in enumerate(done) if i == 0 or r[0] > done[i - 1][0]], [r for r in waiting if r[0] > watermark_ms]
 
+    waiting_schema: str
+    state_schema: str
+
+    def apply(self, key: tuple, state: tuple | None, bars: pd.DataFrame) -> tuple[tuple, pd.DataFrame]:
+        raise NotImplementedError
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.columns = [field.split()[0] for field in self.waiting_schema.split(", ")]
+        self.seen = handle.getValueState("seen", f"last long, {self.state_schema}")
+        self.waiting = handle.getListState("waiting", self.waiting_schema)
+
+    def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        first = None
+        for pdf in rows:
+            values = pdf[self.columns].astype(object)
+            self.waiting.appendList(list(values.where(values.notna(), None).itertuples(index=False, name=None)))
+            first = int(pdf["ms"].min()) if first is None else min(first, int(pdf["ms"].min()))
+        if first is not None:
+            self.handle.registerTimer(first)
+        return iter([])
+
+    def handleExpiredTimer(self, key: tuple, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        watermark = timerValues.getCurrentWatermarkInMs()
+        bars = pd.DataFrame([tuple(r) for r in self.waiting.get()] if self.waiting.exists() else [], columns=self.columns)
+        rest = bars[bars["ms"] > watermark]
+        last, *state = self.seen.get() if self.seen.exists() else (None,)
+        # the first copy of a bar counts; those not after the last one applied are copies, or came too late
+        due = bars[(bars["ms"] <= watermark) & (bars["ms"] > (-1 if last is None else last))]
+        due = due.drop_duplicates("ms").sort_values("ms", ignore_index=True)
+        if len(rest):
+            self.waiting.put(list(rest.astype(object).where(rest.notna(), None).itertuples(index=False, name=None)))
+            self.handle.registerTimer(max(int(rest["ms"].min()), watermark + 1))
+        else:
+            self.waiting.clear()
+        if len(due):
+            state, out = self.apply(key, tuple(state) or None, due)
+            self.seen.update((int(due["ms"].iloc[-1]), *state))
+            if len(out):
+                yield out
 
-def _save(state: GroupState, values: tuple, rest: list[tuple], watermark_ms: int) -> None:
-    """Stores the values and the bars still waiting, and asks to be called when the first of them is due."""
-    state.update((*values, rest))
-    if rest:
-        state.setTimeoutTimestamp(max(min(r[0] for r in rest), watermark_ms + 1))
+    def close(self) -> None:
+        pass
 
 
 def _timed(bars: DataFrame, lateness: str) -> DataFrame:
-    return bars.withColumn("event_time", F.col("ts").cast("timestamp")).withWatermark("event_time", lateness)
+    timed = bars.withColumn("event_time", F.col("ts").cast("timestamp")).withWatermark("event_time", lateness)
+    return timed.withColumn("ms", F.unix_millis("event_time")).withColumn("session", F.col("session").cast("string"))
 
 
 # --- trends -------------------------------------------------------------------
@@ -61,10 +106,34 @@ TREND_OUTPUT = (
     "symbol string, ts timestamp_ntz, session date, high double, low double, close double, atr double, "
     + ", ".join(f"st_{m} double, trend_{m} string" for m in TREND_MINUTES)
 )
-TREND_STATE = (
-    f"last long, trackers array<{R.TRACKER_STATE}>, "
-    "waiting array<struct<ms: long, session: string, high: double, low: double, close: double>>"
-)
+
+
+class Trends(BarsInOrder):
+    """ATR and provisional trends of one symbol."""
+
+    waiting_schema = "ms long, session string, high double, low double, close double"
+    state_schema = "trackers array<array<double>>"
+
+    def __init__(self, period: int, multiplier: float):
+        self.period = period
+        self.multiplier = multiplier
+
+    def apply(self, key: tuple, state: tuple | None, bars: pd.DataFrame) -> tuple[tuple, pd.DataFrame]:
+        prices = [bars[c].to_numpy(dtype="float64") for c in ("high", "low", "close")]
+        out = pd.DataFrame({
+            "symbol": key[0], "ts": pd.to_datetime(bars["ms"], unit="ms"), "session": pd.to_datetime(bars["session"]).dt.date,
+            **dict(zip(("high", "low", "close"), prices)), "atr": 0.0,
+        })
+        saved = []
+        for i, m in enumerate(TREND_MINUTES):
+            tracker = R.ProvisionalTrends(self.period, self.multiplier)
+            if state:
+                tracker.load(state[0][i])
+            out[f"st_{m}"], out[f"trend_{m}"], average = tracker(bars["ms"].to_numpy(dtype="int64") // (m * 60_000), *prices)
+            if i == 0:
+                out["atr"] = average
+            saved.append(tracker.save())
+        return (saved,), out
 
 
 def stream_trends(
@@ -81,44 +150,9 @@ def stream_trends(
     ``bars`` is a stream of clean bars (symbol, ts, session, high, low,
     close).  Output rows, one per bar once applied, go to a Parquet file sink.
     """
-    minutes = TREND_MINUTES
-
-    def step(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        last, trackers, waiting = state.get if state.exists else (None, None, [])
-        waiting = [tuple(r) for r in waiting]
-        for pdf in frames:
-            for ts, session, h, lo, c in zip(pdf["ts"], pdf["session"], pdf["high"], pdf["low"], pdf["close"]):
-                waiting.append((_ms(ts), str(session), float(h), float(lo), float(c)))
-        wm = state.getCurrentWatermarkMs()
-        ready, rest = _ready(waiting, last, wm)
-        if trackers is None:
-            trackers = [R.ProvisionalTrend(period, multiplier) for _ in minutes]
-        else:
-            trackers = [R.tracker_from_row(t, period, multiplier) for t in trackers]
-        out = []
-        for ms, session, h, lo, c in ready:
-            row = {"symbol": key[0], "ts": pd.Timestamp(ms, unit="ms"), "session": pd.Timestamp(session).date(),
-                   "high": h, "low": lo, "close": c}
-            for m, tracker in zip(minutes, trackers):
-                st = tracker.update(ms // (m * 60_000), h, lo, c)
-                row[f"st_{m}"] = st.line
-                row[f"trend_{m}"] = st.direction
-                if m == minutes[0]:
-                    row["atr"] = st.atr
-            last = ms
-            out.append(row)
-        _save(state, (last, [R.tracker_to_row(t) for t in trackers]), rest, wm)
-        if out:
-            yield pd.DataFrame(out)
-
     src = _timed(bars.select("symbol", "ts", "session", "high", "low", "close"), lateness)
-    out = src.groupBy("symbol").applyInPandasWithState(
-        step, TREND_OUTPUT, TREND_STATE, "append", GroupStateTimeout.EventTimeTimeout
-    )
-    writer = out.writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint)
-    if trigger:
-        writer = writer.trigger(**trigger)
-    return writer.outputMode("append").start()
+    out = src.groupBy("symbol").transformWithStateInPandas(Trends(period, multiplier), TREND_OUTPUT, "Append", "EventTime")
+    return start_stateful(out, sink, checkpoint, trigger)
 
 
 # --- breakout signals ---------------------------------------------------------
@@ -127,17 +161,72 @@ SIGNAL_OUTPUT = (
     "symbol string, session date, event string, ts timestamp_ntz, side string, price double, "
     "stop double, quantity bigint, reason string"
 )
-SIGNAL_STATE = (
-    "last long, session string, phase string, side string, or_high double, or_low double, high double, low double, "
-    "waiting array<struct<ms: long, session: string, high: double, low: double, close: double, prior_close: double, "
-    "prior_atr: double, trend_5: string, trend_15: string, trend_30: string>>"
-)
 
 
 def _round_tick(x: float, tick: float) -> float:
     return round(round(x / tick) * tick, tick_decimals(tick))
 
 
+class Breakouts(BarsInOrder):
+    """Waiting, in position or done: one symbol's session, which the first bar of the next one resets."""
+
+    waiting_schema = (
+        "ms long, session string, high double, low double, close double, prior_close double, prior_atr double, "
+        "trend_5 string, trend_15 string, trend_30 string"
+    )
+    state_schema = (
+        "session string, phase string, side string, or_high double, or_low double, high double, low double"
+    )
+
+    def __init__(self, trend: bool, cutoffs: Cutoffs, buffer: float, quantity: int, tick: float, fraction: float, bar_size: str):
+        self.trend, self.buffer, self.quantity, self.tick, self.fraction = trend, buffer, quantity, tick, fraction
+        self.step = bar_seconds(bar_size)
+        self.first, self.end, self.square_off = (clock(t) for t in (cutoffs.first_decision, cutoffs.entry_end, cutoffs.square_off))
+
+    def breakout(self, close: float, high: float, low: float, top: float, bottom: float, before, prior_atr, trends: list) -> str | None:
+        """Side of an entry at this bar; under the trend rules all trends must agree and the day's range be small enough."""
+        side = "BUY" if close > high else ("SELL" if close < low else None)
+        if side is None or not self.trend:
+            return side
+        reach = top - bottom if before is None else max(top - bottom, abs(top - before), abs(bottom - before))
+        open_gate = prior_atr is not None and reach <= self.fraction * prior_atr
+        return side if open_gate and set(trends) == {"up" if side == "BUY" else "down"} else None
+
+    def apply(self, key: tuple, state: tuple | None, bars: pd.DataFrame) -> tuple[tuple, pd.DataFrame]:
+        day, phase, entered, or_high, or_low, top, bottom = state or (None,) * 7
+        events = []
+        bars = bars.astype(object).where(bars.notna(), None)
+        for ms, session, high, low, close, before, prior_atr, *trends in bars.itertuples(index=False, name=None):
+            if session != day:
+                day, phase, entered = session, "waiting", None
+                or_high, or_low, top, bottom = high * (1.0 + self.buffer), low * (1.0 - self.buffer), high, low
+            top, bottom = max(top, high), min(bottom, low)
+            decision = (ms // 1000 + self.step) % 86_400
+            stop = reason = None
+            if phase == "waiting" and self.first <= decision < self.end:
+                entered = self.breakout(close, or_high, or_low, top, bottom, before, prior_atr, trends)
+                if entered is None:
+                    continue
+                phase = "in_position" if prior_atr is not None else "done"
+                if phase == "done":
+                    continue
+                event, stop = "entry", _round_tick(or_low - prior_atr if entered == "BUY" else or_high + prior_atr, self.tick)
+            elif phase == "in_position":
+                if self.trend:
+                    turned = trends[0] == ("down" if entered == "BUY" else "up")
+                else:
+                    turned = close < or_low if entered == "BUY" else close > or_high
+                if not turned and decision < self.square_off:
+                    continue
+                phase, event, reason = "done", "exit", "reversal" if turned else "time"
+            else:
+                continue
+            ts = pd.Timestamp(ms, unit="ms")
+            events.append((key[0], pd.Timestamp(session).date(), event, ts, entered, close, stop, self.quantity, reason))
+        names = [field.split()[0] for field in SIGNAL_OUTPUT.split(", ")]
+        return (day, phase, entered, or_high, or_low, top, bottom), pd.DataFrame(events, columns=names)
+
+
 def stream_orb_signals(
     bars: DataFrame,
     context: DataFrame,
@@ -155,9 +244,6 @@ def stream_orb_signals(
 ) -> StreamingQuery:
     """Entry and exit events per (symbol, session) as bars stream in: waiting, in position, done.
 
-    State is kept per symbol; bars are applied in time order, and the first
-    bar of a new session resets the session's range, phase and position.
-
     ``context`` is a static table of (symbol, session, prior_close,
     prior_atr), joined to the stream.  ``rules`` is ``plain`` (close through
     the opening range) or ``trend`` (the bars also carry ``trend_5``,
@@ -166,80 +252,12 @@ def stream_orb_signals(
     follow the five-minute trend).  A session whose first breakout has no
     prior ATR gives no events.
     """
-    step_ms = bar_seconds(bar_size) * 1000
-    first_ms = clock(cutoffs.first_decision) * 1000
-    end_ms = clock(cutoffs.entry_end) * 1000
-    square_ms = clock(cutoffs.square_off) * 1000
     trend = rules == "trend"
-    day_ms = 86_400_000
-
-    def step(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        *seen, waiting = state.get if state.exists else (None,) * 8 + ([],)
-        last, day, phase, entered, or_high, or_low, top, bottom = seen
-        waiting = [tuple(r) for r in waiting]
-        for pdf in frames:
-            cols = [pdf["ts"], pdf["session"], pdf["high"], pdf["low"], pdf["close"], pdf["prior_close"], pdf["prior_atr"]]
-            cols += [pdf[f"trend_{m}"] for m in TREND_MINUTES] if trend else [[None] * len(pdf)] * 3
-            for ts, sess, h, lo, c, pc, pa, t5, t15, t30 in zip(*cols):
-                waiting.append((_ms(ts), str(sess), float(h), float(lo), float(c), _number(pc), _number(pa), t5, t15, t30))
-        wm = state.getCurrentWatermarkMs()
-        ready, rest = _ready(waiting, last, wm)
-        out = []
-        symbol = key[0]
-        for ms, sess, h, lo, c, pc, pa, t5, t15, t30 in ready:
-            last = ms
-            if sess != day:
-                # A new session starts from scratch: its first bar is the range, and there is no position.
-                day, phase, entered = sess, "waiting", None
-                or_high, or_low, top, bottom = h * (1.0 + buffer), lo * (1.0 - buffer), h, lo
-            session = pd.Timestamp(sess).date()
-            top, bottom = max(top, h), min(bottom, lo)
-            decision = (ms + step_ms) % day_ms
-            ts = pd.Timestamp(ms, unit="ms")
-            if phase == "waiting":
-                if not (first_ms <= decision < end_ms):
-                    continue
-                side = "BUY" if c > or_high else ("SELL" if c < or_low else None)
-                if trend and side is not None:
-                    want = "up" if side == "BUY" else "down"
-                    tr = top - bottom if pc is None else max(top - bottom, abs(top - pc), abs(bottom - pc))
-                    gate = pa is not None and tr <= fraction * pa
-                    if not (gate and t5 == want and t15 == want and t30 == want):
-                        side = None
-                if side is None:
-                    continue
-                if pa is None:
-                    phase = "done"
-                    continue
-                raw = or_low - pa if side == "BUY" else or_high + pa
-                stop = _round_tick(raw, tick)
-                entered = side
-                phase = "in_position"
-                out.append({"symbol": symbol, "session": session, "event": "entry", "ts": ts, "side": side,
-                            "price": c, "stop": stop, "quantity": quantity, "reason": None})
-            elif phase == "in_position":
-                side = entered
-                if trend:
-                    rev = (side == "BUY" and t5 == "down") or (side == "SELL" and t5 == "up")
-                else:
-                    rev = (side == "BUY" and c < or_low) or (side == "SELL" and c > or_high)
-                timed = decision >= square_ms
-                if rev or timed:
-                    phase = "done"
-                    out.append({"symbol": symbol, "session": session, "event": "exit", "ts": ts, "side": side,
-                                "price": c, "stop": None, "quantity": quantity,
-                                "reason": "reversal" if rev else "time"})
-        _save(state, (last, day, phase, entered, or_high, or_low, top, bottom), rest, wm)
-        if out:
-            yield pd.DataFrame(out)
-
-    keep = ["symbol", "ts", "session", "high", "low", "close"] + ([f"trend_{m}" for m in TREND_MINUTES] if trend else [])
-    ctx = context.select("symbol", "session", "prior_close", "prior_atr")
-    joined = _timed(bars.select(*keep), lateness).join(ctx, ["symbol", "session"], "left")
-    out = joined.groupBy("symbol").applyInPandasWithState(
-        step, SIGNAL_OUTPUT, SIGNAL_STATE, "append", GroupStateTimeout.EventTimeTimeout
+    trends = [F.col(f"trend_{m}") if trend else F.lit(None).cast("string").alias(f"trend_{m}") for m in TREND_MINUTES]
+    ctx = context.select("symbol", F.col("session").cast("string"), "prior_close", "prior_atr")
+    src = _timed(bars.select("symbol", "ts", "session", "high", "low", "close", *trends), lateness)
+    machine = Breakouts(trend, cutoffs, buffer, quantity, tick, fraction, bar_size)
+    out = src.join(ctx, ["symbol", "session"], "left").groupBy("symbol").transformWithStateInPandas(
+        machine, SIGNAL_OUTPUT, "Append", "EventTime"
     )
-    writer = out.writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint)
-    if trigger:
-        writer = writer.trigger(**trigger)
-    return writer.outputMode("append").start()
+    return start_stateful(out, sink, checkpoint, trigger)
