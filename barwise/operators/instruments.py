@@ -1,9 +1,8 @@
 """Instrument universe: listing pages to a stock universe, contract lookups and screens.
 
-Stored listing pages are parsed with regular expressions inside the JVM: the
-n-th ``table`` element, its ``tr`` rows in document order and their ``td`` or
-``th`` cells.  Cell text has tags removed and entities decoded, and is not
-trimmed.  Lookups against ``contracts`` are keyed joins; the two that are not
+Stored listing pages are parsed inside the JVM: the n-th ``table`` element, its
+``tr`` rows in document order and their ``td`` or ``th`` cells.  Cell text has
+tags removed and character references decoded, and is not trimmed.  Lookups against ``contracts`` are keyed joins; the two that are not
 naturally equi-joins (prefix search, front futures contract) are turned into
 equi-joins by exploding the bounded side: a symbol's prefixes, a contract's
 days as front month.
@@ -11,23 +10,25 @@ days as front month.
 
 from __future__ import annotations
 
+import json
+from html.entities import name2codepoint
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barwise.operators.bars import with_ts
 from barwise.operators.records import latest
 
-TABLE = r"(?is)<table\b.*?</table>"
-ROW = r"(?is)<tr\b.*?</tr>"
-TD = r"(?is)<td\b[^>]*>(.*?)</td>"
-TH = r"(?is)<th\b[^>]*>(.*?)</th>"
+COMMENT = r"(?s)<!--.*?-->"
+TABLE_TAG = r"(?i)(?=</?table\b)"
+# rows and cells may leave out their end tags
+ROW = r"(?is)<tr\b.*?(?=</tr\b|<tr\b|\z)"
+TD = r"(?is)<td\b[^>]*>(.*?)(?=</?t[dhr]\b|\z)"
+TH = r"(?is)<th\b[^>]*>(.*?)(?=</?t[dhr]\b|\z)"
 TAG = r"<[^>]*>"
-# Named character references decoded in cell text; "&amp;" goes last so an
-# escaped reference such as "&amp;lt;" decodes once, to "&lt;".
-ENTITIES = (
-    ("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "'"), ("&apos;", "'"),
-    ("&nbsp;", " "), ("&ndash;", "–"), ("&mdash;", "—"), ("&amp;", "&"),
-)
+REFERENCE = r"&(#[0-9]{1,7}|#[xX][0-9a-fA-F]{1,6}|[a-zA-Z][a-zA-Z0-9]*);"
+#: Characters of named references; a hard space counts as a space.
+NAMED = {name: chr(code) for name, code in name2codepoint.items()} | {"apos": "'", "nbsp": " "}
 LISTING_COLUMNS = ("broker_symbol", "description", "symbol", "currency")
 # Listing rows that are not stocks: a repeated header, two indices and four currency pairs.
 EXCLUDED_SYMBOLS = ("Symbol", "NIFTY", "BANKNIFTY", "USDINR", "EURINR", "GBPINR", "JPYINR")
@@ -35,12 +36,49 @@ HEADER_FIRST = "IB Symbol"
 DESCRIPTION_HEADING = "Product Description"
 
 
+def decoded_text(text: Column) -> Column:
+    """``text`` with named and numeric character references decoded once; unknown ones stay."""
+    named = F.from_json(F.lit(json.dumps(NAMED)), "map<string,string>")
+
+    def character(name: Column) -> Column:
+        code = F.when(name.rlike("^#[xX]"), F.conv(F.substring(name, 3, 6), 16, 10)).otherwise(F.substring(name, 2, 7)).cast("int")
+        valid = code.between(1, 0x10FFFF) & ~code.between(0xD800, 0xDFFF)
+        numeric = F.when(valid, F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32")).otherwise("\ufffd")
+        plain = F.concat(F.lit("&"), name, F.lit(";"))
+        return F.when(name.startswith("#"), numeric).otherwise(F.coalesce(F.try_element_at(named, name), plain))
+
+    found = F.transform(F.regexp_extract_all(text, F.lit(REFERENCE), 1), character)
+    between = F.split(text, REFERENCE, -1)
+    pieces = F.zip_with(between, found, lambda a, b: F.concat(a, F.coalesce(b, F.lit(""))))
+    return F.when(F.contains(text, F.lit("&")), F.array_join(pieces, "")).otherwise(text)
+
+
 def cell_text(html: Column) -> Column:
-    """Text of a cell's inner HTML: tags removed, entities decoded, not trimmed."""
-    out = F.regexp_replace(html, TAG, "")
-    for entity, char in ENTITIES:
-        out = F.replace(out, F.lit(entity), F.lit(char))
-    return out
+    """Text of a cell's inner HTML: tags removed, references decoded, not trimmed."""
+    return decoded_text(F.regexp_replace(html, TAG, ""))
+
+
+def table_html(html: Column, index: int) -> Column:
+    """Inner HTML of the ``index``-th table (0-based, in order of start tags), or null; comments don't count.
+
+    The page is cut before every table tag, and a depth counter tells where the table
+    ends.  Of tables inside it only the text stays, in the cell that holds them.
+    """
+    start = F.struct(F.lit(0).alias("seen"), F.lit(0).alias("depth"), F.lit(0).alias("inside"), F.lit("").alias("text"))
+
+    def step(at: Column, piece: Column) -> Column:
+        opens, closes = piece.rlike(r"(?i)^<table\b"), piece.rlike(r"(?i)^</table\b")
+        seen = at["seen"] + opens.cast("int")
+        depth = F.greatest(at["depth"] + opens.cast("int") - closes.cast("int"), F.lit(0))
+        # depth of the wanted table while it is open, 0 before, -1 after
+        inside = (
+            F.when(opens & (seen == index + 1), depth).when((at["inside"] > 0) & (depth < at["inside"]), -1).otherwise(at["inside"])
+        )
+        text = F.when(depth == inside, piece).when(inside > 0, F.regexp_replace(piece, TAG, "")).otherwise("")
+        return F.struct(seen.alias("seen"), depth.alias("depth"), inside.alias("inside"), F.concat(at["text"], text).alias("text"))
+
+    pieces = F.split(F.regexp_replace(html, COMMENT, ""), TABLE_TAG)
+    return F.reduce(pieces, start, step, lambda at: F.when(at["inside"] != 0, at["text"]))
 
 
 def table_rows(pages: DataFrame, index: int = 2) -> DataFrame:
@@ -48,11 +86,9 @@ def table_rows(pages: DataFrame, index: int = 2) -> DataFrame:
 
     Pages with fewer tables give no rows.
     """
-    table = F.get(F.regexp_extract_all("html", F.lit(TABLE), 0), index)
-    rows = F.regexp_extract_all(table, F.lit(ROW), 0)
-    return pages.select("page_id", F.posexplode(rows).alias("row_no", "row_html")).withColumn(
-        "row_no", F.col("row_no").cast("int")
-    )
+    table = pages.select("page_id", table_html(F.col("html"), index).alias("table"))
+    rows = table.select("page_id", F.posexplode(F.regexp_extract_all("table", F.lit(ROW), 0)).alias("row_no", "row_html"))
+    return rows.withColumn("row_no", F.col("row_no").cast("int"))
 
 
 def _cells(row_html: Column, pattern: str) -> Column:
@@ -86,7 +122,7 @@ def promote_header(pages: DataFrame, index: int = 2, width: int = 4) -> DataFram
     such row give ``header_ok`` false and null names; pages without the
     table give no row.
     """
-    with_table = pages.filter(F.size(F.regexp_extract_all("html", F.lit(TABLE), 0)) > index).select("page_id")
+    with_table = pages.filter(table_html(F.col("html"), index).isNotNull()).select("page_id")
     heads = (
         table_rows(pages, index)
         .withColumn("names", _cells(F.col("row_html"), TH))

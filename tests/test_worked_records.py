@@ -108,3 +108,28 @@ def test_order_legs(spark, tmp_path):
         ("X", 11, 10, "AAA", "SELL", "LMT", 100.0, 110.0, None, False, 40, 60, 5.0, None, None),
         ("X", 12, 10, "AAA", "SELL", "STP", 100.0, None, 95.0, True, None, None, None, 108.0, 101.0),
     ]
+
+
+def page(*tables: str) -> str:
+    return "<html><table><tr><td>a</td></tr></table>" + "".join(tables) + "</html>"
+
+
+ROW = "<tr><td>1</td><td>2</td><td>3</td><td>{}</td></tr>"
+PAGES = {
+    "references": (page("<TABLE></TABLE>", f"<table class='x'>{ROW.format('&#8211;&#x20AC;&eacute;&amp;lt;&nbsp;&nope;&#0;&')}</table>"), ["–€é&lt; &nope;�&"]),
+    "a nested table's cells are text": (page("<table></table>", f"<table>{ROW.format('x<table>' + ROW.format('y') + '</table>z')}{ROW.format(5)}</table>", ROW.format("no")), ["x123yz", "5"]),
+    "nested tables count in order of their starts": (page("<table><tr><td><table >" + ROW.format("in") + "</table></td></tr>" + ROW.format("out") + "</table>"), ["in"]),
+    "comments": (page("<!-- <table> -->", "<table><!-- </table> --></table>", f"<table>{ROW.format('a<!-- <td> -->b')}<!-- {ROW.format('no')} --></table>"), ["ab"]),
+    "left-out end tags": (page("<table></table>", "<table><tbody><tr><td>1<td>2<td>3<td>4<tr><th>1<th>2<tr><td>1<td>2<td>3<td>5</table>"), ["4", "5"]),
+    "fewer tables": (page("<table></table>", ROW.format(1)), []),
+    "never closed": (page("<table></table>", f"<table>{ROW.format(7)}"), ["7"]),
+}
+
+
+@pytest.mark.parametrize("case", PAGES)
+def test_table_cells_of_odd_pages(spark, case):
+    from barwise.operators.instruments import extract_html_table
+
+    html, expected = PAGES[case]
+    found = extract_html_table(spark.createDataFrame([(1, html)], "page_id long, html string")).orderBy("row_no").collect()
+    assert [r["cells"][3] for r in found] == expected
