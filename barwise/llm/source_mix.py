@@ -48,9 +48,18 @@ def cheapest_flow(supply: list[int], members: list[list[int]], quotas: list[int]
     """
     used = [0] * len(supply)
     sent: dict[tuple[int, int], int] = {(p, s): 0 for p, own in enumerate(members) for s in own}
+    patterns: list[list[int]] = [[] for _ in quotas]
+    for p, s in sent:
+        patterns[s].append(p)
     for layer in range(1, most + 1):
-        # costs rise with each layer, so filling layers in order takes the cheapest paths first
-        while True:
+        # costs rise with each layer, so filling layers in order takes the cheapest paths first;
+        # within a layer all words cost the same, so what a pattern can send by itself goes first
+        for p, s in sent:
+            words = min(quotas[s], layer * supply[p] - used[p])
+            sent[p, s] += words
+            used[p] += words
+            quotas[s] -= words
+        while any(quotas):
             reached: dict[int, tuple[int, int] | None] = {}
             queue = [p for p in range(len(supply)) if used[p] < layer * supply[p]]
             via: dict[int, tuple[int, int] | None] = dict.fromkeys(queue)
@@ -65,8 +74,8 @@ def cheapest_flow(supply: list[int], members: list[list[int]], quotas: list[int]
                         if quotas[s] > 0:
                             goal = s
                             break
-                        for (other, source), words in sent.items():
-                            if source == s and words > 0 and other not in via:
+                        for other in patterns[s]:
+                            if sent[other, s] > 0 and other not in via:
                                 via[other] = (other, s)
                                 after.append(other)
                     if goal is not None:
@@ -101,7 +110,6 @@ def mix_sources(
     text_col: str = "text",
     most: int = 3,
     seed: int = 7,
-    max_patterns: int = 10_000,
 ) -> DataFrame:
     """(doc_id, version, size, sources, copies, source_sizes, targets) for every row: how often the mix takes it.
 
@@ -113,8 +121,9 @@ def mix_sources(
 
     Equal rows are treated alike in size, and each counts; the choice depends on
     ids, texts and ``seed`` alone, so reruns agree.  ``version`` tells apart rows
-    that share an id.  The patterns pass through the driver; beyond
-    ``max_patterns`` the call fails rather than do so.
+    that share an id.  One small row for each combination of sources passes
+    through the driver; time there grows with their number where each document has
+    one source, and faster where many sources overlap.
     """
     own = F.array_distinct(F.coalesce(sources, F.array().cast("array<string>")))
     ordered = F.array_sort(F.transform(own, lambda s: F.struct(s.isNull().alias("last"), s.alias("name"))))
@@ -127,14 +136,15 @@ def mix_sources(
         ).withColumn("place", F.xxhash64("doc_id", "version", F.lit(seed))),
         "source-mix",
     )
-    summed = rows.groupBy("pattern").agg(F.sum("size").alias("size")).limit(max_patterns + 1).collect()
-    if len(summed) > max_patterns:
-        raise ValueError(f"documents have more than {max_patterns} combinations of sources")
+    summed = rows.groupBy("pattern").agg(F.sum("size").alias("size")).collect()
     summed.sort(key=lambda r: [(s is None, s or "") for s in r["pattern"]])
     names = sorted({s for r in summed for s in r["pattern"]}, key=lambda s: (s is None, s or ""))
     number = {s: i for i, s in enumerate(names)}
     members = [[number[s] for s in r["pattern"]] for r in summed]
-    sizes = [sum(r["size"] for r, own in zip(summed, members) if i in own) for i in range(len(names))]
+    sizes = [0] * len(names)
+    for r, own in zip(summed, members):
+        for i in own:
+            sizes[i] += r["size"]
     total = sum(r["size"] for r in summed)
     targets = capped_targets(sizes, [weights[i % len(weights)] for i in range(len(names))], total, most)
     used = cheapest_flow([r["size"] for r in summed], members, [round(t) for t in targets], most)

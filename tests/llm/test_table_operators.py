@@ -228,3 +228,15 @@ def test_packing_places_every_token_once(spark):
     assert sum(b["used"] for b in bins) >= 0.97 * sum(b["capacity"] for b in bins)
     assert len({b["bin_id"] for b in bins}) == len(bins)
     assert packed_sequences(docs.where("false"), F.col("n")).count() == 0
+
+
+def test_mix_of_very_many_sources(spark):
+    rng = random.Random(11)
+    rows = [(i, "w " * rng.randint(1, 9), f"s{i % 12_000:05}") for i in range(36_000)]
+    taken, target, longest = Counter(), {}, defaultdict(int)
+    for r in mix_sources(documents(spark, rows), F.array("source")).select("size", "copies", "sources", "targets").collect():
+        taken[r["sources"][0]] += r["size"] * r["copies"]
+        target[r["sources"][0]] = r["targets"][0]
+        longest[r["sources"][0]] = max(longest[r["sources"][0]], r["size"])
+    # a source of three documents can't always meet its target exactly
+    assert len(target) == 12_000 and all(abs(taken[s] - target[s]) <= longest[s] for s in target)
