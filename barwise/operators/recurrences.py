@@ -2,8 +2,8 @@
 
 Exponential averages, ATR and SuperTrend depend on their whole path, so they
 are evaluated in order, one symbol at a time.  A symbol's rows come in batches,
-and each class keeps what the next batch needs.  Batch jobs, the provisional
-multi-timeframe trend and streaming state share the SuperTrend step.
+and each class keeps what the next batch needs.  Batch jobs and streaming state
+share them.
 
 Conventions (rows numbered from 0 within a symbol, ``n`` the period):
 
@@ -73,62 +73,6 @@ class TrendState:
         self.lower = lower
         self.line = line
 
-    def copy(self) -> "TrendState":
-        return TrendState(self.count, self.tr_sum, self.atr, self.prev_close, self.upper, self.lower, self.line)
-
-
-class TrendStep:
-    """Outputs of one bar and the state after it."""
-
-    __slots__ = ("tr", "atr", "upper", "lower", "line", "direction", "state")
-
-    def __init__(self, tr, atr, upper, lower, line, direction, state):
-        self.tr = tr
-        self.atr = atr
-        self.upper = upper
-        self.lower = lower
-        self.line = line
-        self.direction = direction
-        self.state = state
-
-
-def trend_step(state: TrendState, high: float, low: float, close: float, period: int, multiplier: float) -> TrendStep:
-    """Apply one bar to ``state`` and return the outputs with the new state.
-
-    ``state`` is not modified, so a provisional step can be taken and thrown
-    away.
-    """
-    pc = state.prev_close
-    tr = high - low if pc is None else max(high - low, abs(high - pc), abs(low - pc))
-    alpha = 1 / period
-    i = state.count
-    tr_sum = state.tr_sum
-    if i < period - 1:
-        tr_sum += tr
-        atr = 0.0
-    elif i == period - 1:
-        tr_sum += tr
-        atr = tr_sum / period
-    else:
-        atr = (1 - alpha) * state.atr + alpha * tr
-    upper = lower = line = 0.0
-    if i >= period:
-        mid = (high + low) / 2
-        basic_upper = mid + multiplier * atr
-        basic_lower = mid - multiplier * atr
-        prev_upper, prev_lower, prev_line = state.upper, state.lower, state.line
-        upper = basic_upper if (basic_upper < prev_upper or pc > prev_upper) else prev_upper
-        lower = basic_lower if (basic_lower > prev_lower or pc < prev_lower) else prev_lower
-        if prev_line == prev_upper:
-            line = upper if close <= upper else lower
-        elif prev_line == prev_lower:
-            line = lower if close >= lower else upper
-        else:
-            line = 0.0
-    new = TrendState(i + 1, tr_sum, atr, close, upper, lower, line)
-    direction = None if line <= 0 else ("down" if close < line else "up")
-    return TrendStep(tr, atr, upper, lower, line, direction, new)
-
 
 class Path:
     """A SuperTrend after each of several bars, as arrays named like the slots of :class:`TrendState`."""
@@ -147,7 +91,7 @@ def true_ranges(high: np.ndarray, low: np.ndarray, before: np.ndarray) -> np.nda
 
 
 def trend_path(state: TrendState, high: np.ndarray, low: np.ndarray, close: np.ndarray, period: int, multiplier: float) -> Path:
-    """:func:`trend_step` for one bar after another, from ``state`` on; the first row is ``state`` itself.
+    """The SuperTrend after each of the bars, from ``state`` on; the first row is ``state`` itself.
 
     Whatever doesn't depend on the path is worked out for all bars at once, so
     the loop only carries the average and the two bands.
