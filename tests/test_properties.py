@@ -236,12 +236,16 @@ def test_bracket_legs(spark):
     assert O.order_legs(intents).count() == 3
 
 
-def test_odd_tables_run_through_every_job(spark):
+@pytest.mark.parametrize("name, key", [
+    ("latest_bars", ["symbol", "rank"]), ("orb_exits", ["symbol", "session"]), ("account_summary", ["account", "currency"]),
+    ("rank_by_trade_count", ["rank"]), ("orb_signals_from_files", ["symbol", "session"]), ("orb_walk_forward", ["symbol", "session"]),
+])
+def test_odd_tables_give_one_row_for_each_key(spark, name, key):
+    """Nulls, repeated rows and repeated keys in the tables repeat nothing in the results."""
     from barwise import jobs
 
-    root = data_root("odd")
-    for name in ("latest_bars", "orb_exits", "account_summary", "rank_by_trade_count", "search_symbols"):
-        assert jobs.find(name)(spark, root).count() >= 0
+    rows = jobs.find(name)(spark, data_root("odd")).select(key).collect()
+    assert len(rows) == len(set(rows)) and all(None not in r for r in rows)
 
 
 def test_data_root_from_environment():
