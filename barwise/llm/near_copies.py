@@ -9,7 +9,8 @@ every choice of three groups, and only fingerprints that share a cell are
 compared, first by Manhattan distance, then bit by bit.
 
 Equal fingerprints are merged before that, and a task returns a spanning star
-for the links it finds, so neither exact nor near copies become pairs.
+for the links it finds, so neither exact nor near copies become pairs.  A cell
+that many different fingerprints share is compared by many tasks, block by block.
 """
 
 from __future__ import annotations
@@ -30,8 +31,8 @@ from barwise.session import materialize
 #: Axis groups on which two points must coincide to meet in a cell.
 SHARED_GROUPS = 3
 LOW_BITS = 0x5555555555555555
-#: Fingerprints compared at a time; a cell with more is still compared in full.
-COMPARE_ROWS = 1 << 17
+#: Fingerprints of one cell that a task compares itself; more of them are divided among tasks.
+CELL_ROWS = 1 << 15
 
 
 def fingerprint(text: bytes | None, width: int = 4, seed: int = 42) -> int:
@@ -138,37 +139,78 @@ def close_pairs(cell: np.ndarray, fp: np.ndarray, point: np.ndarray, max_bits: i
     return stars(np.concatenate(left), np.concatenate(right))
 
 
-def fingerprint_links(distinct: DataFrame, max_bits: int = 4) -> DataFrame:
-    """Links (a, b) that join all fingerprints of ``distinct(fp)`` at ``max_bits`` or fewer differing bits.
+def compared_cells(posted: DataFrame, max_bits: int, cell_rows: int | None) -> DataFrame:
+    """Star links (a, b, null) among the rows ``posted(cell, fp, point)`` of each cell.
 
-    They span the same components as all such pairs would.
+    Cells of ``cell_rows`` or more aren't compared: their rows come back as
+    (fp, point, cell), so a task never holds such a cell.
     """
-    masks = F.array(*[F.lit(m) for m in cell_masks(max_bits)])
-    posted = (
-        distinct.select("fp", segment_counts(F.col("fp")).alias("point"))
-        .select("fp", "point", F.posexplode(masks).alias("grid", "mask"))
-        .select(F.xxhash64("grid", F.col("point").bitwiseAND(F.col("mask"))).alias("cell"), "fp", "point")
-    )
+    names = ["a", "b", "cell"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept: list[np.ndarray] = [np.zeros((3, 0), np.int64)]
-        held = 0
+        kept, crowded = np.zeros((3, 0), np.int64), None
 
         def links(rows: np.ndarray) -> pa.RecordBatch:
             a, b = close_pairs(rows[0], rows[1], rows[2], max_bits)
-            return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+            return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.nulls(len(a), pa.int64())], names)
+
+        def passed_on(rows: np.ndarray) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(rows[i]) for i in (1, 2, 0)], names)
 
         for batch in batches:
-            kept.append(np.stack([c.to_numpy() for c in batch.columns]))
-            held += batch.num_rows
-            if held >= COMPARE_ROWS:
-                rows = np.concatenate(kept, axis=1)
-                cut = np.searchsorted(rows[0], rows[0, -1])  # the last cell may go on
-                yield links(rows[:, :cut])
-                kept, held = [rows[:, cut:]], 0
-        yield links(np.concatenate(kept, axis=1))
-
-    return posted.repartition("cell").sortWithinPartitions("cell").mapInArrow(run, "a long, b long")
+            rows = np.stack([c.to_numpy() for c in batch.columns])
+            if crowded is not None:
+                cut = np.searchsorted(rows[0], crowded, side="right")
+                yield passed_on(rows[:, :cut])
+                rows = rows[:, cut:]
+            kept = np.concatenate([kept, rows], axis=1)
+            if kept.shape[1] < (cell_rows or CELL_ROWS):
+                continue
+            last = kept[0, -1]  # this cell may go on
+            cut = np.searchsorted(kept[0], last)
+            yield links(kept[:, :cut])
+            kept = kept[:, cut:]
+            if cell_rows and kept.shape[1] >= cell_rows:
+                crowded = last
+                yield passed_on(kept)
+                kept = kept[:, :0]
+        yield links(kept)
+
+    return posted.repartition("cell").sortWithinPartitions("cell").mapInArrow(run, "a long, b long, cell long")
+
+
+def block_pairs(crowded: DataFrame, block_rows: int) -> DataFrame:
+    """The rows ``crowded(cell, fp, point)`` with a cell of their own for every two blocks of an old cell.
+
+    Any two rows of an old cell meet in at least one new one, which has about
+    ``2 * block_rows`` rows.
+    """
+    sizes = crowded.groupBy("cell").agg(F.greatest(F.ceil(F.count("*") / block_rows), F.lit(2)).alias("blocks"))
+    dealt = crowded.join(sizes, "cell").withColumn("block", F.pmod(F.xxhash64("fp"), "blocks"))
+    met = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).where("other <> block")
+    pair = F.xxhash64("cell", F.least("block", "other"), F.greatest("block", "other"))
+    return met.select(pair.alias("cell"), "fp", "point")
+
+
+def fingerprint_links(distinct: DataFrame, max_bits: int = 4, cell_rows: int = CELL_ROWS) -> DataFrame:
+    """Links (a, b) that join all fingerprints of ``distinct(fp)`` at ``max_bits`` or fewer differing bits.
+
+    They span the same components as all such pairs would.  Cells of
+    ``cell_rows`` or more fingerprints are cut into blocks, and every two blocks
+    are compared in a task of their own.
+    """
+    masks = F.array(*[F.lit(m) for m in cell_masks(max_bits)])
+    posted = (
+        distinct.select("fp", segment_counts(F.col("fp")).alias("point"))
+        .select("fp", "point", F.posexplode(masks).alias("grid", "mask"))
+        .select(F.xxhash64("grid", F.col("point").bitwiseAND(F.col("mask"))).alias("cell"), "fp", "point")
+    )
+    found = materialize(compared_cells(posted, max_bits, cell_rows), "near-copies")
+    links = found.where("cell IS NULL").select("a", "b")
+    crowded = found.where("cell IS NOT NULL").select("cell", F.col("a").alias("fp"), F.col("b").alias("point"))
+    if crowded.isEmpty():
+        return links
+    return links.union(compared_cells(block_pairs(crowded, max(1, cell_rows // 4)), max_bits, None).select("a", "b"))
 
 
 def fingerprint_groups(rows: DataFrame, max_bits: int) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections import Counter, defaultdict
 
+import pytest
 import xxhash
 from tokenizers import Tokenizer, models
 from tests.llm.rows import EXTRA, documents, odd_documents, words
@@ -49,7 +50,9 @@ def test_near_copy_groups_equal_all_pairs(spark):
     assert len({c for _, _, c in expected}) < len(rows) - 10
 
 
-def test_links_between_random_and_chained_fingerprints(spark):
+@pytest.mark.parametrize("cell_rows", [1 << 15, 16])
+def test_links_between_random_and_chained_fingerprints(spark, cell_rows):
+    """Also where documents of one template crowd the cells, so that cells are cut into blocks."""
     from barwise.llm.near_copies import fingerprint_links
 
     rng = random.Random(3)
@@ -58,9 +61,11 @@ def test_links_between_random_and_chained_fingerprints(spark):
         for _ in range(rng.randint(1, 8)):
             start ^= sum(1 << b for b in rng.sample(range(64), rng.randint(1, 5)))
             prints.add(start)
+    template, free = rng.getrandbits(64), rng.sample(range(64), 20)
+    prints |= {template ^ sum(1 << b for b in free if rng.random() < 0.5) for _ in range(300)}
     prints = sorted(prints)
     signed = [p - (1 << 64) if p >> 63 else p for p in prints]
-    links = fingerprint_links(spark.createDataFrame([(p,) for p in signed], "fp long"), 4)
+    links = fingerprint_links(spark.createDataFrame([(p,) for p in signed], "fp long"), 4, cell_rows)
     root = {r["node"]: r["root"] for r in connected_components(links).collect()}
     expected = reachable(prints, 4)
     for i, p in enumerate(signed):
