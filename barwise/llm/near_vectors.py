@@ -5,7 +5,9 @@ vectors, and their opposites; each vector is described by its nearest pivots in
 order.  The index posts every distinct vector in the inverted
 files of those pivots, with the pivot's place in its order.  A query reads the
 files of its own nearest pivots, ranks what it finds by the footrule distance of
-the two orders, and the closest are ranked again by their true inner product.
+the two orders, scaled by the vectors' lengths, and the closest are ranked again
+by their true inner product.  How many that takes is measured in every block on
+some of the queries, so recall holds for wide vectors and for lengths that vary.
 Only then do the best vectors stand for the rows that have them, so many equal
 rows take no other vector's place.
 """
@@ -57,6 +59,26 @@ def footrule_gains(order: np.ndarray, files: list[tuple[np.ndarray, np.ndarray]]
     return gains
 
 
+def closest(nearness: np.ndarray, most: int) -> np.ndarray:
+    """Positions of the ``most`` highest values, and of all that equal the last of them."""
+    if len(nearness) <= most:
+        return np.arange(len(nearness))
+    return np.flatnonzero(nearness >= np.partition(nearness, len(nearness) - most)[len(nearness) - most])
+
+
+def rows_to_rerank(nearness: list[np.ndarray], scores: np.ndarray, k: int, recall: float) -> int:
+    """How many of the nearest must be compared exactly to find the share ``recall`` of the ``k`` best scores.
+
+    Each row of ``scores`` holds one trial query's true inner products, beside
+    its ``nearness`` to the same vectors.
+    """
+    needed = []
+    for near, true in zip(nearness, scores):
+        top = np.argpartition(-true, k - 1)[:k] if len(true) > k else np.arange(len(true))
+        needed.append(len(near) - np.searchsorted(np.sort(near), near[top], side="right") + 1)
+    return int(np.quantile(np.concatenate(needed), recall, method="higher"))
+
+
 def equal_rows(ids: np.ndarray, matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Row numbers with equal rows side by side, by rising id, and where each distinct row starts, with the end last.
 
@@ -72,19 +94,20 @@ def near_vectors(
     vectors: DataFrame,
     is_query: Column,
     k: int = 20,
-    sample_rows: int = 256,
-    places: int = 32,
-    rerank: float = 0.12,
+    sample_rows: int = 1024,
+    recall: float = 0.97,
+    trials: int = 32,
     id_col: str = "vec_id",
     vector_col: str = "embedding",
 ) -> DataFrame:
     """(query_id, rank, vec_id, score): about the ``k`` largest inner products of every query.
 
     ``is_query`` is a condition on the column ``id``.  ``sample_rows`` bounds the
-    sample that pivots are fitted on; every usable row is indexed.  Of each
-    block of candidates, as many distinct vectors as make up the share ``rerank``
-    of its rows (``20 * k`` at least), the closest by footrule distance, are
-    compared exactly, so recall doesn't fall as the table grows.
+    sample that pivots are fitted on; every usable row is indexed.  In each block
+    of candidates ``trials`` of the queries are compared with all vectors, which
+    tells how many of the closest by footrule distance the other queries must
+    compare exactly to find the share ``recall`` of the block's ``k`` best.  Where
+    vectors have no structure that pivots could use, that may be most of them.
 
     Scores are exact, in double precision; ties go to the smaller id.  Rows
     without an id, without a vector, with a null or non-finite component, or
@@ -94,6 +117,7 @@ def near_vectors(
     rows = usable_vectors(vectors, id_col, vector_col, "near-vectors").where(F.exists("v", lambda x: x != 0))
     sample = rows.orderBy(F.xxhash64("id", F.lit(1)), "id").limit(sample_rows).collect()
     pivots = signed_directions([r["v"] for r in sample])
+    places = max(1, len(pivots) // 4)  # half of the directions, each with one of its two signs
 
     def search(asked: Block, there: Block) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         ids, matrix = there
@@ -101,12 +125,19 @@ def near_vectors(
         first, ends = order[starts[:-1]], np.minimum(starts[1:], starts[:-1] + k + 1)
         distinct, n = matrix[first], len(first)
         files = inverted_files(nearest_pivots(distinct, pivots, places), len(pivots))
-        most = max(20 * k, int(rerank * len(ids))) + 1  # the query's own vector is among them
+        lengths = np.sqrt((distinct**2).sum(axis=1))
         width = min(matrix.shape[1], asked[1].shape[1])
-        for q, near in enumerate(nearest_pivots(asked[1], pivots, places)):
-            # equal distances in a fixed order, so that reruns agree
-            far = np.arange(n) - footrule_gains(near, files, n).astype(np.int64) * n
-            close = np.argpartition(far, most)[:most] if n > most else np.arange(n)
+        orders = nearest_pivots(asked[1], pivots, places)
+        by_id = np.argsort(asked[0])
+        tried = by_id[np.unique(np.linspace(0, len(by_id) - 1, trials).astype(int))]
+        most = rows_to_rerank(
+            [footrule_gains(orders[q], files, n) * lengths for q in tried],
+            asked[1][tried, :width] @ distinct[:, :width].T,
+            k + 1,  # the query's own vector is among them
+            recall,
+        )
+        for q, near in enumerate(orders):
+            close = closest(footrule_gains(near, files, n) * lengths, max(most, k + 1))
             scores = (distinct[close, :width] * asked[1][q, :width]).sum(axis=1)
             top = best(scores, ids[first[close]], k + 1)
             rows_of = [order[starts[c] : ends[c]] for c in close[top]]

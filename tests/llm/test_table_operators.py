@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tests.llm.rows import documents, odd_documents
@@ -106,6 +107,24 @@ def test_near_vectors_where_one_vector_fills_a_third_of_the_rows(spark):
     assert sum(hits.values()) >= 0.9 * len(expected)
 
 
+@pytest.mark.parametrize("spread", [0.0, 0.5])
+@pytest.mark.parametrize("width", [64, 256, 768])
+def test_near_vectors_without_structure(spark, monkeypatch, width, spread):
+    """Random directions, of equal and of varying length, in several blocks."""
+    monkeypatch.setattr("barwise.llm.vector_blocks.CANDIDATE_ROWS", 1000)
+    rng = np.random.default_rng(width)
+    matrix = rng.normal(size=(3000, width))
+    matrix *= (np.exp(spread * rng.normal(size=3000)) / np.linalg.norm(matrix, axis=1))[:, None]
+    table = spark.createDataFrame(pa.table({"vec_id": np.arange(3000), "embedding": list(matrix)}))
+    found = {(r["query_id"], r["vec_id"]) for r in near_vectors(table, F.col("id") % 20 == 0, k=20).collect()}
+    hits = 0
+    for q in range(0, 3000, 20):
+        scores = matrix @ matrix[q]
+        scores[q] = -np.inf
+        hits += sum((q, int(i)) in found for i in np.argsort(-scores)[:20])
+    assert len(found) == 3000 and hits >= 0.9 * 3000
+
+
 def test_shards_keep_equal_texts_together(spark):
     rows = odd_documents() + [(1000 + i, f"text {i} " * (i % 40), "a") for i in range(3000)]
     found = assign_shards(documents(spark, rows), 8).collect()
