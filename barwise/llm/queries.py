@@ -13,7 +13,7 @@ from barwise.llm.common import ASCII_SPACE
 from barwise.llm.exact_search import exact_top_k
 from barwise.llm.near_copies import near_copy_groups
 from barwise.llm.near_vectors import near_vectors
-from barwise.llm.packing import packed_sequences
+from barwise.llm.packing import token_sequences
 from barwise.llm.repeated_lines import drop_repeated_lines
 from barwise.llm.sentence_pieces import decoded, encoded
 from barwise.llm.shards import assign_shards
@@ -80,9 +80,8 @@ def document_length(text: Column) -> Column:
 
 
 def training_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every document packed into training sequences of five permitted lengths."""
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    return packed_sequences(docs, document_length(F.col("text")))
+    """The tokens of every document, packed into training sequences of five permitted lengths."""
+    return token_sequences(spark.read.parquet(f"{sf_dir}/documents.parquet"))
 
 
 def near_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -26,14 +26,19 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 TRIE_NODES = 1_000_000
 
 
+def piece_ranks(vocabulary: str) -> dict[bytes, int]:
+    """Pieces of a rank file, which lists a base64 piece and its rank a line."""
+    with open(vocabulary, "rb") as lines:
+        return {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, lines)}
+
+
 def piece_scores(vocabulary: str) -> dict[bytes, float]:
-    """Log-probabilities of the pieces of a rank file, which lists a base64 piece and its rank a line.
+    """Log-probabilities of the pieces of a rank file.
 
     The file has ranks only, so probabilities follow Zipf's law: proportional
     to 1 / (rank + 1).
     """
-    with open(vocabulary, "rb") as lines:
-        ranks = {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, lines)}
+    ranks = piece_ranks(vocabulary)
     total = math.log(sum(1 / (r + 1) for r in ranks.values()))
     return {piece: -math.log(rank + 1) - total for piece, rank in ranks.items()}
 

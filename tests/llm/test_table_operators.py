@@ -16,7 +16,7 @@ from tests.llm.rows import documents, odd_documents
 
 from barwise.llm.exact_search import exact_top_k
 from barwise.llm.near_vectors import near_vectors
-from barwise.llm.packing import CAPACITIES, packed_sequences
+from barwise.llm.packing import CAPACITIES, packed_sequences, token_sequences
 from barwise.llm.shards import assign_shards, best_fit_decreasing
 from barwise.llm.source_mix import capped_targets, cheapest_flow, draw, mix_sources, mixed_documents
 from barwise.llm.web_archives import read_records, write_archives
@@ -249,6 +249,34 @@ def test_packing_places_every_token_once(spark):
     assert packed_sequences(docs.where("false"), F.col("n")).count() == 0
 
 
+def test_sequences_give_back_every_text(spark, vocabulary):
+    """Decoded pieces, joined by their start, are the texts; odd rows and a very long word included."""
+    from barwise.llm.token_counts import piece_ranks
+
+    pieces_of = {rank: piece for piece, rank in piece_ranks(vocabulary).items()}
+    end = max(pieces_of) + 1
+    rows = [*odd_documents(), (90, "theabc" * 50_000, "a"), (91, " " * 50_000, "a")]
+    found = defaultdict(list)
+    for b in token_sequences(documents(spark, rows), vocabulary).collect():
+        assert b["used"] == len(b["tokens"]) == sum(p["length"] for p in b["pieces"]) <= b["capacity"]
+        assert b["capacity"] == min(c for c in CAPACITIES if c >= b["used"])
+        at = 0
+        for p in b["pieces"]:
+            found[p["doc_id"]].append((p["start"], b["tokens"][at : at + p["length"]]))
+            at += p["length"]
+    texts = defaultdict(list)
+    for doc_id, text, _ in rows:
+        if text:
+            texts[doc_id].append(text.encode())
+    assert found.keys() == texts.keys()
+    for doc_id, expected in texts.items():
+        # a repeated row comes as two equal pieces at each start
+        tokens = [t for _, part in sorted(found[doc_id])[:: len(expected)] for t in part]
+        assert tokens.pop() == end and b"".join(pieces_of[t] for t in tokens) == expected[0]
+        assert len(found[doc_id]) % len(expected) == 0
+    assert token_sequences(documents(spark, rows).where("false"), vocabulary).count() == 0
+
+
 def test_mix_of_very_many_sources(spark):
     rng = random.Random(11)
     rows = [(i, "w " * rng.randint(1, 9), f"s{i % 12_000:05}") for i in range(36_000)]
