@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwise.llm.near_copies import drop_near_copies
-from barwise.llm.packing import packed_sequences
-from barwise.llm.queries import TOXIC_SCORE, document_length, held_out
+from barwise.llm.packing import token_sequences
+from barwise.llm.queries import TOXIC_SCORE, held_out
 from barwise.llm.repeated_lines import drop_repeated_lines
 from barwise.llm.source_mix import mixed_documents
 from barwise.llm.toxicity import toxicity, train
@@ -40,8 +40,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Training sequences of five permitted lengths with the pieces of documents in them."""
-    return packed_sequences(docs, document_length(F.col("text")))
+    """Training sequences of five permitted lengths that hold the tokens of the documents."""
+    return token_sequences(docs)
 
 
 STAGES = [
