@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barwise.llm.common import ASCII_SPACE
 from barwise.llm.exact_search import exact_top_k
 from barwise.llm.near_copies import near_copy_groups
 from barwise.llm.near_vectors import near_vectors
@@ -73,12 +72,6 @@ def shared_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def document_length(text: Column) -> Column:
-    """Words of a document and one separator; zero for a text without words."""
-    words = F.size(F.split(F.btrim(text, F.lit(ASCII_SPACE)), r"[\x20\x09-\x0D]+"))
-    return F.when(F.length(F.btrim(text, F.lit(ASCII_SPACE))) > 0, words + 1).otherwise(0)
-
-
 def training_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The tokens of every document, packed into training sequences of five permitted lengths."""
     return token_sequences(spark.read.parquet(f"{sf_dir}/documents.parquet"))
