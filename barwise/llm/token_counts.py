@@ -11,7 +11,9 @@ from __future__ import annotations
 import base64
 import math
 import os
+from collections import Counter, deque
 from collections.abc import Iterator
+from operator import methodcaller
 
 import pyarrow as pa
 import regex
@@ -24,6 +26,8 @@ from barwise.llm.common import small_batches
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: A task starts a new trie when the current one has this many nodes.
 TRIE_NODES = 1_000_000
+#: Longest part of a pre-token that is kept for later ones.
+SHARED_BYTES = 256
 
 
 def piece_ranks(vocabulary: str) -> dict[bytes, int]:
@@ -47,41 +51,53 @@ class PieceCounts(dict):
     """Number of pieces of each pre-token in its best segmentation; missing ones are worked out.
 
     Of equally good segmentations, the one with the longest last piece counts.
+    Only the first ``SHARED_BYTES`` of a pre-token go into the trie.  Beyond them
+    just the scores within the longest piece's reach are kept, so a run of letters
+    of any length takes no more memory than its own bytes.
     """
 
     def __init__(self, scores: dict[bytes, float]) -> None:
         # the ends of pieces too, without a score, to tell when no longer piece can match
         self.scores = dict.fromkeys((p[i:] for p in scores for i in range(1, len(p))), -math.inf) | scores
+        self.reach = max(map(len, scores), default=1)
         self.reset()
 
     def reset(self) -> None:
         self.clear()
         self.children: dict[int, int] = {}  # by node and byte
-        self.best, self.pieces = [0.0], [0]
+        self.ends = [(0.0, 0)]  # best score and number of pieces, by node
+
+    def best_end(self, word: bytes, end: int, path: deque[tuple[float, int]]) -> tuple[float, int]:
+        """Score and pieces of ``word[:end]``, from those of the shorter prefixes in ``path``."""
+        scores, top, count = self.scores, -math.inf, 0
+        start = end
+        for before, pieces in reversed(path):
+            start -= 1
+            score = scores.get(word[start:end])
+            if score is None:
+                break
+            score += before
+            if score >= top:
+                top, count = score, pieces + 1
+        return top, count
 
     def __missing__(self, token: str) -> int:
-        if len(self.best) > TRIE_NODES:
+        if len(self.ends) > TRIE_NODES:
             self.reset()
-        scores, best, pieces, children = self.scores, self.best, self.pieces, self.children
-        word, path = token.encode("utf-8", "surrogatepass"), [0]
-        for end in range(1, len(word) + 1):
-            edge = path[-1] << 8 | word[end - 1]
+        children, ends = self.children, self.ends
+        word, node, path = token.encode("utf-8", "surrogatepass"), 0, deque(self.ends[:1], self.reach)
+        for end, byte in enumerate(word[:SHARED_BYTES], 1):
+            edge = node << 8 | byte
             node = children.get(edge)
             if node is None:
-                top, count = -math.inf, 0
-                for start in range(end - 1, -1, -1):
-                    score = scores.get(word[start:end])
-                    if score is None:
-                        break
-                    score += best[path[start]]
-                    if score >= top:
-                        top, count = score, pieces[path[start]] + 1
-                node = children[edge] = len(best)
-                best.append(top)
-                pieces.append(count)
-            path.append(node)
-        self[token] = pieces[path[-1]]
-        return self[token]
+                node = children[edge] = len(ends)
+                ends.append(self.best_end(word, end, path))
+            path.append(ends[node])
+        for end in range(SHARED_BYTES + 1, len(word) + 1):
+            path.append(self.best_end(word, end, path))
+        if len(word) <= SHARED_BYTES:
+            self[token] = path[-1][1]
+        return path[-1][1]
 
 
 def token_counts(
@@ -98,13 +114,13 @@ def token_counts(
     scores = piece_scores(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, split = PieceCounts(scores), regex.compile(PATTERN).findall
+        counts, split, found_text = PieceCounts(scores), regex.compile(PATTERN).finditer, methodcaller("group")
         for batch in small_batches(batches):
             tokens, parts = [], []
             for text in batch.column(1).to_pylist():
-                found = split(text) if text else []
-                tokens.append(sum(map(counts.__getitem__, found)))
-                parts.append(len(found))
+                found = Counter(map(found_text, split(text or "")))
+                tokens.append(sum(counts[part] * n for part, n in found.items()))
+                parts.append(found.total())
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(tokens, pa.int64()), pa.array(parts, pa.int64())],
                 ["doc_id", "n_tokens", "n_pre_tokens"],
