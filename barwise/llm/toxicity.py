@@ -53,11 +53,16 @@ class Model(NamedTuple):
         return lambda text: float(logistic(table[ngrams(text)].sum(dtype=float) + self.bias))
 
 
+def log_odds(toxic: float, rows: float) -> float:
+    """Log-odds that one of ``rows`` texts is toxic, finite also if all or none are."""
+    return float(np.log((toxic + 0.5) / (rows - toxic + 0.5)))
+
+
 def logistic(margin: np.ndarray | float) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(margin, -30, 30)))
 
 
-def fit(texts: Iterable[str | None], labels: Sequence[int], clear: float = 6.0, steps: int = 60, decay: float = 1e-4) -> Model:
+def fit(texts: Iterable[str | None], labels: Sequence[int], clear: float = 4.0, steps: int = 60, decay: float = 1e-4) -> Model:
     """Fits the model to labelled texts.
 
     Only n-grams whose count among toxic texts is ``clear`` standard deviations
@@ -104,17 +109,29 @@ def train(
     """Fits the model to labelled rows of ``docs``.
 
     ``usable`` is a condition on the labels' columns.  ``max_rows`` bounds the
-    sample, which is drawn by hash of the id; rows without a label or an id are
-    left out.
+    sample, which is drawn by hash of the id.  Up to half of it are toxic texts,
+    so rare wording is seen often enough; the intercept is then set back to the
+    toxic share of all usable labels.  Rows without a label or an id are left
+    out.  An id labelled twice is toxic if one of its labels says so, and of
+    different texts with one id the first in order counts.  Texts are used
+    whole, however long.
     """
-    known = labels.where(usable & F.col(id_col).isNotNull() & F.col(label_col).isNotNull())
-    drawn = known.select(F.col(id_col).alias("known_id"), F.col(label_col).cast("int").alias("known_label"))
-    drawn = drawn.orderBy(F.xxhash64("known_id"), "known_id").limit(max_rows)
+    known = (
+        labels.where(usable & F.col(id_col).isNotNull() & F.col(label_col).isNotNull())
+        .groupBy(F.col(id_col).alias("known_id"))
+        .agg(F.max(F.col(label_col).cast("int")).alias("known_label"))
+    )
+    toxic, n = known.agg(F.coalesce(F.sum("known_label"), F.lit(0)), F.count("*")).first()
+    by_hash = [F.xxhash64("known_id"), "known_id"]
+    drawn = [known.where(F.col("known_label") == label).orderBy(*by_hash).limit(max_rows // 2) for label in (0, 1)]
     rows = docs.select(F.col(id_col).alias("row_id"), F.col(text_col).alias("row_text")).join(
-        F.broadcast(drawn), F.col("row_id") == F.col("known_id")
+        F.broadcast(drawn[0].union(drawn[1])), F.col("row_id") == F.col("known_id")
     )
-    sample = sorted(rows.select("row_id", "row_text", "known_label").limit(2 * max_rows).collect(), key=lambda r: (r[0], r[1] or ""))
-    return fit([r[1] for r in sample], [r[2] for r in sample])
+    sample = rows.groupBy("row_id", "known_label").agg(F.min("row_text")).collect()
+    sample.sort(key=lambda r: r[0])
+    model = fit([r[2] for r in sample], [r[1] for r in sample])
+    shift = log_odds(toxic, n) - log_odds(sum(r[1] for r in sample), len(sample))
+    return model._replace(bias=model.bias + shift)
 
 
 def toxicity(text: Column, model: Model) -> Column:

@@ -151,6 +151,14 @@ def test_token_counts_of_odd_rows(spark, vocabulary):
     assert 30_000 <= by_id[75]["n_pre_tokens"] <= by_id[75]["n_tokens"]
 
 
+def test_a_long_run_of_letters_leaves_nothing_behind(vocabulary):
+    scores = piece_scores(vocabulary)
+    other = Tokenizer(models.Unigram([(p.decode("latin-1"), s) for p, s in scores.items()], unk_id=None))
+    counts, run = PieceCounts(scores), "".join(random.Random(6).choices(["the", "re", "abc", "ing", "b", "x"], k=4000))
+    assert [counts[run[:n]] for n in (255, 256, 257, len(run))] == [len(other.encode(run[:n]).ids) for n in (255, 256, 257, len(run))]
+    assert len(counts) == 2 and len(counts.ends) == 257
+
+
 def test_toxicity_on_texts_it_has_not_seen(spark):
     # The labels and the insult in these texts are made up for the test.
     rng = random.Random(2)
@@ -171,6 +179,17 @@ def test_toxicity_on_texts_it_has_not_seen(spark):
     assert all(0 <= s <= 1 for s in scored.values()) and len(scored) == 902
 
 
+def test_toxicity_of_repeated_rows_and_rare_insults(spark):
+    # The labels and the insult in these texts are made up for the test: one text in fifty is toxic.
+    rng = random.Random(8)
+    rows = [(i, words(rng, 30) + (" zogwump" if i % 50 == 0 else ""), "a") for i in range(3000)]
+    docs = documents(spark, rows + rows[:100] + [(0, None, "a")])
+    labels = spark.createDataFrame([(i, int(i % 50 == 0)) for i, *_ in rows + rows[:100]] + [(50, 0)], "doc_id long, toxic int")
+    score = train(docs, labels, F.col("doc_id") < 2900, max_rows=200).scorer()
+    assert [score(rows[i][1]) >= 0.7 for i in range(2900, 3000)] == [i % 50 == 0 for i in range(2900, 3000)]
+    assert score(words(rng, 30)) < 0.1 and score("word " * 300_000 + "zogwump") > score("word " * 300_000)
+
+
 def test_toxicity_without_examples_of_both_classes():
     assert 0 < fit([], []).scorer()("any") < 1
     assert fit(["a b c", None], [1, 1]).scorer()("a b c") > 0.5
