@@ -24,6 +24,8 @@ INDEX_SCHEMA = "file string, offset long, length long, url string, digest string
 RECORD_SCHEMA = (
     "page_id long, url string, record_type string, refers_to long, digest string, payload_bytes long, payload binary"
 )
+#: Header of a stored page's response, with the length of its body.
+HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 #: A task starts a new archive once its current one has this many bytes.
 ARCHIVE_BYTES = 1 << 30
 #: Records at most this far apart are fetched together, up to this much at a time.
@@ -40,12 +42,20 @@ def store(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
 
 
 def record(page: int | None, url: str | None, payload: bytes, digest: str, first: int | None, date: str) -> bytes:
-    """One compressed WARC record; with ``first``, a revisit of that page's payload."""
+    """One compressed WARC record; with ``first``, a revisit of that page's payload.
+
+    For a web address the block is an HTTP response with the payload as its body, as
+    archive readers expect; a revisit has its header only.  Other pages are stored bare.
+    """
     name = lambda x: f"<urn:page:{'' if x is None else x}>"
     fields = {"WARC-Type": "response" if first is None else "revisit", "WARC-Record-ID": name(page), "WARC-Date": date}
     if url is not None:
         fields["WARC-Target-URI"] = "".join(f"%{ord(c):02X}" if c < " " or c == "\x7f" else c for c in url)
     fields["WARC-Payload-Digest"] = f"sha256:{digest}"
+    http = b""
+    if url is not None and url.lower().startswith(("http://", "https://")):
+        fields["Content-Type"] = "application/http; msgtype=response"
+        http = HTTP_HEAD % len(payload)
     if first is not None:
         fields |= {
             "WARC-Profile": "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest",
@@ -53,9 +63,9 @@ def record(page: int | None, url: str | None, payload: bytes, digest: str, first
             "WARC-Payload-Length": str(len(payload)),
         }
         payload = b""
-    fields["Content-Length"] = str(len(payload))
+    fields["Content-Length"] = str(len(http) + len(payload))
     head = "WARC/1.1\r\n" + "".join(f"{k}: {v}\r\n" for k, v in fields.items()) + "\r\n"
-    return gzip.compress(head.encode() + payload + b"\r\n\r\n", 1, mtime=0)
+    return gzip.compress(head.encode() + http + payload + b"\r\n\r\n", 1, mtime=0)
 
 
 def parse(data: bytes) -> tuple:
@@ -64,6 +74,8 @@ def parse(data: bytes) -> tuple:
     fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
     number = lambda field: int(x) if (x := fields.get(field, "").removeprefix("<urn:page:").rstrip(">")) else None
     payload = rest[: int(fields["Content-Length"])]
+    if fields.get("Content-Type", "").startswith("application/http"):
+        payload = payload.partition(b"\r\n\r\n")[2]
     revisit = fields["WARC-Type"] == "revisit"
     return (
         number("WARC-Record-ID"), fields.get("WARC-Target-URI"), fields["WARC-Type"], number("WARC-Refers-To"),
@@ -84,7 +96,7 @@ def write_archives(
 
     Of pages with equal payloads of at least ``min_revisit_bytes``, the one
     with the smallest id is stored and the others refer to it.  A null page is
-    an empty payload.  Rows that repeat an id and payload are written alike; a
+    an empty payload; pages are written whole, however long.  Rows that repeat an id and payload are written alike; a
     row without an id is stored whole.  Control characters in URLs are
     percent-encoded.  A task that is run again writes files of new names, and
     the index lists those of the run that counted.

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import gzip
 import hashlib
+import http.client
+import io
 import math
 import random
 from collections import Counter, defaultdict
@@ -47,6 +50,34 @@ def test_archives_round_trip(spark, tmp_path):
     assert read_records(write_archives(pages.where("false"), f"file://{tmp_path}/none")).count() == 0
 
 
+def test_archives_are_plain_warc_files(spark, tmp_path):
+    pages = [(1, "https://x/1", "<p>long</p>" * 500_000), (2, "https://x/1", "<p>long</p>" * 500_000), (3, "file:/x", "bare")]
+    index = write_archives(spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(1), f"file://{tmp_path}/archives")
+    (name,) = {r["file"] for r in index.collect()}
+    with gzip.open(name.removeprefix("file://")) as archive:
+        for _, url, html in pages:
+            assert archive.readline() == b"WARC/1.1\r\n"
+            fields = dict(line.decode().strip().split(": ", 1) for line in iter(archive.readline, b"\r\n"))
+            block = archive.read(int(fields["Content-Length"]))
+            assert archive.read(4) == b"\r\n\r\n" and fields["WARC-Target-URI"] == url
+            if url.startswith("https"):
+                assert fields["Content-Type"] == "application/http; msgtype=response"
+                response = http.client.HTTPResponse(Socket(block))
+                response.begin()
+                assert response.status == 200 and response.length == len(html)
+                block = response.fp.read()
+            assert block.decode() == ("" if fields["WARC-Type"] == "revisit" else html)
+        assert archive.read() == b""
+    assert sorted(r["payload_bytes"] for r in read_records(index).collect()) == [4, 5_500_000, 5_500_000]
+
+
+class Socket(io.BytesIO):
+    """Bytes that an HTTP parser reads as if they came over a connection."""
+
+    def makefile(self, mode: str) -> io.BytesIO:
+        return self
+
+
 def vectors(spark, n: int = 700, width: int = 16):
     """Vectors with one value in a third of the rows, and odd ones after them."""
     rng = np.random.default_rng(4)
