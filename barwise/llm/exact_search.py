@@ -60,4 +60,4 @@ def exact_top_k(
 
     rows = usable_vectors(vectors, id_col, vector_col, "exact-search")
     whole = rows.select("id", F.transform("v", lambda x: F.floor(x * scale).cast("double")).alias("v"))
-    return search_blocks(whole, is_query, k, search, "long", "exact-search")
+    return search_blocks(whole, is_query, k, search, "long")

@@ -147,4 +147,4 @@ def near_vectors(
             top = best(scores, ids[found], k)
             yield np.full(len(top), q), found[top], scores[top]
 
-    return search_blocks(rows, is_query, k, search, "double", "near-vectors")
+    return search_blocks(rows, is_query, k, search, "double")

@@ -5,9 +5,11 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from barwise.llm import hard_negatives as H
+from barwise.llm import vector_blocks as V
 
 
 def ranked(rows: list[tuple[int, list[float], int]], every: int) -> set[tuple[int, ...]]:
@@ -65,3 +67,18 @@ def test_tree_bounds_hold_and_spare_candidates():
         assert (scores == there[rows] @ anchors[at]).all()
         scored += len(rows)
     assert scored < 0.5 * anchors.shape[0] * there.shape[0]
+
+
+def test_all_blocks_meet_once_in_a_bounded_number_of_tasks(spark, monkeypatch):
+    monkeypatch.setattr(V, "HELD_ROWS", 20)
+    monkeypatch.setattr(V, "MOST_TASKS", 7)
+    rows = spark.range(300).select("id", F.array(F.col("id").cast("double")).alias("v"))
+
+    def pairs(part: V.Block, block: V.Block):
+        a, b = (x.ravel() for x in np.meshgrid(part[0], block[0]))
+        yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+
+    for every in (3, 30):  # more groups of queries than tasks, and fewer
+        met = V.meet(rows.where(F.col("id") % every == 0), rows, (5, 20), pairs, "a long, b long")
+        assert met.select(F.spark_partition_id()).distinct().count() <= 7
+        assert met.count() == met.distinct().count() == 300 // every * 300
