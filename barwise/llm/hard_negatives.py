@@ -15,12 +15,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barwise.llm.vector_blocks import best, packed, unpacked, usable_vectors
+from barwise.llm.vector_blocks import Block, best, meet, usable_vectors
 from barwise.session import materialize
 
 CANDIDATE_ROWS, ANCHOR_ROWS = 4096, 512
-#: More pairs of blocks share their tasks.
-MOST_TASKS = 20_000
 #: From anchor, candidates' lower and upper bounds to those that need their score.
 Wanted = Callable[[int, np.ndarray, np.ndarray], np.ndarray]
 
@@ -56,25 +54,6 @@ def bounded_scores(
         yield at, rows, scores.astype(np.int64)
 
 
-def block_pairs(anchors: DataFrame, candidates: DataFrame, search: Callable, schema: str) -> DataFrame:
-    """Rows of ``search(anchor_ids, anchors, ids, candidates)`` for every pair of blocks, dealt evenly to tasks."""
-    blocks, n = packed(candidates, CANDIDATE_ROWS, "block")
-    parts, m = packed(anchors, ANCHOR_ROWS, "part")
-    tasks = min(n * m, MOST_TASKS)
-    pairs = parts.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long"))))
-    pairs = pairs.join(blocks, "block").repartitionById(tasks, ((F.col("part") * n + F.col("block")) % tasks).cast("int"))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for pair in range(batch.num_rows):
-                cells = {c: batch.column(c)[pair].as_py() for c in batch.schema.names}
-                yield from search(
-                    *unpacked(cells["part_ids"], cells["part_data"]), *unpacked(cells["block_ids"], cells["block_data"])
-                )
-
-    return pairs.mapInArrow(run, schema)
-
-
 def same_width(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Both matrices, the narrower one filled up with zeros."""
     width = max(a.shape[1], b.shape[1])
@@ -116,7 +95,8 @@ def hard_negatives(
     rows = usable_vectors(coded, "id", "v", "hard-negatives").select("id", whole.alias("v"))
     anchors = rows.where(is_anchor)
 
-    def find_positives(anchor_ids, asked, ids, there) -> Iterator[pa.RecordBatch]:
+    def find_positives(part: Block, block: Block) -> Iterator[pa.RecordBatch]:
+        (anchor_ids, asked), (ids, there) = part, block
         left, right = same_width(asked[:, 1:], there[:, 1:])
         of_label = {label: there[:, 0] == label for label in np.unique(asked[:, 0])}
 
@@ -132,13 +112,15 @@ def hard_negatives(
                 ["anchor_id", "positive_id", "positive_score"],
             )
 
-    found = block_pairs(anchors, rows, find_positives, "anchor_id long, positive_id long, positive_score long")
+    sizes = (ANCHOR_ROWS, CANDIDATE_ROWS)
+    found = meet(anchors, rows, sizes, find_positives, "anchor_id long, positive_id long, positive_score long")
     order = Window.partitionBy("anchor_id").orderBy(F.desc("positive_score"), "positive_id")
     near = materialize(
         found.withColumn("place", F.row_number().over(order)).where(F.col("place") <= positives), "hard-negatives"
     )
 
-    def find_negatives(anchor_ids, asked, ids, there) -> Iterator[pa.RecordBatch]:
+    def find_negatives(part: Block, block: Block) -> Iterator[pa.RecordBatch]:
+        (anchor_ids, asked), (ids, there) = part, block
         left, right = same_width(asked[:, 1 + positives :], there[:, 1:])
         least, most = (np.array(window)[:, None, None] * asked[:, 1 : 1 + positives]) / 100
 
@@ -162,7 +144,7 @@ def hard_negatives(
     scores = near.groupBy(F.col("anchor_id").alias("id")).agg(F.map_from_entries(F.collect_list(F.struct("place", "positive_score"))).alias("scores"))
     slots = F.array(*[F.coalesce(F.try_element_at("scores", F.lit(p)).cast("double"), F.lit(float("nan"))) for p in range(1, positives + 1)])
     asked = anchors.join(scores, "id").select("id", F.concat(F.slice("v", 1, 1), slots, F.expr("slice(v, 2, size(v))")).alias("v"))
-    hard = block_pairs(asked, rows, find_negatives, "anchor_id long, place int, negative_id long, negative_score long")
+    hard = meet(asked, rows, sizes, find_negatives, "anchor_id long, place int, negative_id long, negative_score long")
     order = Window.partitionBy("anchor_id", "place").orderBy(F.desc("negative_score"), "negative_id")
     return (
         hard.withColumn("rank", F.row_number().over(order))
