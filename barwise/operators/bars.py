@@ -234,6 +234,10 @@ def watchlist_bars(bars: DataFrame, watchlist: DataFrame, key: str = "broker_sym
     return bars.join(symbols, "symbol", "left_semi")
 
 
+#: Rows that one task of the quality report takes, about.
+REPORT_ROWS = 100_000
+
+
 def bar_quality_report(records: DataFrame, formats=ALL_FORMATS) -> DataFrame:
     """Per (symbol, bar_size): counts of the raw-bar problems the cleaning steps handle.
 
@@ -242,9 +246,12 @@ def bar_quality_report(records: DataFrame, formats=ALL_FORMATS) -> DataFrame:
     (parsed bar starts with more than one distinct OHLCV across requests).
     Rows are read once and meet by request, which tells repeats and requests;
     counts are then added up by bar, which tells revisions, and by symbol.
+    Both times the number of tasks follows the number of rows, so a task's
+    memory stays the same for larger tables.
     """
+    tasks = records.count() // REPORT_ROWS + 1
     request = ["symbol", "bar_size", "fetched_at"]
-    copies = records.repartition(*request).groupBy(*records.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    copies = records.repartition(tasks, *request).groupBy(*records.columns).agg(F.count(F.lit(1)).alias("_copies"))
     first = F.row_number().over(Window.partitionBy(*request).orderBy("date")) == 1
     copies = with_ts(copies.withColumn("_first", first), "date", formats)
 
@@ -263,7 +270,10 @@ def bar_quality_report(records: DataFrame, formats=ALL_FORMATS) -> DataFrame:
         "repeated": F.sum(F.col("_copies") - 1),
         "revised_bars": (F.col("ts").isNotNull() & ~F.min(values).eqNullSafe(F.max(values))).cast("int"),
     }
-    by_bar = copies.groupBy("symbol", "bar_size", "ts").agg(*[count.alias(name) for name, count in counts.items()])
+    # unreadable times are no bar, so they needn't meet in one task
+    bar = ["symbol", "bar_size", "ts", "_unread"]
+    copies = copies.withColumn("_unread", F.when(F.col("ts").isNull(), F.col("fetched_at"))).repartition(tasks, *bar)
+    by_bar = copies.groupBy(*bar).agg(*[count.alias(name) for name, count in counts.items()])
     return by_bar.groupBy("symbol", "bar_size").agg(*[F.sum(name).cast("bigint").alias(name) for name in counts])
 
 

@@ -5,7 +5,9 @@ import inspect
 import pytest
 
 from barwise.jobs import bars, indicators, instruments, orders, signals
+from barwise.operators import bars as B
 from barwise.plans import inspect as P
+from barwise.sources.tables import read_table
 from tests.helpers import data_root
 
 MODULES = (bars, indicators, instruments, orders, signals)
@@ -55,3 +57,11 @@ def test_latest_bars_limit_per_symbol_before_shuffle(spark):
 @pytest.mark.parametrize("job", [bars.bar_quality_report, bars.midpoint_bars])
 def test_reads_its_table_once(spark, job):
     assert P.physical_plan(job(spark, data_root("sf0.001"))).count("FileScan parquet") == 1
+
+
+def test_quality_report_takes_more_tasks_for_more_rows(spark, monkeypatch):
+    monkeypatch.setattr(B, "REPORT_ROWS", 100, raising=False)
+    records = read_table(spark, data_root("sf0.001"), "bar_records")
+    tasks = records.count() // 100 + 1
+    assert tasks > 8
+    assert P.physical_plan(B.bar_quality_report(records)).count(f", {tasks}), REPARTITION_BY_NUM") == 2
