@@ -7,7 +7,6 @@ import pytest
 from barwise.jobs import bars, indicators, instruments, orders, signals
 from barwise.operators import bars as B
 from barwise.plans import inspect as P
-from barwise.sources.tables import read_table
 from tests.helpers import data_root
 
 MODULES = (bars, indicators, instruments, orders, signals)
@@ -61,7 +60,8 @@ def test_reads_its_table_once(spark, job):
 
 def test_quality_report_takes_more_tasks_for_more_rows(spark, monkeypatch):
     monkeypatch.setattr(B, "REPORT_ROWS", 100, raising=False)
-    records = read_table(spark, data_root("sf0.001"), "bar_records")
-    tasks = records.count() // 100 + 1
-    assert tasks > 8
-    assert P.physical_plan(B.bar_quality_report(records)).count(f", {tasks}), REPARTITION_BY_NUM") == 2
+    records = spark.range(2050).selectExpr(
+        "'AAA' as symbol", "'5 mins' as bar_size", "timestamp_ntz'2024-01-25 16:00:00' as fetched_at", "string(id) as date",
+        "1D as open", "1D as high", "1D as low", "1D as close", "id as volume",
+    )
+    assert P.physical_plan(B.bar_quality_report(records)).count(", 21), REPARTITION_BY_NUM") == 2
