@@ -26,7 +26,9 @@ NO_RANK = np.iinfo(np.int64).max
 #: A task forgets its known words when they are this many.
 KNOWN_WORDS = 1 << 17
 #: Characters that are cut into words, and ids that are decoded, at a time.
-PART = 1 << 20
+PART = 1 << 18
+#: Texts that are put together from their ids at a time.
+DECODED_ROWS = 512
 #: One more than the largest code point.
 CODE_POINTS = 0x110000
 
@@ -295,8 +297,11 @@ def decoded(rows: DataFrame, model: str | None = None, ids_col: str = "ids", tex
 
     @F.arrow_udf("string")
     def texts(lists: pa.Array) -> pa.Array:
-        ids = lists.flatten().to_numpy(zero_copy_only=False)
-        counts = np.array(lists.value_lengths().fill_null(0), np.int64)
-        return pa.array(pieces.decode(counts, ids), pa.string())
+        found = [pa.array([], pa.string())]
+        for start in range(0, len(lists), DECODED_ROWS):
+            some = lists.slice(start, DECODED_ROWS)
+            counts = np.array(some.value_lengths().fill_null(0), np.int64)
+            found.append(pa.array(pieces.decode(counts, some.flatten().to_numpy(zero_copy_only=False)), pa.string()))
+        return pa.concat_arrays(found)
 
     return rows.withColumn(text_col, texts(F.col(ids_col)))

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import hashlib
 import random
+import tracemalloc
 from collections import Counter
 
+import numpy as np
 import pytest
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 from tests.llm.rows import documents, odd_documents
@@ -73,3 +75,13 @@ def test_digests_of_stored_documents(spark, library, tmp_path):
     assert found.columns == ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"]
     assert Counter(map(tuple, found.collect())) == expected
     assert encoded(documents(spark, rows).where("false")).count() == 0
+
+
+def test_decoding_many_ids_needs_little_memory():
+    pieces = PieceModel(model_path(None))
+    ids = np.resize(np.flatnonzero(pieces.text_length > 3).astype(np.int32), 1_000_000)
+    tracemalloc.start()
+    [text] = pieces.decode(np.array([len(ids)]), ids)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 12 * len(text)
