@@ -4,6 +4,8 @@ Both keep state per symbol with ``transformWithState``.  Bars may arrive out of
 order within the allowed lateness: they are appended to a list in state, and a
 timer applies them in time order once the watermark has passed them.  A bar is
 thus written to state once and removed once, whatever else the symbol has.  The
+list has one entry for each group of bars that came together, with an array for
+each column, as every entry costs a call between Python and the state store.  The
 functions are the ones the batch operators use, so a finished stream equals the
 batch result.
 """
@@ -11,6 +13,7 @@ batch result.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -21,24 +24,21 @@ from barwise.functions.phases import DEFAULT_CUTOFFS, Cutoffs
 from barwise.functions.prices import tick_decimals
 from barwise.functions.times import bar_seconds, clock
 from barwise.operators import recurrences as R
+from barwise.session import ROCKSDB, stream_settings
 
 TREND_MINUTES = (5, 15, 30)
-STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def start_stateful(rows: DataFrame, sink: str, checkpoint: str, trigger: dict | None) -> StreamingQuery:
-    """Starts a stream with typed state, which needs the RocksDB state store, into a Parquet file sink."""
+    """Starts a stream with typed state into a Parquet file sink.
+
+    Typed state needs the RocksDB state store.
+    """
     writer = rows.writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint)
     if trigger:
         writer = writer.trigger(**trigger)
-    conf = rows.sparkSession.conf
-    usual = conf.get(STATE_STORE_CONF)
-    conf.set(STATE_STORE_CONF, ROCKSDB)
-    try:
+    with stream_settings(rows.sparkSession, **ROCKSDB):
         return writer.outputMode("append").start()
-    finally:
-        conf.set(STATE_STORE_CONF, usual)
 
 
 class BarsInOrder(StatefulProcessor):
@@ -60,13 +60,17 @@ class BarsInOrder(StatefulProcessor):
         self.handle = handle
         self.columns = [field.split()[0] for field in self.waiting_schema.split(", ")]
         self.seen = handle.getValueState("seen", f"last long, {self.state_schema}")
-        self.waiting = handle.getListState("waiting", self.waiting_schema)
+        arrays = ", ".join("{} array<{}>".format(*field.split()) for field in self.waiting_schema.split(", "))
+        self.waiting = handle.getListState("waiting", arrays)
+
+    def entry(self, bars: pd.DataFrame) -> tuple:
+        """Bars as one entry of the waiting list: the values of each column."""
+        return tuple(bars[c].astype(object).where(bars[c].notna(), None).tolist() for c in self.columns)
 
     def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
         first = None
         for pdf in rows:
-            values = pdf[self.columns].astype(object)
-            self.waiting.appendList(list(values.where(values.notna(), None).itertuples(index=False, name=None)))
+            self.waiting.appendValue(self.entry(pdf))
             first = int(pdf["ms"].min()) if first is None else min(first, int(pdf["ms"].min()))
         if first is not None:
             self.handle.registerTimer(first)
@@ -74,14 +78,15 @@ class BarsInOrder(StatefulProcessor):
 
     def handleExpiredTimer(self, key: tuple, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
         watermark = timerValues.getCurrentWatermarkInMs()
-        bars = pd.DataFrame([tuple(r) for r in self.waiting.get()] if self.waiting.exists() else [], columns=self.columns)
+        entries = list(self.waiting.get()) if self.waiting.exists() else []
+        bars = pd.DataFrame({c: list(chain.from_iterable(e[i] for e in entries)) for i, c in enumerate(self.columns)})
         rest = bars[bars["ms"] > watermark]
-        last, *state = self.seen.get() if self.seen.exists() else (None,)
+        last, *state = self.seen.get() or (None,)
         # the first copy of a bar counts; those not after the last one applied are copies, or came too late
         due = bars[(bars["ms"] <= watermark) & (bars["ms"] > (-1 if last is None else last))]
         due = due.drop_duplicates("ms").sort_values("ms", ignore_index=True)
         if len(rest):
-            self.waiting.put(list(rest.astype(object).where(rest.notna(), None).itertuples(index=False, name=None)))
+            self.waiting.put([self.entry(rest)])
             self.handle.registerTimer(max(int(rest["ms"].min()), watermark + 1))
         else:
             self.waiting.clear()
@@ -227,6 +232,23 @@ class Breakouts(BarsInOrder):
         return (day, phase, entered, or_high, or_low, top, bottom), pd.DataFrame(events, columns=names)
 
 
+class TrendBreakouts(Breakouts):
+    """Breakouts under the trend rules of bars without trends: one state holds a symbol's trends and its position."""
+
+    waiting_schema = Breakouts.waiting_schema.partition(", trend_")[0]
+    state_schema = f"{Breakouts.state_schema}, {Trends.state_schema}"
+
+    def __init__(self, trends: Trends, *rules):
+        super().__init__(True, *rules)
+        self.trends = trends
+
+    def apply(self, key: tuple, state: tuple | None, bars: pd.DataFrame) -> tuple[tuple, pd.DataFrame]:
+        *position, trackers = state or (None,)
+        trackers, known = self.trends.apply(key, trackers and (trackers,), bars)
+        position, events = super().apply(key, tuple(position) or None, bars.assign(**{f"trend_{m}": known[f"trend_{m}"] for m in TREND_MINUTES}))
+        return (*position, *trackers), events
+
+
 def stream_orb_signals(
     bars: DataFrame,
     context: DataFrame,
@@ -239,6 +261,8 @@ def stream_orb_signals(
     tick: float = 0.05,
     fraction: float = 0.75,
     bar_size: str = "5 mins",
+    period: int = 14,
+    multiplier: float = 2.0,
     lateness: str = "1 hour",
     trigger: dict | None = None,
 ) -> StreamingQuery:
@@ -246,17 +270,20 @@ def stream_orb_signals(
 
     ``context`` is a static table of (symbol, session, prior_close,
     prior_atr), joined to the stream.  ``rules`` is ``plain`` (close through
-    the opening range) or ``trend`` (the bars also carry ``trend_5``,
-    ``trend_15`` and ``trend_30``; entries need all three to agree and the
-    session's true range to be within ``fraction`` of the prior ATR; exits
-    follow the five-minute trend).  A session whose first breakout has no
-    prior ATR gives no events.
+    the opening range) or ``trend`` (entries need the 5-, 15- and 30-minute
+    trends to agree and the session's true range to be within ``fraction`` of the
+    prior ATR; exits follow the five-minute trend).  Bars may carry ``trend_5``,
+    ``trend_15`` and ``trend_30``; else the stream keeps the trends itself, as
+    :func:`stream_trends` does with ``period`` and ``multiplier``.  A session whose
+    first breakout has no prior ATR gives no events.
     """
     trend = rules == "trend"
-    trends = [F.col(f"trend_{m}") if trend else F.lit(None).cast("string").alias(f"trend_{m}") for m in TREND_MINUTES]
+    given = trend and "trend_5" in bars.columns
+    trends = [F.col(f"trend_{m}") if given else F.lit(None).cast("string").alias(f"trend_{m}") for m in TREND_MINUTES]
     ctx = context.select("symbol", F.col("session").cast("string"), "prior_close", "prior_atr")
     src = _timed(bars.select("symbol", "ts", "session", "high", "low", "close", *trends), lateness)
-    machine = Breakouts(trend, cutoffs, buffer, quantity, tick, fraction, bar_size)
+    terms = (cutoffs, buffer, quantity, tick, fraction, bar_size)
+    machine = TrendBreakouts(Trends(period, multiplier), *terms) if trend and not given else Breakouts(trend, *terms)
     out = src.join(ctx, ["symbol", "session"], "left").groupBy("symbol").transformWithStateInPandas(
         machine, SIGNAL_OUTPUT, "Append", "EventTime"
     )
