Exact vector search: scores are added up by whole columns

Symptom: exact_neighbours spent most of its CPU time adding up scores in Python.
Evidence: Posting lists that lacked only a few rows were added by picking rows one by one, in 64-bit numbers. Over 51,282 vectors the scoring stage took 18 task seconds.
Fix: A list with at least a quarter of the rows now covers all of them, with zeros for the rest, and sums use 32-bit integers wherever none can overflow.
Effect: at 0.6 GB of input CPU 252 -> 194 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 5008 -> 1264 s, shuffle 0.97 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 0.86 GB, longest task 58 -> 15 s, peak JVM execution memory of a task 69 -> 69 MB; with hot keys, at 0.6 GB of input CPU 226 -> 183 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -17,16 +17,30 @@ from pyspark.sql import functions as F
 from barwise.llm.vector_blocks import Block, best, search_blocks, usable_vectors
 
 
+#: From this share of rows with a weight, adding to every row takes less time than picking those rows.
+WHOLE_SHARE = 0.25
+
+
 def postings(matrix: np.ndarray) -> list[tuple[np.ndarray | slice, np.ndarray]]:
-    """For each dimension the rows that have a weight, and the weights; all rows are given as a slice."""
+    """For each dimension the rows that have a weight, and the weights.
+
+    Where many rows have one, the list covers all rows, given as a slice, with
+    zeros for the others.
+    """
     lists = []
     for weights in matrix.T:
         rows = np.flatnonzero(weights)
-        full = len(rows) == len(weights)
+        full = len(rows) >= WHOLE_SHARE * len(weights)
         lists.append((slice(None) if full else rows, np.ascontiguousarray(weights if full else weights[rows])))
     return lists
 
 
+def sum_type(queries: np.ndarray, candidates: np.ndarray) -> type:
+    """The smaller integer type if no sum of products of two rows can leave it, else the larger."""
+    largest = np.abs(queries).max(initial=1) * np.abs(candidates).max(initial=1)
+    return np.int32 if largest * candidates.shape[1] < 2**31 else np.int64
+
+
 def exact_top_k(
     vectors: DataFrame,
     is_query: Column,
@@ -47,16 +61,17 @@ def exact_top_k(
 
     def search(asked: Block, there: Block) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         ids, matrix = there
-        lists = postings(matrix.astype(np.int64))
-        scores = np.empty(len(ids), np.int64)
-        for q, (own, query) in enumerate(zip(asked[0], asked[1].astype(np.int64))):
+        number = sum_type(asked[1], matrix)
+        lists = postings(matrix.astype(number))
+        scores = np.empty(len(ids), number)
+        for q, (own, query) in enumerate(zip(asked[0], asked[1].astype(number))):
             scores[:] = 0
             for term in np.flatnonzero(query[: len(lists)]):
                 rows, weights = lists[term]
                 scores[rows] += query[term] * weights
             found = best(scores, ids, k + 1)
             found = found[ids[found] != own][:k]
-            yield np.full(len(found), q), found, scores[found]
+            yield np.full(len(found), q), found, scores[found].astype(np.int64)
 
     rows = usable_vectors(vectors, id_col, vector_col, "exact-search")
     whole = rows.select("id", F.transform("v", lambda x: F.floor(x * scale).cast("double")).alias("v"))

@@ -17,7 +17,7 @@ import pytest
 from pyspark.sql import functions as F
 from tests.llm.rows import documents, odd_documents
 
-from barwise.llm.exact_search import exact_top_k
+from barwise.llm.exact_search import exact_top_k, postings, sum_type
 from barwise.llm.near_vectors import near_vectors
 from barwise.llm.packing import CAPACITIES, packed_sequences, token_sequences
 from barwise.llm.shards import assign_shards, best_fit_decreasing
@@ -111,6 +111,24 @@ def test_exact_top_k(spark):
     assert exact_top_k(table.where("false"), F.col("id") % 50 == 0).count() == 0
 
 
+def test_postings_pick_rows_only_where_few_have_a_weight():
+    matrix = np.ones((100, 3), np.int32)
+    matrix[:2, 0], matrix[10:, 1], matrix[:, 2] = 0, 0, 0
+    (most, weights), (few, ones), (none, _) = postings(matrix)
+    assert most == slice(None) and weights.tolist() == [0, 0] + [1] * 98
+    assert few.tolist() == list(range(10)) and ones.tolist() == [1] * 10 and len(none) == 0
+
+
+def test_exact_scores_beyond_32_bits(spark):
+    assert sum_type(np.array([[2.0**15]]), np.array([[-(2.0**15)]])) is np.int32
+    assert sum_type(np.array([[2.0**15]]), np.array([[-(2.0**15), 0.0]])) is np.int64
+    rows = [(0, [1e5, 0.0, -3e4]), (1, [-1e5, 2.0, 0.0]), (2, [1e5, 0.0, 0.5]), (3, [7e4, 1.0]), (50, [0.0, 0.0, 0.0]), (51, [])]
+    found = exact_top_k(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("id") % 50 == 0, k=5).collect()
+    rows = [(i, v + [0.0] * (3 - len(v))) for i, v in rows]
+    expected = nearest(rows, 50, 5, lambda m: np.floor(256 * m).astype(int))
+    assert {(r["query_id"], r["rank"]): (r["vec_id"], r["score"]) for r in found} == expected and len(found) == len(expected)
+
+
 def test_near_vectors_recall(spark):
     rows, table = vectors(spark, 3000, 32)
     rows = [r for r in rows if any(r[1])]
