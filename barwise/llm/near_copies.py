@@ -4,17 +4,20 @@ A fingerprint's 64 bits are cut into 32 segments of two bits, and the segments'
 bit counts place it at a point of a 32-dimensional grid.  The Manhattan
 distance of two points never exceeds the number of differing bits.  The axes are
 divided into ``max_bits + 3`` groups: points at most ``max_bits`` apart coincide
-on at least three groups, so each fingerprint is posted to one grid cell for
-every choice of three groups, and only fingerprints that share a cell are
-compared, first by Manhattan distance, then bit by bit.
+on at least three groups, and two of those have both even or both odd numbers.
+So each fingerprint is posted to one grid cell for every such pair of groups.
+Fingerprints of a cell that coincide on a third group are compared, first by
+Manhattan distance, then bit by bit.
 
 Equal fingerprints are merged before that, and a task returns a spanning star
 for the links it finds, so neither exact nor near copies become pairs.  A cell
-that many different fingerprints share is compared by many tasks, block by block.
+that many different fingerprints share is divided by the third group, and what is
+still crowded then is compared by many tasks, block by block.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from itertools import combinations
 
@@ -28,7 +31,7 @@ from barwise.llm.common import as_bytes, fresh_name, small_batches
 from barwise.llm.components import connected_components
 from barwise.session import materialize
 
-#: Axis groups on which two points must coincide to meet in a cell.
+#: Axis groups on which two points must coincide to be compared.
 SHARED_GROUPS = 3
 LOW_BITS = 0x5555555555555555
 #: Fingerprints of one cell that a task compares itself; more of them are divided among tasks.
@@ -86,12 +89,26 @@ def segment_counts(fp: Column) -> Column:
     return some.bitwiseOR(F.shiftleft(both, 1))
 
 
-def cell_masks(max_bits: int) -> list[int]:
-    """Signed masks that keep three of ``max_bits + 3`` groups of segments, one for each choice."""
+def segment_codes(fp: np.ndarray) -> np.ndarray:
+    """The same as :func:`segment_counts` for an array of fingerprints."""
+    high = fp >> 1  # the sign bit that this repeats is masked below
+    some, both = (fp | high) & LOW_BITS, fp & high & LOW_BITS
+    return some | both << 1
+
+
+def cell_masks(max_bits: int) -> dict[int, list[int]]:
+    """Signed masks of the pairs of groups that make up the grids, each with the masks of its third groups.
+
+    Every choice of three of the ``max_bits + 3`` groups belongs to one grid.
+    """
     groups = max_bits + SHARED_GROUPS
     parts = [sum(3 << (2 * s) for s in range(g, 32, groups)) for g in range(groups)]
-    masks = [sum(chosen) for chosen in combinations(parts, SHARED_GROUPS)]
-    return [m - (1 << 64) if m >> 63 else m for m in masks]
+    parts = [m - (1 << 64) if m >> 63 else m for m in parts]
+    masks = defaultdict(list)
+    for chosen in combinations(range(groups), SHARED_GROUPS):
+        a, b = next(pair for pair in combinations(chosen, 2) if sum(pair) % 2 == 0)
+        masks[parts[a] | parts[b]].append(parts[sum(chosen) - a - b])
+    return dict(masks)
 
 
 def bits_apart(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -139,11 +156,28 @@ def close_pairs(cell: np.ndarray, fp: np.ndarray, point: np.ndarray, max_bits: i
     return stars(np.concatenate(left), np.concatenate(right))
 
 
-def compared_cells(posted: DataFrame, max_bits: int, cell_rows: int | None) -> DataFrame:
-    """Star links (a, b, null) among the rows ``posted(cell, fp, point)`` of each cell.
-
-    Cells of ``cell_rows`` or more aren't compared: their rows come back as
-    (fp, point, cell), so a task never holds such a cell.
+def cell_links(
+    cell: np.ndarray, fp: np.ndarray, grid: np.ndarray, thirds: list[list[int]], max_bits: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Star links among fingerprints of the same cell that coincide on one of the ``thirds`` of their grid."""
+    point, rows, keys = segment_codes(fp), [], []
+    for number, masks in enumerate(thirds):
+        at = np.flatnonzero(grid == number)
+        for mask in masks:
+            rows.append(at)
+            keys.append(cell[at] ^ (point[at] & mask))
+    at, key = np.concatenate(rows), np.concatenate(keys)
+    order = np.argsort(key)
+    at = at[order]
+    return close_pairs(key[order], fp[at], point[at], max_bits)
+
+
+def compared_cells(posted: DataFrame, thirds: list[list[int]], max_bits: int, cell_rows: int | None) -> DataFrame:
+    """Star links (a, b, null) among the rows ``posted(cell, fp, grid)`` of each cell.
+
+    ``thirds`` has the masks of each grid's third groups; a mask of zero compares
+    whole cells.  Cells of ``cell_rows`` or more aren't compared: their rows come
+    back as (fp, grid, cell), so a task never holds such a cell.
     """
     names = ["a", "b", "cell"]
 
@@ -151,7 +185,7 @@ def compared_cells(posted: DataFrame, max_bits: int, cell_rows: int | None) -> D
         kept, crowded = np.zeros((3, 0), np.int64), None
 
         def links(rows: np.ndarray) -> pa.RecordBatch:
-            a, b = close_pairs(rows[0], rows[1], rows[2], max_bits)
+            a, b = cell_links(*rows, thirds, max_bits)
             return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.nulls(len(a), pa.int64())], names)
 
         def passed_on(rows: np.ndarray) -> pa.RecordBatch:
@@ -180,7 +214,7 @@ def compared_cells(posted: DataFrame, max_bits: int, cell_rows: int | None) -> D
 
 
 def block_pairs(crowded: DataFrame, block_rows: int) -> DataFrame:
-    """The rows ``crowded(cell, fp, point)`` with a cell of their own for every two blocks of an old cell.
+    """The rows ``crowded(cell, fp, grid)`` with a cell of their own for every two blocks of an old cell.
 
     Any two rows of an old cell meet in at least one new one, which has about
     ``2 * block_rows`` rows.
@@ -189,28 +223,39 @@ def block_pairs(crowded: DataFrame, block_rows: int) -> DataFrame:
     dealt = crowded.join(sizes, "cell").withColumn("block", F.pmod(F.xxhash64("fp"), "blocks"))
     met = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).where("other <> block")
     pair = F.xxhash64("cell", F.least("block", "other"), F.greatest("block", "other"))
-    return met.select(pair.alias("cell"), "fp", "point")
+    return met.select(pair.alias("cell"), "fp", "grid")
 
 
 def fingerprint_links(distinct: DataFrame, max_bits: int = 4, cell_rows: int = CELL_ROWS) -> DataFrame:
     """Links (a, b) that join all fingerprints of ``distinct(fp)`` at ``max_bits`` or fewer differing bits.
 
     They span the same components as all such pairs would.  Cells of
-    ``cell_rows`` or more fingerprints are cut into blocks, and every two blocks
-    are compared in a task of their own.
+    ``cell_rows`` or more fingerprints are divided by the third group.  Those that
+    are still as large are cut into blocks, and every two blocks are compared in a
+    task of their own.
     """
-    masks = F.array(*[F.lit(m) for m in cell_masks(max_bits)])
-    posted = (
-        distinct.select("fp", segment_counts(F.col("fp")).alias("point"))
-        .select("fp", "point", F.posexplode(masks).alias("grid", "mask"))
-        .select(F.xxhash64("grid", F.col("point").bitwiseAND(F.col("mask"))).alias("cell"), "fp", "point")
-    )
-    found = materialize(compared_cells(posted, max_bits, cell_rows), "near-copies")
-    links = found.where("cell IS NULL").select("a", "b")
-    crowded = found.where("cell IS NOT NULL").select("cell", F.col("a").alias("fp"), F.col("b").alias("point"))
+    masks = cell_masks(max_bits)
+    thirds = list(masks.values())
+    point = segment_counts(F.col("fp"))
+
+    def compared(posted: DataFrame, thirds: list[list[int]]) -> tuple[DataFrame, DataFrame]:
+        found = materialize(compared_cells(posted, thirds, max_bits, cell_rows), "near-copies")
+        crowded = found.where("cell IS NOT NULL").select("cell", F.col("a").alias("fp"), F.col("b").cast("int").alias("grid"))
+        return found.where("cell IS NULL").select("a", "b"), crowded
+
+    posted = distinct.select("fp", F.posexplode(F.array(*map(F.lit, masks))).alias("grid", "mask"))
+    links, crowded = compared(posted.select(F.xxhash64("grid", point.bitwiseAND(F.col("mask"))).alias("cell"), "fp", "grid"), thirds)
+    if crowded.isEmpty():
+        return links
+    third = F.explode(F.get(F.array(*[F.array(*map(F.lit, m)) for m in thirds]), F.col("grid")))
+    finer = crowded.select("cell", "fp", third.alias("mask"))
+    finer = finer.select(F.xxhash64("cell", "mask", point.bitwiseAND(F.col("mask"))).alias("cell"), "fp", F.lit(0).alias("grid"))
+    more, crowded = compared(finer, [[0]])
+    links = links.union(more)
     if crowded.isEmpty():
         return links
-    return links.union(compared_cells(block_pairs(crowded, max(1, cell_rows // 4)), max_bits, None).select("a", "b"))
+    blocks = block_pairs(crowded, max(1, cell_rows // 4))
+    return links.union(compared_cells(blocks, [[0]], max_bits, None).select("a", "b"))
 
 
 def fingerprint_groups(rows: DataFrame, max_bits: int) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 import xxhash
 from tokenizers import Tokenizer, models
@@ -50,7 +51,25 @@ def test_near_copy_groups_equal_all_pairs(spark):
     assert len({c for _, _, c in expected}) < len(rows) - 10
 
 
-@pytest.mark.parametrize("cell_rows", [1 << 15, 16])
+def test_few_grids_cover_every_choice_of_three_groups():
+    from barwise.llm.near_copies import cell_masks
+
+    masks = cell_masks(4)
+    triples = {pair | third for pair, thirds in masks.items() for third in thirds}
+    assert len(masks) == 9 and len(triples) == sum(map(len, masks.values())) == 35
+    assert all(pair & third == 0 for pair, thirds in masks.items() for third in thirds)
+
+
+def test_segments_are_counted_alike_by_both_forms(spark):
+    from barwise.llm.near_copies import segment_codes, segment_counts
+
+    rng = random.Random(5)
+    prints = [0, -1, 1, -(1 << 63), (1 << 63) - 1, *(rng.getrandbits(64) - (1 << 63) for _ in range(50))]
+    rows = spark.createDataFrame([(p,) for p in prints], "fp long").select("fp", segment_counts(F.col("fp"))).collect()
+    assert dict(map(tuple, rows)) == dict(zip(prints, segment_codes(np.array(prints)).tolist()))
+
+
+@pytest.mark.parametrize("cell_rows", [1 << 15, 150, 16])
 def test_links_between_random_and_chained_fingerprints(spark, cell_rows):
     """Also where documents of one template crowd the cells, so that cells are cut into blocks."""
     from barwise.llm.near_copies import fingerprint_links
