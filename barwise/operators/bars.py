Quality report: bars cross the network once, not twice

Symptom: bar_quality_report shuffled 198 MB for 0.04 GB of input (4.0 million rows).
Evidence: Whole rows were dealt to tasks by request (110 MB), and bars with all their prices again by start time (88 MB).
Fix: Rows now meet once, by the hour of their bar. There one sort puts a bar's versions side by side, which tells repeats and revisions, and only counts are dealt again, by request. Readable times travel as a timestamp and their layout.
Effect: at 1 GB of input CPU 779 -> 603 s, shuffle 2.60 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 11 -> 22 s, peak JVM execution memory of a task 537 -> 604 MB; at 6 GB of input CPU 3178 -> 2697 s, shuffle 17.97 -> 6.43 GB, spill 0.00 -> 0.00 GB, read 2.72 -> 2.72 GB, longest task 19 -> 30 s, peak JVM execution memory of a task 805 -> 906 MB; with hot keys, at 1 GB of input CPU 683 -> 540 s, shuffle 2.60 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 9 -> 19 s, peak JVM execution memory of a task 537 -> 604 MB.

@@ -8,6 +8,9 @@ key bars by ``(symbol, ts)`` with ``ts`` the bar start in exchange time.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -244,37 +247,50 @@ def bar_quality_report(records: DataFrame, formats=ALL_FORMATS) -> DataFrame:
     rows, requests (distinct fetch times), bad_dates, zero/null/negative
     volume, null_open, repeated (rows minus distinct rows) and revised_bars
     (parsed bar starts with more than one distinct OHLCV across requests).
-    Rows are read once and meet by request, which tells repeats and requests;
-    counts are then added up by bar, which tells revisions, and by symbol.
-    Both times the number of tasks follows the number of rows, so a task's
-    memory stays the same for larger tables.
+    Rows are read once and meet by the hour of their bar, where sorting puts a
+    bar's versions side by side, which tells repeats and revisions.  Only counts
+    then meet by request, and by symbol.  Both times the number of tasks follows
+    the number of rows, so a task's memory stays the same for larger tables.
     """
     tasks = records.count() // REPORT_ROWS + 1
-    request = ["symbol", "bar_size", "fetched_at"]
-    copies = records.repartition(tasks, *request).groupBy(*records.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    first = F.row_number().over(Window.partitionBy(*request).orderBy("date")) == 1
-    copies = with_ts(copies.withColumn("_first", first), "date", formats)
+    request, place = ["symbol", "bar_size", "fetched_at"], ["symbol", "bar_size", "_hour"]
+    readable = F.col("ts").isNotNull()
+    # unreadable times are no bar, so they needn't meet in one task
+    hour = F.when(readable, F.date_trunc("hour", "ts").cast("timestamp_ntz")).otherwise(F.col("fetched_at"))
+    # ts has the digits of a readable time; rows without them take less room in the shuffle
+    layout = F.when(readable, F.translate("date", "0123456789", "dddddddddd")).otherwise(F.col("date"))
+    rows = with_ts(records, "date", formats).withColumns({"_hour": hour, "date": layout}).repartition(tasks, *place)
+
+    rest = [c for c in records.columns if c not in (*OHLCV, *place)]
+    versions = Window.partitionBy("ts", *place).orderBy(*OHLCV, *rest)
+    rows = rows.select(
+        "*",
+        F.row_number().over(versions).alias("_number"),
+        *[F.lag(c).over(versions).alias(f"_before_{c}") for c in (*OHLCV, *rest)],
+        *[F.first(c).over(versions).alias(f"_first_{c}") for c in OHLCV],
+    )
 
-    def n(cond: Column) -> Column:
-        return F.sum(F.when(cond, F.col("_copies")).otherwise(0))
+    def equal(columns, left: str, right: str) -> Column:
+        return reduce(and_, [F.col(left + c).eqNullSafe(F.col(right + c)) for c in columns])
 
-    values = F.struct(*OHLCV)
+    later = F.col("_number") > 1
+    same = equal(OHLCV, "", "_before_")
     counts = {
-        "rows": F.sum("_copies"),
-        "requests": F.count_if("_first"),
-        "bad_dates": n(F.col("ts").isNull()),
-        "zero_volume": n(F.col("volume") == 0),
-        "null_volume": n(F.col("volume").isNull()),
-        "negative_volume": n(F.col("volume") < 0),
-        "null_open": n(F.col("open").isNull()),
-        "repeated": F.sum(F.col("_copies") - 1),
-        "revised_bars": (F.col("ts").isNotNull() & ~F.min(values).eqNullSafe(F.max(values))).cast("int"),
+        "rows": F.count(F.lit(1)),
+        "bad_dates": F.count_if(~readable),
+        "zero_volume": F.count_if(F.col("volume") == 0),
+        "null_volume": F.count_if(F.col("volume").isNull()),
+        "negative_volume": F.count_if(F.col("volume") < 0),
+        "null_open": F.count_if(F.col("open").isNull()),
+        "repeated": F.count_if(later & same & equal(rest, "", "_before_")),
+        # the row where a bar's second version starts
+        "revised_bars": F.count_if(readable & later & ~same & equal(OHLCV, "_before_", "_first_")),
     }
-    # unreadable times are no bar, so they needn't meet in one task
-    bar = ["symbol", "bar_size", "ts", "_unread"]
-    copies = copies.withColumn("_unread", F.when(F.col("ts").isNull(), F.col("fetched_at"))).repartition(tasks, *bar)
-    by_bar = copies.groupBy(*bar).agg(*[count.alias(name) for name, count in counts.items()])
-    return by_bar.groupBy("symbol", "bar_size").agg(*[F.sum(name).cast("bigint").alias(name) for name in counts])
+    by_hour = rows.groupBy(*request, "_hour").agg(*[count.alias(name) for name, count in counts.items()])
+    by_request = by_hour.repartition(tasks, *request).groupBy(*request).agg(*[F.sum(name).alias(name) for name in counts])
+    totals = {name: F.sum(name) for name in counts}
+    totals = {"rows": totals.pop("rows"), "requests": F.count(F.lit(1)), **totals}
+    return by_request.groupBy("symbol", "bar_size").agg(*[total.cast("bigint").alias(name) for name, total in totals.items()])
 
 
 def newest_request(records: DataFrame, bar_size: str = INTRADAY) -> DataFrame:

@@ -7,6 +7,7 @@ import pytest
 from barwise.jobs import bars, indicators, instruments, orders, signals
 from barwise.operators import bars as B
 from barwise.plans import inspect as P
+from barwise.sources.tables import read_table
 from tests.helpers import data_root
 
 MODULES = (bars, indicators, instruments, orders, signals)
@@ -65,3 +66,10 @@ def test_quality_report_takes_more_tasks_for_more_rows(spark, monkeypatch):
         "1D as open", "1D as high", "1D as low", "1D as close", "id as volume",
     )
     assert P.physical_plan(B.bar_quality_report(records)).count(", 21), REPARTITION_BY_NUM") == 2
+
+
+def test_quality_report_shuffles_bars_once(spark):
+    """The second time only counts are dealt to other tasks."""
+    plan = P.physical_plan(B.bar_quality_report(read_table(spark, data_root("sf0.001"), "bar_records"))).splitlines()
+    below = [plan[i + 1] for i, line in enumerate(plan) if "REPARTITION_BY_NUM" in line]
+    assert ["HashAggregate" in line for line in below] == [True, False]

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from barwise.jobs import bars, indicators, orders, runs, signals
+from barwise.operators import bars as B
 from barwise.operators import recurrences as R
 from barwise.sources.tables import table_path, table_schema
 
@@ -124,6 +125,25 @@ def test_quality_report(spark, tmp_path):
     }
 
 
+def test_quality_report_of_odd_rows(spark):
+    """Made-up rows: one time in two layouts, three versions of a bar, signed zeros, NaN and nulls."""
+    first, second, nan = at("14:00"), at("15:00"), float("nan")
+    rows = [
+        ("AAA", first, "20240125  09:15:00", 1.0, 2.0), ("AAA", first, "20240125, 09:15:00", 1.0, 2.0),
+        ("AAA", second, "2024-01-25 09:15:00", None, 2.0), ("AAA", second, "20240125  09:15:00", 1.0, 3.0),
+        ("AAA", first, "20240125  09:20:00", 0.0, 2.0), ("AAA", first, "20240125  09:20:00", -0.0, 2.0),
+        ("AAA", first, "20240125  09:25:00", 1.0, nan), ("AAA", second, "20240125  09:25:00", 1.0, nan),
+        ("AAA", first, None, 1.0, 2.0), ("AAA", first, None, 1.0, 2.0), ("AAA", first, "20240132", 1.0, 2.0),
+        (None, None, "20240125", 1.0, 2.0), (None, None, "soon", 1.0, 2.0),
+    ]
+    table = spark.createDataFrame(rows, "symbol string, fetched_at timestamp_ntz, date string, open double, close double").selectExpr(
+        "symbol", "'5 mins' as bar_size", "fetched_at", "date", "open", "2D as high", "1D as low", "close", "5L as volume"
+    )
+    names = ["symbol", "rows", "requests", "bad_dates", "null_open", "repeated", "revised_bars"]
+    assert {tuple(r) for r in B.bar_quality_report(table).select(names).collect()} == {("AAA", 11, 2, 3, 1, 2, 1), (None, 2, 1, 1, 0, 0, 0)}
+    assert B.bar_quality_report(table.where("false")).count() == 0
+
+
 @pytest.mark.parametrize("cuts", [[1], [3, 4, 9], [14], [13, 15, 40]])
 def test_a_history_in_batches_gives_the_same_numbers(cuts):
     random = np.random.default_rng(3)
